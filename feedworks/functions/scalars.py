@@ -100,12 +100,12 @@ def lookback_start(as_of: datetime, *, hours: float = 0, days: float = 0,
 
 def seconds_between(later: Column, earlier: Column) -> Column:
     """Whole seconds from ``earlier`` to ``later`` (negative when reversed)."""
-    return F.floor(F.timestampdiff("MICROSECOND", earlier, later) / F.lit(1_000_000)).cast("bigint")
+    return F.floor(F.timestamp_diff("MICROSECOND", earlier, later) / F.lit(1_000_000)).cast("bigint")
 
 
 def one_decimal(x: Column) -> Column:
     """Text with one decimal, rounded half away from zero, no grouping."""
-    return F.format_string("%.1f", F.round(x.cast("decimal(38,10)"), 1))
+    return F.round(x.cast("decimal(38,10)"), 1).cast("decimal(38,1)").cast("string")
 
 
 def null_last_key(ts: Column) -> Column:
