@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 __all__ = [
-    "pct_change", "ratio", "classify_volatility", "classify_volume", "trading_signal",
+    "mean", "pct_change", "ratio", "classify_volatility", "classify_volume", "trading_signal",
     "signal_from_sums", "hour_of", "day_of", "midnight", "ts_literal", "lookback_start",
     "seconds_between", "one_decimal", "null_last_key",
 ]
@@ -23,6 +23,17 @@ def ratio(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("double"), den.cast("double"))
 
 
+def mean(c) -> Column:
+    """Mean of the non-NULL values as a double: exact decimal sum over the count.
+
+    Spark's ``avg`` on a decimal rounds at 12 decimal places, which is a
+    relative error of 1e-8 on prices near 1e-4; the double quotient is exact
+    to the last bit instead.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    return F.try_divide(F.sum(c).cast("double"), F.count(c).cast("double"))
+
+
 def pct_change(current: Column, previous: Column) -> Column:
     """Percent change against ``previous``; NULL when it is 0 or NULL."""
     return F.when(previous != 0, (current.cast("double") - previous.cast("double"))

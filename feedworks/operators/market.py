@@ -170,11 +170,11 @@ def hourly_prices(raw_ticks: DataFrame) -> DataFrame:
     """Per pair and hour: price, quote and volume rollup of the staged ticker rows."""
     staged = quote_metrics(ticker_rows(raw_ticks))
     return (staged.groupBy("pair", X.hour_of(F.col("timestamp")).alias("hour"))
-            .agg(F.avg("price").cast("double").alias("avg_price"),
+            .agg(X.mean("price").alias("avg_price"),
                  F.min("price").alias("min_price"), F.max("price").alias("max_price"),
-                 F.avg("bid").cast("double").alias("avg_bid"),
-                 F.avg("ask").cast("double").alias("avg_ask"),
-                 F.avg("spread").cast("double").alias("avg_spread"),
+                 X.mean("bid").alias("avg_bid"),
+                 X.mean("ask").alias("avg_ask"),
+                 X.mean("spread").alias("avg_spread"),
                  F.avg("spread_percentage").alias("avg_spread_percentage"),
                  F.sum("volume").cast("decimal(30,8)").alias("total_volume"),
                  F.count(F.lit(1)).alias("data_points")))
@@ -283,7 +283,7 @@ def price_summary(raw_ticks: DataFrame, as_of: datetime, hours: float = 24) -> D
     recent = raw_ticks.filter(F.col("timestamp") > X.ts_literal(start))
     return (recent.groupBy(F.col("pair").alias("coin"))
             .agg(F.count(F.lit(1)).alias("data_points"),
-                 F.avg("last").cast("double").alias("avg_price"),
+                 X.mean("last").alias("avg_price"),
                  F.min("last").alias("min_price"), F.max("last").alias("max_price"),
                  F.stddev_samp("last").alias("price_volatility")))
 
@@ -325,7 +325,7 @@ def daily_price_summary(raw_ticks: DataFrame, as_of: datetime | None, days: int
     if cutoff is not None:
         rows = rows.filter(F.col("timestamp") > cutoff)
     out = (rows.groupBy(F.col("pair").alias("coin"), X.day_of(F.col("timestamp")).alias("day"))
-           .agg(F.avg("price").cast("double").alias("avg_price"),
+           .agg(X.mean("price").alias("avg_price"),
                 F.min("price").alias("min_price"), F.max("price").alias("max_price"),
                 F.stddev_samp("price").alias("volatility"),
                 F.count(F.lit(1)).alias("data_points"),

@@ -21,7 +21,7 @@ def weather_summary(raw_obs: DataFrame, as_of: datetime, hours: float = 24) -> D
     recent = raw_obs.filter(F.col("timestamp") > start)
     return (recent.groupBy("city")
             .agg(F.count(F.lit(1)).alias("data_points"),
-                 F.avg("temperature").cast("double").alias("avg_temperature"),
+                 X.mean("temperature").alias("avg_temperature"),
                  F.min("temperature").alias("min_temperature"),
                  F.max("temperature").alias("max_temperature"),
                  F.avg("humidity").alias("avg_humidity"),
