@@ -297,3 +297,16 @@ def replicate_by_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
 def migrate_tick_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{S.run_folder(spark, 'migrate_tick_layout')}/ticks"
     return L.write_migrated(spark, T.old_ticks(spark, data_dir), T.ticks(spark, data_dir), path)
+
+
+# ------------------------------------------------------------ serving
+
+
+def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from feedworks.plans import serving
+    return serving.refresh_marts(spark, data_dir)
+
+
+def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    from feedworks.plans import serving
+    return serving.publish_views(spark, data_dir)
