@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedworks import schemas
+from feedworks.operators.parallel import filter_computed
 from feedworks.sources import messages as M
 
 REASONS = ("malformed", "not_object", "unroutable", "missing_key", "null_id", "bad_value",
@@ -46,6 +47,12 @@ def _too_long(values: dict[str, Column], limits: dict[str, int]) -> Column:
 
 TICK_PRICES = ("last", "bid", "ask", "high", "low", "volume")
 TICK_COLUMNS = ["type", "pair", "last", "bid", "ask", "high", "low", "volume", "timestamp", "source"]
+TICK_KEYS = ("type", "pair", *TICK_PRICES, "timestamp", "source", "coin", "price")
+
+
+def _checked(decoded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Decoded messages with one VARIANT column per key and the object flag."""
+    return M.with_keys(decoded, keys).withColumn("_obj", M.is_object())
 
 
 def tick_messages(decoded: DataFrame) -> DataFrame:
@@ -56,35 +63,47 @@ def tick_messages(decoded: DataFrame) -> DataFrame:
     ``source`` or 'legacy' when the key is absent.  Numbers (JSON numbers or
     numeric text) become ``DECIMAL(20,8)`` rounded half away from zero.
     """
-    is_ticker = F.coalesce(M.text("$.type") == "ticker", F.lit(False))
-    is_legacy = ~is_ticker & M.present("$.coin") & M.present("$.price")
-    prices = {k: M.numeric_value(f"$.{k}", "decimal(20,8)") for k in TICK_PRICES}
-    legacy_price, legacy_bad = M.numeric_value("$.price", "decimal(20,8)")
-    ts, ts_bad = M.timestamp_value("$.timestamp")
+    f = M.field
+    step = _checked(decoded, TICK_KEYS)
+    prices = {k: M.numeric_value(f(k), "decimal(20,8)") for k in (*TICK_PRICES, "price")}
+    ts, ts_bad = M.timestamp_value(f("timestamp"))
+    step = step.select(
+        "partition", "offset", "value", M.PARSED, "_obj",
+        F.coalesce(M.text(f("type")) == "ticker", F.lit(False)).alias("_ticker"),
+        (M.present(f("coin")) & M.present(f("price"))).alias("_coin_price"),
+        M.text(f("type")).alias("_type"), M.text(f("pair")).alias("_pair"),
+        M.text(f("coin")).alias("_coin"), M.text(f("source")).alias("_source"),
+        M.present(f("source")).alias("_has_source"),
+        *[prices[k][0].alias(f"_{k}") for k in prices],
+        *[prices[k][1].alias(f"_{k}_bad") for k in prices],
+        ts.alias("_ts"), ts_bad.alias("_ts_bad"))
+    c = F.col
+    is_ticker = c("_ticker")
+    is_legacy = ~is_ticker & c("_coin_price")
 
     def pick(ticker: Column, legacy: Column) -> Column:
         return F.when(is_ticker, ticker).when(is_legacy, legacy)
 
-    values = {
-        "type": pick(M.text("$.type"), F.lit("legacy")),
-        "pair": pick(M.text("$.pair"), M.text("$.coin")),
-        **{k: pick(prices[k][0], legacy_price) for k in ("last", "bid", "ask", "high", "low")},
-        "volume": pick(prices["volume"][0], F.lit(0).cast("decimal(20,8)")),
-        "timestamp": ts,
-        "source": pick(M.text("$.source"),
-                       F.when(M.present("$.source"), M.text("$.source")).otherwise(F.lit("legacy"))),
-    }
-    bad = F.when(is_ticker, _any([b for _, b in prices.values()] + [ts_bad])) \
-        .otherwise(legacy_bad | ts_bad)
+    routed = step.select(
+        "partition", "offset", "value", M.PARSED, "_obj", is_ticker.alias("_is_ticker"),
+        is_legacy.alias("_is_legacy"),
+        pick(c("_type"), F.lit("legacy")).alias("type"),
+        pick(c("_pair"), c("_coin")).alias("pair"),
+        *[pick(c(f"_{k}"), c("_price")).alias(k) for k in ("last", "bid", "ask", "high", "low")],
+        pick(c("_volume"), F.lit(0).cast("decimal(20,8)")).alias("volume"),
+        c("_ts").alias("timestamp"),
+        pick(c("_source"), F.when(c("_has_source"), c("_source")).otherwise(F.lit("legacy")))
+        .alias("source"),
+        F.when(is_ticker, _any([c(f"_{k}_bad") for k in TICK_PRICES] + [c("_ts_bad")]))
+        .otherwise(c("_price_bad") | c("_ts_bad")).alias("_bad"))
     reason = _first_reason([
-        ("malformed", F.col(M.PARSED).isNull()),
-        ("not_object", ~M.is_object()),
-        ("unroutable", ~is_ticker & ~is_legacy),
-        ("bad_value", bad),
-        ("too_long", _too_long(values, schemas.TICK_TEXT_LIMITS)),
+        ("malformed", c(M.PARSED).isNull()),
+        ("not_object", ~c("_obj")),
+        ("unroutable", ~c("_is_ticker") & ~c("_is_legacy")),
+        ("bad_value", c("_bad")),
+        ("too_long", _too_long({k: c(k) for k in TICK_COLUMNS}, schemas.TICK_TEXT_LIMITS)),
     ])
-    return decoded.select("partition", "offset", "value",
-                          *[values[k].alias(k) for k in TICK_COLUMNS], reason.alias("reason"))
+    return routed.select("partition", "offset", "value", *TICK_COLUMNS, reason.alias("reason"))
 
 
 ACTIVITY_KEYS = ("id", "type", "actor", "repo", "created_at", "timestamp")
@@ -93,22 +112,28 @@ ACTIVITY_COLUMNS = ["id", "event_type", "actor", "repo", "created_at", "timestam
 
 def activity_messages(decoded: DataFrame) -> DataFrame:
     """Validate activity messages: all six keys, a non-NULL id, date-times, text lengths."""
-    created, created_bad = M.timestamp_value("$.created_at")
-    polled, polled_bad = M.timestamp_value("$.timestamp")
-    values = {"id": M.text("$.id"), "type": M.text("$.type"), "actor": M.text("$.actor"),
-              "repo": M.text("$.repo")}
+    f = M.field
+    step = _checked(decoded, ACTIVITY_KEYS)
+    created, created_bad = M.timestamp_value(f("created_at"))
+    polled, polled_bad = M.timestamp_value(f("timestamp"))
+    step = step.select(
+        "partition", "offset", "value", M.PARSED, "_obj",
+        _any([~M.present(f(k)) for k in ACTIVITY_KEYS]).alias("_missing"),
+        M.text(f("id")).alias("id"), M.text(f("type")).alias("event_type"),
+        M.text(f("actor")).alias("actor"), M.text(f("repo")).alias("repo"),
+        created.alias("created_at"), polled.alias("timestamp"),
+        (created_bad | polled_bad).alias("_bad"))
+    c = F.col
+    lengths = {"id": c("id"), "type": c("event_type"), "actor": c("actor"), "repo": c("repo")}
     reason = _first_reason([
-        ("malformed", F.col(M.PARSED).isNull()),
-        ("not_object", ~M.is_object()),
-        ("missing_key", _any([~M.present(f"$.{k}") for k in ACTIVITY_KEYS])),
-        ("null_id", values["id"].isNull()),
-        ("bad_value", created_bad | polled_bad),
-        ("too_long", _too_long(values, schemas.ACTIVITY_TEXT_LIMITS)),
+        ("malformed", c(M.PARSED).isNull()),
+        ("not_object", ~c("_obj")),
+        ("missing_key", c("_missing")),
+        ("null_id", c("id").isNull()),
+        ("bad_value", c("_bad")),
+        ("too_long", _too_long(lengths, schemas.ACTIVITY_TEXT_LIMITS)),
     ])
-    return decoded.select("partition", "offset", "value", values["id"].alias("id"),
-                          values["type"].alias("event_type"), values["actor"].alias("actor"),
-                          values["repo"].alias("repo"), created.alias("created_at"),
-                          polled.alias("timestamp"), reason.alias("reason"))
+    return step.select("partition", "offset", "value", *ACTIVITY_COLUMNS, reason.alias("reason"))
 
 
 WEATHER_KEYS = ("city", "temperature", "humidity", "pressure", "weather", "description",
@@ -123,25 +148,30 @@ def weather_messages(decoded: DataFrame) -> DataFrame:
     Temperature and wind speed become ``DECIMAL(5,2)``, humidity and pressure
     ``INT``, each rounded half away from zero; overflow rejects the message.
     """
-    temp, temp_bad = M.numeric_value("$.temperature", "decimal(5,2)")
-    wind, wind_bad = M.numeric_value("$.wind_speed", "decimal(5,2)")
-    hum, hum_bad = M.rounded_int("$.humidity")
-    pres, pres_bad = M.rounded_int("$.pressure")
-    ts, ts_bad = M.timestamp_value("$.timestamp")
-    values = {"city": M.text("$.city"), "weather": M.text("$.weather"),
-              "description": M.text("$.description")}
+    f = M.field
+    step = _checked(decoded, WEATHER_KEYS)
+    temp, temp_bad = M.numeric_value(f("temperature"), "decimal(5,2)")
+    wind, wind_bad = M.numeric_value(f("wind_speed"), "decimal(5,2)")
+    hum, hum_bad = M.rounded_int(f("humidity"))
+    pres, pres_bad = M.rounded_int(f("pressure"))
+    ts, ts_bad = M.timestamp_value(f("timestamp"))
+    step = step.select(
+        "partition", "offset", "value", M.PARSED, "_obj",
+        _any([~M.present(f(k)) for k in WEATHER_KEYS]).alias("_missing"),
+        M.text(f("city")).alias("city"), temp.alias("temperature"), hum.alias("humidity"),
+        pres.alias("pressure"), M.text(f("weather")).alias("weather"),
+        M.text(f("description")).alias("description"), wind.alias("wind_speed"),
+        ts.alias("timestamp"),
+        _any([temp_bad, wind_bad, hum_bad, pres_bad, ts_bad]).alias("_bad"))
+    c = F.col
     reason = _first_reason([
-        ("malformed", F.col(M.PARSED).isNull()),
-        ("not_object", ~M.is_object()),
-        ("missing_key", _any([~M.present(f"$.{k}") for k in WEATHER_KEYS])),
-        ("bad_value", temp_bad | wind_bad | hum_bad | pres_bad | ts_bad),
-        ("too_long", _too_long(values, schemas.WEATHER_TEXT_LIMITS)),
+        ("malformed", c(M.PARSED).isNull()),
+        ("not_object", ~c("_obj")),
+        ("missing_key", c("_missing")),
+        ("bad_value", c("_bad")),
+        ("too_long", _too_long({k: c(k) for k in WEATHER_COLUMNS}, schemas.WEATHER_TEXT_LIMITS)),
     ])
-    return decoded.select("partition", "offset", "value", values["city"].alias("city"),
-                          temp.alias("temperature"), hum.alias("humidity"), pres.alias("pressure"),
-                          values["weather"].alias("weather"),
-                          values["description"].alias("description"), wind.alias("wind_speed"),
-                          ts.alias("timestamp"), reason.alias("reason"))
+    return step.select("partition", "offset", "value", *WEATHER_COLUMNS, reason.alias("reason"))
 
 
 VALIDATORS = {
@@ -152,11 +182,11 @@ VALIDATORS = {
 
 
 def accepted(validated: DataFrame) -> DataFrame:
-    return validated.filter(F.col("reason").isNull()).drop("reason", "value")
+    return filter_computed(validated, F.col("reason").isNull()).drop("reason", "value")
 
 
 def rejected(validated: DataFrame, topic: str) -> DataFrame:
-    return validated.filter(F.col("reason").isNotNull()).select(
+    return filter_computed(validated, F.col("reason").isNotNull()).select(
         F.lit(topic).alias("topic"), "partition", "offset", "value", "reason")
 
 

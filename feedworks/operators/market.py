@@ -83,18 +83,34 @@ def windowed_ticks(staged: DataFrame, periods: Sequence[int] = PERIODS, vwap: bo
                    broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Add moving-average sums/counts and, optionally, the daily running VWAP.
 
-    One shuffle on ``(pair, block)`` carries the rows; the moving averages run
-    per block with context copies, the VWAP per ``(pair, block, date)`` plus
-    the totals of the same day's earlier blocks.  Adds ``_sum_n``/``_n_n``
-    for each period (exact decimal sums and non-NULL counts) and ``vwap``.
+    Adds ``_sum_n``/``_n_n`` for each period (exact decimal sums and non-NULL
+    counts) and ``vwap``.  One small aggregate first measures the largest
+    pair.  If every pair fits in one block of ``target_rows`` the windows run
+    per pair directly.  Otherwise one shuffle on ``(pair, block)`` carries
+    the rows: the moving averages run per block with context copies, the
+    VWAP per ``(pair, block, date)`` plus the totals of the same day's
+    earlier blocks.
     """
+    largest = staged.groupBy(*PAIR).count().agg(F.max("count")).first()[0] or 0
+    if largest <= target_rows:
+        return _windows(staged, PAIR, periods, vwap)
     lookback = max(periods) - 1 if periods else 0
-    placed, small = B.assign_blocks(staged, PAIR, "timestamp", "id", lookback, target_rows, broadcast_limit)
+    placed, small = B.assign_blocks(staged, PAIR, "timestamp", "id", lookback, target_rows,
+                                    broadcast_limit)
     part = B.block_partition(PAIR)
+    out = _windows(placed, part, periods, vwap, context=True, broadcast=small)
+    return out.drop(B.BLOCK_SEG, B.BLOCK)
+
+
+def _windows(rows: DataFrame, part: list[str], periods: Sequence[int], vwap: bool,
+             context: bool = False, broadcast: bool = True) -> DataFrame:
     order = B.order_columns("timestamp", "id")
-    w = Window.partitionBy(*part).orderBy(*order)
-    out = placed.select("*", *_ma_exprs(periods, w)).filter(~F.col(B.CONTEXT)) if periods \
-        else placed.filter(~F.col(B.CONTEXT))
+    out = rows
+    if periods:
+        w = Window.partitionBy(*part).orderBy(*order)
+        out = out.select("*", *_ma_exprs(periods, w))
+    if context:
+        out = out.filter(~F.col(B.CONTEXT)).drop(B.CONTEXT)
     if vwap:
         out = out.withColumn("_date", F.to_date("timestamp"))
         vpart = part + ["_date"]
@@ -102,11 +118,14 @@ def windowed_ticks(staged: DataFrame, periods: Sequence[int] = PERIODS, vwap: bo
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
         out = out.select("*", F.sum(F.col("price") * F.col("volume")).over(wv).alias("_rpv"),
                          F.sum("volume").over(wv).alias("_rv"))
-        out = _vwap_offsets(out, vpart, small)
+        if context:
+            out = _vwap_offsets(out, vpart, broadcast)
+        else:
+            out = out.withColumn("_opv", F.lit(None)).withColumn("_ov", F.lit(None))
         pv = _add_nullable(F.col("_opv"), F.col("_rpv"), "decimal(37,13)")
         v = _add_nullable(F.col("_ov"), F.col("_rv"), "decimal(30,8)")
         out = out.withColumn("vwap", X.ratio(pv, v)).drop("_date", "_rpv", "_rv", "_opv", "_ov")
-    return out.drop(B.BLOCK_SEG, B.BLOCK, B.CONTEXT)
+    return out
 
 
 def _add_nullable(a: Column, b: Column, dtype: str) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedworks import schemas
+from feedworks.operators.parallel import spread
 
 PARSED = "_v"
 NUMERIC_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
@@ -27,6 +28,8 @@ def decode_topic(messages: DataFrame, topic: str | None = None) -> DataFrame:
     value = F.col("value")
     if dict(messages.dtypes).get("value") == "binary":
         value = value.cast("string")
+    if not messages.isStreaming:
+        messages = spread(messages)
     return messages.withColumn("value", value).withColumn(PARSED, F.try_parse_json("value"))
 
 
@@ -40,63 +43,83 @@ def read_kafka(spark, servers: str, topic: str, starting: str = "earliest"):
 
 
 # ------------------------------------------------------------ variant access
+#
+# Validation first extracts each top-level key once into its own VARIANT
+# column (``with_keys``); the checks below then work on those small values.
+# Navigating the whole document again for every check, inside CASE branches
+# where Spark cannot share the work, costs many times more.
 
 
-def node(path: str, v: str = PARSED) -> Column:
-    """The variant at ``path``; SQL NULL when the path is absent, variant null for JSON null."""
-    return F.expr(f"variant_get({v}, '{path}')")
+def key_column(key: str) -> str:
+    return f"_k_{key}"
+
+
+def with_keys(decoded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add one VARIANT column per top-level key (SQL NULL when the key is absent)."""
+    return decoded.select("*", *[F.expr(f"variant_get({PARSED}, '$.{k}')").alias(key_column(k))
+                                 for k in keys])
+
 
+def field(key: str) -> Column:
+    return F.col(key_column(key))
 
-def present(path: str, v: str = PARSED) -> Column:
+
+def present(v: Column) -> Column:
     """True when the key exists, even with a JSON null value."""
-    return node(path, v).isNotNull()
+    return v.isNotNull()
 
 
-def is_json_null(path: str, v: str = PARSED) -> Column:
-    return F.coalesce(F.expr(f"is_variant_null(variant_get({v}, '{path}'))"), F.lit(False))
+def is_json_null(v: Column) -> Column:
+    return F.coalesce(F.is_variant_null(v), F.lit(False))
 
 
-def kind(path: str, v: str = PARSED) -> Column:
-    """Variant type name at ``path`` (``OBJECT<...>``, ``STRING``, ``DECIMAL(p,s)``, ...)."""
-    return F.expr(f"schema_of_variant(variant_get({v}, '{path}'))")
+def kind(v: Column) -> Column:
+    """Variant type name (``OBJECT<...>``, ``STRING``, ``DECIMAL(p,s)``, ``BIGINT``, ...)."""
+    return F.schema_of_variant(v)
 
 
-def text(path: str, v: str = PARSED) -> Column:
-    return F.expr(f"try_variant_get({v}, '{path}', 'string')")
+def text(v: Column) -> Column:
+    return F.try_variant_get(v, "$", "string")
 
 
-def is_object(v: str = PARSED) -> Column:
-    return F.coalesce(F.expr(f"startswith(schema_of_variant({v}), 'OBJECT<')"), F.lit(False))
+def is_object(v: Column | None = None) -> Column:
+    v = F.col(PARSED) if v is None else v
+    return F.coalesce(F.startswith(F.schema_of_variant(v), F.lit("OBJECT<")), F.lit(False))
 
 
-def numeric_value(path: str, dtype: str, v: str = PARSED) -> tuple[Column, Column]:
-    """``(value, bad)`` for a number that may come as a JSON number or numeric text.
+def numeric_value(v: Column, dtype: str) -> tuple[Column, Column]:
+    """``(value, bad)`` for a number given as a JSON number or as numeric text.
 
     The conversion rounds half away from zero.  ``bad`` is true when the key
     holds something that is neither (boolean, object, array, junk text) or
     that overflows ``dtype``; an absent key or JSON null is not bad.
     """
-    k = kind(path, v)
+    k = kind(v)
     numeric_or_text = k.startswith("DECIMAL") | k.isin(*NUMERIC_KINDS, "STRING")
-    value = F.when(numeric_or_text, F.expr(f"try_variant_get({v}, '{path}', '{dtype}')"))
-    given = present(path, v) & ~is_json_null(path, v)
+    value = F.when(numeric_or_text, F.try_variant_get(v, "$", dtype))
+    given = present(v) & ~is_json_null(v)
     return value, given & value.isNull()
 
 
-def rounded_int(path: str, v: str = PARSED) -> tuple[Column, Column]:
+def rounded_int(v: Column) -> tuple[Column, Column]:
     """``(value, bad)`` for an INT that may be given with a fraction (65.5 -> 66)."""
-    dec, bad = numeric_value(path, "decimal(38,8)", v)
+    dec, bad = numeric_value(v, "decimal(38,8)")
     value = F.round(dec, 0).try_cast("int")
     return value, bad | (dec.isNotNull() & value.isNull())
 
 
-def timestamp_value(path: str, v: str = PARSED) -> tuple[Column, Column]:
+def timestamp_value(v: Column) -> tuple[Column, Column]:
     """``(value, bad)`` for ISO-8601 text; a zone suffix is ignored, not applied."""
-    raw = text(path, v)
-    value = F.expr(f"try_cast(try_variant_get({v}, '{path}', 'string') AS TIMESTAMP_NTZ)")
+    raw = text(v)
+    value = raw.try_cast("timestamp_ntz")
     return value, raw.isNotNull() & value.isNull()
 
 
+def at(path: str, v: str = PARSED) -> Column:
+    """The variant at a nested ``path`` of column ``v``; SQL NULL when the path is absent."""
+    return F.expr(f"variant_get({v}, '{path}')")
+
+
 # ------------------------------------------------------------ publishing
 
 JSON_OPTIONS = {"ignoreNullFields": "false",

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedworks.operators.parallel import filter_computed, spread
 from feedworks.sources import messages as M
 
 TICKER_FIELDS = ("last", "bid", "ask", "high", "low", "volume")
@@ -20,19 +21,20 @@ DEFAULT_VENUE = "coincheck"
 
 
 def _parsed(responses: DataFrame, feed: str) -> DataFrame:
-    return (responses.filter((F.col("feed") == feed) & (F.col("status") == 200))
-            .withColumn(M.PARSED, F.try_parse_json("body")))
+    good = responses.filter((F.col("feed") == feed) & (F.col("status") == 200))
+    if not good.isStreaming:
+        good = spread(good)
+    return good.withColumn(M.PARSED, F.try_parse_json("body"))
 
 
-def _ticker_number(field: str) -> tuple[Column, Column]:
+def _ticker_number(v: Column) -> tuple[Column, Column]:
     """``(value, drop)``: a missing key is 0; a number or numeric text its value; else drop."""
-    path = f"$.{field}"
-    k = M.kind(path)
+    k = M.kind(v)
     number = k.startswith("DECIMAL") | k.isin(*M.NUMERIC_KINDS)
-    as_text = M.text(path)
+    as_text = M.text(v)
     numeric_text = (k == "STRING") & as_text.rlike(DECIMAL_TEXT)
-    value = (F.when(~M.present(path), F.lit(0.0))
-             .when(number, F.expr(f"try_variant_get({M.PARSED}, '{path}', 'double')"))
+    value = (F.when(~M.present(v), F.lit(0.0))
+             .when(number, F.try_variant_get(v, "$", "double"))
              .when(numeric_text, F.trim(as_text).try_cast("double")))
     return value, value.isNull()
 
@@ -43,16 +45,18 @@ def normalize_ticker_responses(responses: DataFrame, venue: str = DEFAULT_VENUE)
     Skips non-200 responses, bodies that are not a JSON object and empty
     objects; any explicit null or non-numeric price field drops the response.
     """
-    parsed = _parsed(responses, "ticker")
-    fields = {f: _ticker_number(f) for f in TICKER_FIELDS}
-    drop = F.lit(False)
-    for _, d in fields.values():
-        drop = drop | d
-    keep = M.is_object() & (M.kind("$") != "OBJECT<>") & ~drop
-    return parsed.filter(keep).select(
+    parsed = M.with_keys(_parsed(responses, "ticker"), TICKER_FIELDS)
+    fields = {f: _ticker_number(M.field(f)) for f in TICKER_FIELDS}
+    numbers = parsed.select(
+        "response_id", "request_key", "fetched_at",
+        (M.is_object() & (M.kind(F.col(M.PARSED)) != "OBJECT<>")).alias("_obj"),
+        *[fields[f][0].alias(f) for f in TICKER_FIELDS])
+    keep = F.col("_obj")
+    for f in TICKER_FIELDS:
+        keep = keep & F.col(f).isNotNull()
+    return filter_computed(numbers, keep).select(
         "response_id", F.lit("ticker").alias("type"), F.col("request_key").alias("pair"),
-        *[fields[f][0].alias(f) for f in TICKER_FIELDS],
-        F.col("fetched_at").alias("timestamp"), F.lit(venue).alias("source"))
+        *TICKER_FIELDS, F.col("fetched_at").alias("timestamp"), F.lit(venue).alias("source"))
 
 
 def flatten_activity_responses(responses: DataFrame) -> DataFrame:
@@ -66,37 +70,42 @@ def flatten_activity_responses(responses: DataFrame) -> DataFrame:
         "response_id", "fetched_at",
         F.posexplode(F.expr(f"try_variant_get({M.PARSED}, '$', 'array<variant>')"))
         .alias("position", "_e"))
-    need = ["$.id", "$.type", "$.actor.login", "$.repo.name", "$.created_at"]
+    paths = {"id": "$.id", "type": "$.type", "actor": "$.actor.login", "repo": "$.repo.name",
+             "created_at": "$.created_at"}
+    picked = elements.select("response_id", "position", "fetched_at",
+                             *[M.at(p, "_e").alias(f"_{k}") for k, p in paths.items()])
     has_all = F.lit(True)
-    for p in need:
-        has_all = has_all & M.present(p, "_e")
-    return elements.filter(has_all).select(
+    for k in paths:
+        has_all = has_all & F.col(f"_{k}").isNotNull()
+    return filter_computed(picked, has_all).select(
         "response_id", F.col("position").cast("int").alias("position"),
-        M.text("$.id", "_e").alias("id"), M.text("$.type", "_e").alias("type"),
-        M.text("$.actor.login", "_e").alias("actor"), M.text("$.repo.name", "_e").alias("repo"),
-        M.text("$.created_at", "_e").try_cast("timestamp_ntz").alias("created_at"),
+        *[M.text(F.col(f"_{k}")).alias(k) for k in ("id", "type", "actor", "repo")],
+        M.text(F.col("_created_at")).try_cast("timestamp_ntz").alias("created_at"),
         F.col("fetched_at").alias("timestamp"))
 
 
 def flatten_weather_responses(responses: DataFrame) -> DataFrame:
     """One observation per good weather response; conditions from the first array element."""
     parsed = _parsed(responses, "weather")
-    need = ["$.main.temp", "$.main.humidity", "$.main.pressure", "$.wind.speed",
-            "$.weather[0].main", "$.weather[0].description"]
-    keep = M.is_object()
-    for p in need:
-        keep = keep & M.present(p)
-
-    def num(p):
-        return F.expr(f"try_variant_get({M.PARSED}, '{p}', 'double')")
-
-    return parsed.filter(keep).select(
+    paths = {"temperature": "$.main.temp", "humidity": "$.main.humidity",
+             "pressure": "$.main.pressure", "weather": "$.weather[0].main",
+             "description": "$.weather[0].description", "wind_speed": "$.wind.speed"}
+    picked = parsed.select("response_id", "request_key", "fetched_at",
+                           M.is_object().alias("_obj"),
+                           *[M.at(p).alias(f"_{k}") for k, p in paths.items()])
+    keep = F.col("_obj")
+    for k in paths:
+        keep = keep & F.col(f"_{k}").isNotNull()
+
+    def num(k):
+        return F.try_variant_get(F.col(f"_{k}"), "$", "double").alias(k)
+
+    return filter_computed(picked, keep).select(
         "response_id", F.col("request_key").alias("city"),
-        num("$.main.temp").alias("temperature"), num("$.main.humidity").alias("humidity"),
-        num("$.main.pressure").alias("pressure"),
-        M.text("$.weather[0].main").alias("weather"),
-        M.text("$.weather[0].description").alias("description"),
-        num("$.wind.speed").alias("wind_speed"), F.col("fetched_at").alias("timestamp"))
+        num("temperature"), num("humidity"), num("pressure"),
+        M.text(F.col("_weather")).alias("weather"),
+        M.text(F.col("_description")).alias("description"),
+        num("wind_speed"), F.col("fetched_at").alias("timestamp"))
 
 
 def activity_messages_from_events(events: DataFrame) -> DataFrame:
