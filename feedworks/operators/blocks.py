@@ -68,7 +68,8 @@ def order_columns(ts: str, tiebreak: str):
 
 def assign_blocks(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, lookback: int,
                   target_rows: int = DEFAULT_BLOCK_ROWS,
-                  broadcast_limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
+                  broadcast_limit: int = BROADCAST_ROW_LIMIT,
+                  max_blocks: int | None = None) -> tuple[DataFrame, bool]:
     """Return ``df`` with block columns, plus context copies for ``lookback`` rows.
 
     Every input row appears once with ``_ctx = false``.  Rows needed as the
@@ -78,6 +79,10 @@ def assign_blocks(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, lo
     on the rows with ``_ctx = false``, the same frames of up to ``lookback``
     preceding rows as a window over ``keys`` alone.  The second value says
     whether the per-block tables were small enough to broadcast.
+
+    ``max_blocks`` is an upper bound on the number of blocks when the caller
+    knows one (each key and segment gives at most ``rows / target_rows + 1``
+    blocks); without it the block table is counted.
     """
     keys = list(keys)
     positioned = with_coarse_position(df, ts, tiebreak)
@@ -122,7 +127,8 @@ def assign_blocks(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, lo
             "array<struct<s:int,b:bigint>>"))
     blocks = blocks.select(*blk_keys, "_tail", "_targets")
 
-    small = blocks.count() <= broadcast_limit
+    n_blocks = max_blocks if max_blocks is not None else blocks.count()
+    small = n_blocks <= broadcast_limit
     rows = block_of(join_null_safe(positioned, stats, seg_keys, broadcast_right=small))
     rows = join_null_safe(rows, blocks, blk_keys, broadcast_right=small)
     own = F.array(F.struct(F.col(SEG).alias("s"), F.col(BLOCK).alias("b"), F.lit(False).alias("c")))

@@ -91,12 +91,15 @@ def windowed_ticks(staged: DataFrame, periods: Sequence[int] = PERIODS, vwap: bo
     VWAP per ``(pair, block, date)`` plus the totals of the same day's
     earlier blocks.
     """
-    largest = staged.groupBy(*PAIR).count().agg(F.max("count")).first()[0] or 0
-    if largest <= target_rows:
+    sizes = staged.groupBy(*PAIR).count().agg(F.max("count"), F.sum("count"), F.count(F.lit(1)))
+    largest, total, keys = sizes.first()
+    if (largest or 0) <= target_rows:
         return _windows(staged, PAIR, periods, vwap)
     lookback = max(periods) - 1 if periods else 0
+    # Each pair and segment (timed, untimed) yields at most rows / target_rows + 1 blocks.
+    bound = total // target_rows + 2 * keys
     placed, small = B.assign_blocks(staged, PAIR, "timestamp", "id", lookback, target_rows,
-                                    broadcast_limit)
+                                    broadcast_limit, max_blocks=bound)
     part = B.block_partition(PAIR)
     out = _windows(placed, part, periods, vwap, context=True, broadcast=small)
     return out.drop(B.BLOCK_SEG, B.BLOCK)
