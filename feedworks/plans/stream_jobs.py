@@ -111,3 +111,7 @@ def stream_top_developers(spark: SparkSession, data_dir: str) -> DataFrame:
                                           f"{run}/copy", f"{run}/export", f"{run}/checkpoint",
                                           available_now=True))
     return _export(spark, run).orderBy("rank")
+
+
+def stream_weather_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _to_lake(spark, data_dir, "weather_obs", "weather")

@@ -85,3 +85,19 @@ def write_migrated(spark: SparkSession, old_ticks: DataFrame, ticks: DataFrame,
     """Write the migrated table to a new location (the old one stays readable)."""
     migrate_tick_layout(old_ticks, ticks).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+INSERT_TIME = {"ticks": "created_at", "weather": "created_at", "activity": "ingested_at"}
+
+
+def append_raw(df: DataFrame, feed: str, path: str, inserted_at=None) -> None:
+    """Append validated rows to a raw table, stamping the insert time.
+
+    The table is Parquet partitioned by insert date, so time-bounded readers
+    prune whole folders.  ``inserted_at`` defaults to the current time.
+    """
+    stamp = (F.current_timestamp().cast("timestamp_ntz") if inserted_at is None
+             else F.lit(inserted_at).cast("timestamp_ntz"))
+    column = INSERT_TIME[feed]
+    (df.withColumn(column, stamp).withColumn("insert_date", F.to_date(column))
+     .write.mode("append").partitionBy("insert_date").parquet(path))

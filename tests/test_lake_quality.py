@@ -127,3 +127,16 @@ def test_approx_kpis_are_exact_at_small_counts(spark, sf001):
     assert approx["Active Cryptocurrencies"] == float(exact["Active Cryptocurrencies"])
     assert approx["Developer Activity"] == float(exact["Developer Activity"])
     assert approx["Data Volume"] == float(exact["Data Volume"].replace(",", ""))
+
+
+def test_append_raw_stamps_insert_time_and_keeps_types(spark, sf001, scratch):
+    path = f"{scratch}/raw_weather"
+    obs = T.weather_obs(spark, sf001).drop("created_at")
+    L.append_raw(obs, "weather", path, datetime(2026, 11, 1, 0, 0, 1))
+    L.append_raw(obs.limit(5), "weather", path, datetime(2026, 11, 2))
+    back = spark.read.parquet(path)
+    assert back.count() == obs.count() + 5
+    assert dict(back.dtypes)["temperature"] == "decimal(5,2)"
+    assert back.filter("insert_date = DATE'2026-11-02'").count() == 5
+    assert back.select("id", "city", "temperature").exceptAll(
+        obs.select("id", "city", "temperature")).count() == 5

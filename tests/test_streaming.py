@@ -118,3 +118,20 @@ def test_stream_jobs_equal_batch_jobs(spark, odd, name):
                   "stream_top_developers": "top_developers"}[name]
     assert_same_rows(getattr(stream_jobs, name)(spark, odd).collect(),
                      getattr(jobs, batch_name)(spark, odd).collect())
+
+
+def test_dedup_within_horizon_keeps_first_per_id(spark, scratch):
+    from feedworks.streaming.dedup import dedup_within_horizon
+    folder = f"{scratch}/events"
+    # Made-up events: id 1 arrives twice within the horizon.
+    spark.createDataFrame([("1", "a", datetime(2026, 8, 3, 0)), ("1", "b", datetime(2026, 8, 3, 1)),
+                           ("2", "c", datetime(2026, 8, 3, 2))],
+                          "id string, actor string, created_at timestamp_ntz") \
+        .coalesce(1).write.parquet(folder)
+    stream = table_stream(spark, folder, spark.read.parquet(folder).schema)
+    out = f"{scratch}/out"
+    query = (dedup_within_horizon(stream).writeStream.format("parquet")
+             .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start(out))
+    query.awaitTermination(300)
+    ids = sorted(r["id"] for r in spark.read.parquet(out).collect())
+    assert ids == ["1", "2"]
