@@ -1,0 +1,16 @@
+"""Reference SQL for the streaming jobs: once all input is processed each equals its batch job."""
+
+from feedworks.operators.activity_sql import TOP_DEVELOPERS_SQL, WEATHER_SUMMARY_SQL
+from feedworks.operators.market_sql import PRICE_SUMMARY_SQL
+from feedworks.operators.reports_sql import QUALITY_REPORT_SQL, SOURCE_FRESHNESS_SQL
+from feedworks.sources.lake_sql import (LAKE_STAGING_ACTIVITY_SQL, LAKE_STAGING_TICKS_SQL,
+                                        LAKE_STAGING_WEATHER_SQL)
+
+STREAM_PRICE_SUMMARY_SQL = PRICE_SUMMARY_SQL
+STREAM_FRESHNESS_SQL = SOURCE_FRESHNESS_SQL
+STREAM_QUALITY_REPORT_SQL = QUALITY_REPORT_SQL
+STREAM_WEATHER_SUMMARY_SQL = WEATHER_SUMMARY_SQL
+STREAM_TOP_DEVELOPERS_SQL = TOP_DEVELOPERS_SQL
+STREAM_TICKS_TO_LAKE_SQL = LAKE_STAGING_TICKS_SQL
+STREAM_ACTIVITY_TO_LAKE_SQL = LAKE_STAGING_ACTIVITY_SQL
+STREAM_WEATHER_TO_LAKE_SQL = LAKE_STAGING_WEATHER_SQL

@@ -4,23 +4,25 @@ import duckdb
 import pytest
 
 from feedworks.operators import activity_sql, market_sql, reports_sql
-from feedworks.plans import jobs
-from feedworks.sources import lake_sql
+from feedworks.plans import jobs, serving_sql, stream_jobs, stream_jobs_sql
+from feedworks.sources import lake_sql, responses_sql
 from tests.frames import assert_same_rows
 
 TABLES = ("ticks", "old_ticks", "dev_events", "weather_obs", "feed_messages", "api_responses")
 
 
-def _reference_sql():
+def _reference_sql(modules, runner):
     out = {}
-    for mod in (market_sql, activity_sql, reports_sql, lake_sql):
+    for mod in modules:
         for name in dir(mod):
-            if name.endswith("_SQL") and hasattr(jobs, name[:-4].lower()):
+            if name.endswith("_SQL") and hasattr(runner, name[:-4].lower()):
                 out[name[:-4].lower()] = getattr(mod, name)
     return out
 
 
-REFERENCE = _reference_sql()
+REFERENCE = _reference_sql((market_sql, activity_sql, reports_sql, lake_sql, responses_sql,
+                            serving_sql), jobs)
+STREAM_REFERENCE = _reference_sql((stream_jobs_sql,), stream_jobs)
 
 
 def _duck(folder):
@@ -37,7 +39,16 @@ def test_job_matches_reference_sql(spark, sf001, name):
     assert_same_rows(got, expected)
 
 
-@pytest.mark.parametrize("name", ["stage_ticks", "hourly_market_analytics", "daily_price_summary",
+@pytest.mark.parametrize("name", sorted(STREAM_REFERENCE))
+def test_stream_job_matches_reference_sql(spark, odd, name):
+    got = getattr(stream_jobs, name)(spark, odd).collect()
+    expected = _duck(odd).execute(STREAM_REFERENCE[name]).fetchall()
+    assert_same_rows(got, expected)
+
+
+@pytest.mark.parametrize("name", ["flatten_activity_responses", "normalize_ticker_responses",
+                                  "flatten_weather_responses", "insert_new_activity",
+                                  "duplicate_count", "stage_ticks", "hourly_market_analytics", "daily_price_summary",
                                   "market_dashboard", "developer_activity", "weather_summary",
                                   "top_developers", "quality_report", "replicate_by_cursor",
                                   "report_headlines", "kpi_dashboard", "feed_health"])
