@@ -1,5 +1,7 @@
 """Reference SQL for the streaming jobs: once all input is processed each equals its batch job."""
 
+from feedworks.operators.ingest_sql import (INGEST_ACTIVITY_STREAM_SQL, INGEST_TICK_STREAM_SQL,
+                                            INGEST_WEATHER_STREAM_SQL)
 from feedworks.operators.activity_sql import TOP_DEVELOPERS_SQL, WEATHER_SUMMARY_SQL
 from feedworks.operators.market_sql import PRICE_SUMMARY_SQL
 from feedworks.operators.reports_sql import QUALITY_REPORT_SQL, SOURCE_FRESHNESS_SQL
@@ -14,3 +16,8 @@ STREAM_TOP_DEVELOPERS_SQL = TOP_DEVELOPERS_SQL
 STREAM_TICKS_TO_LAKE_SQL = LAKE_STAGING_TICKS_SQL
 STREAM_ACTIVITY_TO_LAKE_SQL = LAKE_STAGING_ACTIVITY_SQL
 STREAM_WEATHER_TO_LAKE_SQL = LAKE_STAGING_WEATHER_SQL
+
+# The ingest streams' stored rows: the accepted messages (and, for activity, new ids only).
+INGEST_TICK_STREAM_SQL = INGEST_TICK_STREAM_SQL
+INGEST_ACTIVITY_STREAM_SQL = INGEST_ACTIVITY_STREAM_SQL
+INGEST_WEATHER_STREAM_SQL = INGEST_WEATHER_STREAM_SQL

@@ -17,6 +17,10 @@ from feedworks.operators import ingest as I
 from feedworks.sources import messages as M
 from feedworks.streaming.common import read_batches, write_batch
 
+# Column holding the insert time in each feed's raw table.
+INSERT_TIME = {schemas.TICK_TOPIC: "created_at", schemas.WEATHER_TOPIC: "created_at",
+               schemas.ACTIVITY_TOPIC: "ingested_at"}
+
 # ``offset`` takes the low 40 bits of the id and ``partition`` the bits above.
 OFFSET_BITS = 40
 
@@ -43,7 +47,7 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, topic: st
             good = I.insert_if_absent(keys, good, "id", ("partition", "offset"))
         else:
             good = good.withColumn("id", message_id())
-        good = good.withColumn("created_at", F.current_timestamp().cast("timestamp_ntz"))
+        good = good.withColumn(INSERT_TIME[topic], F.current_timestamp().cast("timestamp_ntz"))
         write_batch(good, raw_path, batch_id)
         write_batch(I.rejected(validated, topic), reject_path, batch_id)
     finally:

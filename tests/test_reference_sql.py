@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from feedworks.operators import activity_sql, market_sql, reports_sql
+from feedworks.operators import activity_sql, ingest_sql, market_sql, reports_sql
 from feedworks.plans import jobs, serving_sql, stream_jobs, stream_jobs_sql
 from feedworks.sources import lake_sql, responses_sql
 from tests.frames import assert_same_rows
@@ -20,7 +20,7 @@ def _reference_sql(modules, runner):
     return out
 
 
-REFERENCE = _reference_sql((market_sql, activity_sql, reports_sql, lake_sql, responses_sql,
+REFERENCE = _reference_sql((market_sql, activity_sql, reports_sql, lake_sql, responses_sql, ingest_sql,
                             serving_sql), jobs)
 STREAM_REFERENCE = _reference_sql((stream_jobs_sql,), stream_jobs)
 

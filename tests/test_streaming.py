@@ -135,3 +135,12 @@ def test_dedup_within_horizon_keeps_first_per_id(spark, scratch):
     query.awaitTermination(300)
     ids = sorted(r["id"] for r in spark.read.parquet(out).collect())
     assert ids == ["1", "2"]
+
+
+def test_activity_ingest_keeps_event_time_and_stamps_insert_time(spark, sf001, scratch):
+    raw, rej = f"{scratch}/raw", f"{scratch}/rej"
+    messages = T.feed_messages(spark, sf001)
+    SI.ingest_batch(spark, messages, 0, "github_events", raw, rej, T.dev_events(spark, sf001))
+    stored = read_batches(spark, raw)
+    assert stored.filter("created_at > timestamp '2026-11-02'").count() == 0
+    assert stored.filter("ingested_at IS NULL").count() == 0
