@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 __all__ = [
-    "mean", "pct_change", "ratio", "classify_volatility", "classify_volume", "trading_signal",
+    "mean", "small_count", "pct_change", "ratio", "classify_volatility", "classify_volume", "trading_signal",
     "signal_from_sums", "hour_of", "day_of", "midnight", "ts_literal", "lookback_start",
     "seconds_between", "one_decimal", "null_last_key",
 ]
@@ -70,11 +70,14 @@ def signal_from_sums(price: Column, sum20: Column, n20: Column, sum50: Column, n
 
     ``price > ma_20`` is tested as ``price * n20 > sum20`` and
     ``ma_20 > ma_50`` as ``sum20 * n50 > sum50 * n20``, so a price equal to
-    its own mean is neither above nor below it.  Counts are small integers
-    cast to ``DECIMAL(10,0)`` to keep the products at scale 8.
+    its own mean is neither above nor below it.  Sums are ``DECIMAL(30,8)``
+    and counts at most 99 are cast to ``DECIMAL(2,0)``, so every product
+    fits 38 digits at scale 8; wider operands would make Spark round the
+    products to 6 decimals and could flip a comparison of tiny prices.
     """
-    d20 = n20.cast("decimal(10,0)")
-    d50 = n50.cast("decimal(10,0)")
+    d20 = small_count(n20)
+    d50 = small_count(n50)
+    sum20, sum50 = sum20.cast("decimal(30,8)"), sum50.cast("decimal(30,8)")
     lhs_p, rhs_p = price * d20, sum20
     lhs_m, rhs_m = sum20 * d50, sum50 * d20
     valid20 = n20 > 0
@@ -83,6 +86,11 @@ def signal_from_sums(price: Column, sum20: Column, n20: Column, sum50: Column, n
                           valid50 & (lhs_m > rhs_m), valid50 & (lhs_m < rhs_m))
 
 
+def small_count(n: Column, max_rows: int = 99) -> Column:
+    """A frame's row count as the narrowest decimal holding ``max_rows``, for exact products."""
+    return n.cast(f"decimal({len(str(max_rows))},0)")
+
+
 def hour_of(ts: Column) -> Column:
     """Timestamp truncated to the hour, kept as TIMESTAMP_NTZ."""
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),

@@ -53,14 +53,35 @@ def quote_metrics(ticks: DataFrame) -> DataFrame:
 
 
 def _ma_exprs(periods: Sequence[int], window: Window) -> list[Column]:
+    """Running price sums and counts, the inputs of :func:`_ma_frames`."""
+    run = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return [F.coalesce(F.sum("price").over(run), F.lit(0).cast("decimal(30,8)")).alias("_run_sum"),
+            F.count("price").over(run).alias("_run_n")]
+
+
+def _ma_frames(periods: Sequence[int], window: Window) -> list[Column]:
+    """Sum and non-NULL count of the last n prices: running totals minus those n rows back.
+
+    O(1) per row, where a sliding frame re-adds up to n decimals per row; the
+    difference of exact decimal totals is exact.  Rows fewer than n from the
+    start of the partition subtract nothing, which is the short frame.
+    """
     out = []
     for n in periods:
-        frame = window.rowsBetween(1 - n, Window.currentRow)
-        out.append(F.sum("price").over(frame).alias(_sum_col(n)))
-        out.append(F.count("price").over(frame).alias(_cnt_col(n)))
+        back_sum = F.coalesce(F.lag("_run_sum", n).over(window), F.lit(0).cast("decimal(30,8)"))
+        back_n = F.coalesce(F.lag("_run_n", n).over(window), F.lit(0))
+        count = (F.col("_run_n") - back_n).alias(_cnt_col(n))
+        total = F.when(F.col("_run_n") > back_n,
+                       (F.col("_run_sum") - back_sum).cast("decimal(30,8)")).alias(_sum_col(n))
+        out += [total, count]
     return out
 
 
+def _with_moving_sums(rows: DataFrame, periods: Sequence[int], window: Window) -> DataFrame:
+    return (rows.select("*", *_ma_exprs(periods, window))
+            .select("*", *_ma_frames(periods, window)).drop("_run_sum", "_run_n"))
+
+
 def _ma_values(periods: Sequence[int]) -> list[Column]:
     return [X.ratio(F.col(_sum_col(n)), F.col(_cnt_col(n))).alias(f"ma_{n}") for n in periods]
 
@@ -111,7 +132,7 @@ def _windows(rows: DataFrame, part: list[str], periods: Sequence[int], vwap: boo
     out = rows
     if periods:
         w = Window.partitionBy(*part).orderBy(*order)
-        out = out.select("*", *_ma_exprs(periods, w))
+        out = _with_moving_sums(out, periods, w)
     if context:
         out = out.filter(~F.col(B.CONTEXT)).drop(B.CONTEXT)
     if vwap:
@@ -286,7 +307,7 @@ def _latest_with_ma(raw_ticks: DataFrame, periods: Sequence[int] = PERIODS) -> D
                                                       F.col("id").desc())
     cand = rows.withColumn("_rn", F.row_number().over(newest_first)).filter(F.col("_rn") <= depth)
     w = Window.partitionBy("pair").orderBy(*B.order_columns("timestamp", "id"))
-    return cand.select("*", *_ma_exprs(periods, w)).filter(F.col("_rn") == 1).drop("_rn")
+    return _with_moving_sums(cand, periods, w).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def latest_prices(raw_ticks: DataFrame) -> DataFrame:
@@ -340,7 +361,7 @@ def daily_price_summary(raw_ticks: DataFrame, as_of: datetime | None, days: int
         rows = windowed_ticks(rows, (20,), vwap=False, target_rows=target_rows)
         above = F.coalesce(
             (F.col(_cnt_col(20)) > 0)
-            & (F.col("price") * F.col(_cnt_col(20)).cast("decimal(10,0)") > F.col(_sum_col(20))),
+            & (F.col("price") * X.small_count(F.col(_cnt_col(20))) > F.col(_sum_col(20))),
             F.lit(False))
     else:
         above = F.lit(False)
