@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 __all__ = [
     "mean", "small_count", "pct_change", "ratio", "classify_volatility", "classify_volume", "trading_signal",
-    "signal_from_sums", "hour_of", "day_of", "midnight", "ts_literal", "lookback_start",
+    "signal_from_sums", "hour_of", "day_of", "midnight", "ts_literal", "lookback_start", "lookback",
     "seconds_between", "one_decimal", "null_last_key",
 ]
 
@@ -117,6 +117,18 @@ def lookback_start(as_of: datetime, *, hours: float = 0, days: float = 0,
     return anchor - timedelta(hours=hours, days=days)
 
 
+def lookback(column: str, as_of: datetime, *, hours: float = 0, days: float = 0,
+             from_midnight: bool = False, inclusive: bool = False) -> Column:
+    """Trailing-window predicate with no upper bound: ``column > start`` (or ``>=``).
+
+    ``start`` is ``as_of`` (or its midnight) minus the interval.  The
+    comparison is of a bare column with a literal, so Spark pushes it into
+    the Parquet scan.
+    """
+    start = ts_literal(lookback_start(as_of, hours=hours, days=days, from_midnight=from_midnight))
+    return F.col(column) >= start if inclusive else F.col(column) > start
+
+
 def seconds_between(later: Column, earlier: Column) -> Column:
     """Whole seconds from ``earlier`` to ``later`` (negative when reversed)."""
     return F.floor(F.timestamp_diff("MICROSECOND", earlier, later) / F.lit(1_000_000)).cast("bigint")

@@ -54,8 +54,7 @@ def developer_activity(staged: DataFrame) -> DataFrame:
 
 def top_developers(raw_events: DataFrame, as_of: datetime, days: int = 7, k: int = 100) -> DataFrame:
     """The k actors with most events after ``as_of - days``, with active days and repos."""
-    start = X.ts_literal(X.lookback_start(as_of, days=days))
-    recent = raw_events.filter(F.col("created_at") > start)
+    recent = raw_events.filter(X.lookback("created_at", as_of, days=days))
     per_actor = recent.groupBy("actor").agg(
         F.count_distinct(F.to_date("created_at")).alias("active_days"),
         F.count(F.lit(1)).alias("total_events"),

@@ -322,8 +322,7 @@ def latest_prices(raw_ticks: DataFrame) -> DataFrame:
 
 def price_summary(raw_ticks: DataFrame, as_of: datetime, hours: float = 24) -> DataFrame:
     """Per coin over raw ticks (legacy rows included) after ``as_of - hours``."""
-    start = X.lookback_start(as_of, hours=hours)
-    recent = raw_ticks.filter(F.col("timestamp") > X.ts_literal(start))
+    recent = raw_ticks.filter(X.lookback("timestamp", as_of, hours=hours))
     return (recent.groupBy(F.col("pair").alias("coin"))
             .agg(F.count(F.lit(1)).alias("data_points"),
                  X.mean("last").alias("avg_price"),
@@ -403,11 +402,10 @@ def market_dashboard(raw_ticks: DataFrame, daily: DataFrame) -> DataFrame:
 def price_trends(daily_all: DataFrame, as_of: datetime, days: int = 90) -> DataFrame:
     """Percent change of the daily mean against 7 and 30 rows earlier, last ``days`` days."""
     w = Window.partitionBy("coin").orderBy(F.col("day").asc_nulls_last())
-    start = X.ts_literal(X.lookback_start(as_of, days=days, from_midnight=True))
     lagged = daily_all.select("coin", "day", "avg_price",
                               F.lag("avg_price", 7).over(w).alias("_p7"),
                               F.lag("avg_price", 30).over(w).alias("_p30"))
-    return (lagged.filter(F.col("day") >= start)
+    return (lagged.filter(X.lookback("day", as_of, days=days, from_midnight=True, inclusive=True))
             .select("coin", "day", "avg_price",
                     X.pct_change(F.col("avg_price"), F.col("_p7")).alias("weekly_change"),
                     X.pct_change(F.col("avg_price"), F.col("_p30")).alias("monthly_change")))
@@ -415,9 +413,8 @@ def price_trends(daily_all: DataFrame, as_of: datetime, days: int = 90) -> DataF
 
 def daily_returns(daily: DataFrame, as_of: datetime, lookback_days: int = 30) -> DataFrame:
     """Forward return of the daily mean price, as a fraction, over recent days."""
-    start = X.ts_literal(X.lookback_start(as_of, days=lookback_days, from_midnight=True))
     w = Window.partitionBy("coin").orderBy(F.col("day").asc_nulls_last())
-    recent = daily.filter(F.col("day") > start)
+    recent = daily.filter(X.lookback("day", as_of, days=lookback_days, from_midnight=True))
     nxt = F.lead("avg_price").over(w)
     return recent.select("coin", "day", "avg_price",
                          F.when(F.col("avg_price") != 0,

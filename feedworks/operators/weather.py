@@ -17,8 +17,7 @@ def weather_summary(raw_obs: DataFrame, as_of: datetime, hours: float = 24) -> D
     smallest text in code-point order (``mode`` with ``deterministic``).
     Cities are compared exactly; the warmest city comes first, NULL first.
     """
-    start = X.ts_literal(X.lookback_start(as_of, hours=hours))
-    recent = raw_obs.filter(F.col("timestamp") > start)
+    recent = raw_obs.filter(X.lookback("timestamp", as_of, hours=hours))
     return (recent.groupBy("city")
             .agg(F.count(F.lit(1)).alias("data_points"),
                  X.mean("temperature").alias("avg_temperature"),

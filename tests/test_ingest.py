@@ -3,7 +3,6 @@
 from datetime import datetime
 from decimal import Decimal
 
-import pytest
 from pyspark.sql import functions as F
 
 from feedworks.operators import ingest as I

@@ -5,7 +5,6 @@ from datetime import datetime
 from decimal import Decimal
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from feedworks import schemas
