@@ -12,13 +12,14 @@ How blocks are cut:
 * Each row gets a coarse position: whole seconds of its timestamp, or, for
   rows with a NULL timestamp (which sort last), ``id`` in groups of 1024.
   Coarse positions never reorder rows, they only group equal neighbours.
-* Per key and segment (timed rows, then untimed rows) a block width in coarse
-  units is chosen from the key's row count and range, so a hot key gets many
-  narrow blocks and a quiet key one block.
-* A histogram of rows per coarse position (partially aggregated before its
-  shuffle, so small) gives each block its row count and its "tail": the
-  smallest suffix of whole coarse positions holding at least ``lookback``
-  rows.  Tail rows are copied into each following block whose start lies less
+* Per key and segment (timed rows, then untimed rows) one small aggregate
+  gives the range and row count, from which a histogram unit (about 64 rows
+  on average) and a block width (about ``target_rows`` rows) are chosen, so a
+  hot key gets many narrow blocks and a quiet key one block.
+* A histogram of rows per unit (partially aggregated before its shuffle, and
+  about 64 times smaller than the data) gives each block its row count and
+  its "tail": the smallest suffix of whole units holding at least
+  ``lookback`` rows.  Tail rows are copied into each following block whose start lies less
   than ``lookback`` rows later; a block with fewer rows passes all of them.
 * The per-block table has one row per block, is counted, and is broadcast
   when it is small; beyond the limit it is joined with a shuffle.
@@ -40,9 +41,14 @@ from feedworks.operators.joins import BROADCAST_ROW_LIMIT, join_null_safe
 # small enough that one block sorts comfortably inside one task.
 DEFAULT_BLOCK_ROWS = 2_000_000
 UNTIMED_GROUP = 1024
+# Rows per histogram unit aimed for: tails (the context copied forward) hold
+# ``lookback`` rows plus at most one unit, and the histogram is this many
+# times smaller than the data.
+UNIT_ROWS = 64
 
 SEG = "_seg"        # 0 for rows with a timestamp, 1 for rows without
-POS = "_pos"        # coarse position inside the segment
+POS = "_pos"        # fine position inside the segment (seconds, or id groups)
+UNIT = "_unit_pos"  # histogram unit: the fine position divided by the key's unit
 BLOCK_SEG = "_bseg"  # segment of the block a row (or its copy) belongs to
 BLOCK = "_blk"      # block number inside that segment
 CONTEXT = "_ctx"    # True for a copy that only serves as earlier context
@@ -85,31 +91,44 @@ def assign_blocks(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, lo
     blocks); without it the block table is counted.
     """
     keys = list(keys)
+    seg_keys = keys + [SEG]
     positioned = with_coarse_position(df, ts, tiebreak)
-    hist = positioned.groupBy(*keys, SEG, POS).agg(F.count(F.lit(1)).alias("_n"))
 
-    seg_keys = keys + [SEG]
-    stats = (hist.groupBy(*seg_keys)
-             .agg(F.min(POS).alias("_pmin"), F.max(POS).alias("_pmax"), F.sum("_n").alias("_rows"))
-             .withColumn("_width", F.greatest(F.lit(1).cast("bigint"), F.ceil(
-                 (F.col("_pmax") - F.col("_pmin") + 1).cast("double") * target_rows
-                 / F.col("_rows")).cast("bigint")))
-             .select(*seg_keys, "_pmin", "_width"))
-
-    def block_of(frame: DataFrame) -> DataFrame:
-        return frame.withColumn(BLOCK, F.floor((F.col(POS) - F.col("_pmin")) / F.col("_width"))
-                                .cast("bigint")).drop("_pmin", "_width")
-
-    hist_b = block_of(join_null_safe(hist, stats, seg_keys))
+    # Per key and segment: range and rows decide the histogram unit (about
+    # UNIT_ROWS rows per unit) and the block width in units (about
+    # ``target_rows`` rows per block).  One row per key and segment.
+    span = F.col("_pmax") - F.col("_pmin") + 1
+    one = F.lit(1).cast("bigint")
+    stats = (positioned.groupBy(*seg_keys)
+             .agg(F.min(POS).alias("_pmin"), F.max(POS).alias("_pmax"),
+                  F.count(F.lit(1)).alias("_rows"))
+             .withColumn("_unit", F.greatest(one, F.floor(span.cast("double") * UNIT_ROWS
+                                                           / F.col("_rows")).cast("bigint")))
+             .withColumn("_width", F.greatest(one, F.ceil(
+                 (span / F.col("_unit")).cast("double") * target_rows / F.col("_rows"))
+                 .cast("bigint")))
+             .select(*seg_keys, "_pmin", "_unit", "_width"))
+    n_blocks = max_blocks
+    small_stats = True if max_blocks is not None and max_blocks <= broadcast_limit else None
+
+    def placed(frame: DataFrame, broadcast: bool) -> DataFrame:
+        q = F.floor((F.col(POS) - F.col("_pmin")) / F.col("_unit")).cast("bigint")
+        return (join_null_safe(frame, stats, seg_keys, broadcast_right=broadcast)
+                .withColumn(UNIT, q)
+                .withColumn(BLOCK, F.floor(F.col(UNIT) / F.col("_width")).cast("bigint"))
+                .drop("_pmin", "_unit", "_width"))
+
+    hist = (placed(positioned.select(*seg_keys, POS), small_stats is not False)
+            .groupBy(*seg_keys, BLOCK, UNIT).agg(F.count(F.lit(1)).alias("_n")))
     blk_keys = keys + [SEG, BLOCK]
 
-    # Tail of each block: coarse positions from the end until ``lookback`` rows.
-    by_pos_desc = Window.partitionBy(*blk_keys).orderBy(F.col(POS).desc())
-    tails = (hist_b.withColumn("_rev", F.sum("_n").over(by_pos_desc))
+    # Tail of each block: histogram units from the end until ``lookback`` rows.
+    by_unit_desc = Window.partitionBy(*blk_keys).orderBy(F.col(UNIT).desc())
+    tails = (hist.withColumn("_rev", F.sum("_n").over(by_unit_desc))
              .groupBy(*blk_keys)
              .agg(F.sum("_n").alias("_count"),
-                  F.min(POS).alias("_first"),
-                  F.max(F.when(F.col("_rev") >= lookback, F.col(POS))).alias("_tail")))
+                  F.min(UNIT).alias("_first"),
+                  F.max(F.when(F.col("_rev") >= lookback, F.col(UNIT))).alias("_tail")))
     tails = tails.withColumn("_tail", F.coalesce("_tail", "_first"))
 
     # Following blocks that start fewer than ``lookback`` rows after this block ends.
@@ -127,19 +146,20 @@ def assign_blocks(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, lo
             "array<struct<s:int,b:bigint>>"))
     blocks = blocks.select(*blk_keys, "_tail", "_targets")
 
-    n_blocks = max_blocks if max_blocks is not None else blocks.count()
+    if n_blocks is None:
+        n_blocks = blocks.count()
     small = n_blocks <= broadcast_limit
-    rows = block_of(join_null_safe(positioned, stats, seg_keys, broadcast_right=small))
+    rows = placed(positioned, small)
     rows = join_null_safe(rows, blocks, blk_keys, broadcast_right=small)
     own = F.array(F.struct(F.col(SEG).alias("s"), F.col(BLOCK).alias("b"), F.lit(False).alias("c")))
     copies = F.transform("_targets", lambda x: F.struct(x["s"].alias("s"), x["b"].alias("b"),
                                                          F.lit(True).alias("c")))
-    placed = F.when(F.col(POS) >= F.col("_tail"), F.concat(own, copies)).otherwise(own)
-    out = (rows.withColumn("_place", F.explode(placed))
+    placement = F.when(F.col(UNIT) >= F.col("_tail"), F.concat(own, copies)).otherwise(own)
+    out = (rows.withColumn("_place", F.explode(placement))
            .withColumn(BLOCK_SEG, F.col("_place.s"))
            .withColumn(BLOCK, F.col("_place.b"))
            .withColumn(CONTEXT, F.col("_place.c"))
-           .drop("_place", "_tail", "_targets", POS, SEG))
+           .drop("_place", "_tail", "_targets", POS, SEG, UNIT))
     return out, small
 
 
