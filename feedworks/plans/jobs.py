@@ -13,8 +13,10 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedworks import session as S
+from feedworks.plans import outputs as O
 from feedworks.operators import activity as A
 from feedworks.operators import ingest as I
 from feedworks.operators import market as M
@@ -46,6 +48,12 @@ def _daily(spark, data_dir, days=30):
     return M.daily_price_summary(T.ticks(spark, data_dir), _as_of(spark), days)
 
 
+def _view(df: DataFrame, name: str) -> DataFrame:
+    """Expose ``df`` to SQL in this session under its published name."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
 def _activity_mart(spark, data_dir):
     return A.developer_activity(A.stage_activity(T.dev_events(spark, data_dir)))
 
@@ -93,11 +101,17 @@ def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.price_summary(T.ticks(spark, data_dir), _as_of(spark), 24)
+    """24-hour coin summary, exported as Parquet with its headline (number of coins)."""
+    report = O.export_report(spark, M.price_summary(T.ticks(spark, data_dir), _as_of(spark), 24),
+                             "crypto_price_summary")
+    O.write_headlines(spark, "crypto_price_summary",
+                      report.agg(F.count(F.lit(1)).alias("num_coins")))
+    return report
 
 
 def daily_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _daily(spark, data_dir, 30)
+    """The serving summary table's rows (catalog table: :func:`serving.publish_views`)."""
+    return _view(_daily(spark, data_dir, 30), "crypto_summary")
 
 
 def coin_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,12 +120,13 @@ def coin_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     ticks = T.ticks(spark, data_dir)
-    return M.market_dashboard(ticks, M.daily_price_summary(ticks, _as_of(spark), 30))
+    return _view(M.market_dashboard(ticks, M.daily_price_summary(ticks, _as_of(spark), 30)),
+                 "crypto_dashboard")
 
 
 def price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     daily_all = M.daily_price_summary(T.ticks(spark, data_dir), None, None, with_ma=False)
-    return M.price_trends(daily_all, _as_of(spark), 90)
+    return _view(M.price_trends(daily_all, _as_of(spark), 90), "crypto_trends")
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,11 +155,21 @@ def developer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_developers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.top_developers(T.dev_events(spark, data_dir), _as_of(spark), 7, 100)
+    """Weekly top-100 developers, exported with its headline (row count, most active)."""
+    report = O.export_report(spark, A.top_developers(T.dev_events(spark, data_dir), _as_of(spark),
+                                                     7, 100), "developer_insights")
+    O.write_headlines(spark, "developer_insights", report.agg(
+        F.count(F.lit(1)).alias("top_developers"),
+        F.coalesce(F.max(F.when(F.col("rank") == 1, F.col("actor"))), F.lit("N/A"))
+        .alias("most_active")))
+    return report
 
 
 def weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return W.weather_summary(T.weather_obs(spark, data_dir), _as_of(spark), 24)
+    """24-hour city weather summary, exported as Parquet (warmest first)."""
+    report = O.export_report(spark, W.weather_summary(T.weather_obs(spark, data_dir),
+                                                      _as_of(spark), 24), "weather_analytics")
+    return report.orderBy(F.col("avg_temperature").desc_nulls_first(), F.col("city").asc_nulls_last())
 
 
 # ------------------------------------------------------------ reports
@@ -158,11 +183,13 @@ def report_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.feed_health(_daily(spark, data_dir), _activity_mart(spark, data_dir), _as_of(spark))
+    return _view(P.feed_health(_daily(spark, data_dir), _activity_mart(spark, data_dir),
+                               _as_of(spark)), "pipeline_health")
 
 
 def kpi_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.kpi_dashboard(_daily(spark, data_dir), _activity_mart(spark, data_dir), _as_of(spark))
+    return _view(P.kpi_dashboard(_daily(spark, data_dir), _activity_mart(spark, data_dir),
+                                 _as_of(spark)), "kpi_dashboard")
 
 
 def approx_kpi_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +203,10 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.table_summary(_raw(spark, data_dir), _as_of(spark))
+    """Per raw table row count and newest poll time, written as the lake's summary table."""
+    summary = O.replace_table(spark, P.table_summary(_raw(spark, data_dir), _as_of(spark)),
+                              "data_summary")
+    return summary.orderBy("table_name")
 
 
 # ------------------------------------------------------------ quality
@@ -196,8 +226,11 @@ def staleness_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three checks; the rows are appended to the quality metrics table, never failing."""
     raw = _raw(spark, data_dir)
-    return Q.quality_report(raw["ticks"], raw["dev_events"], raw["weather_obs"], _as_of(spark))
+    rows = Q.quality_report(raw["ticks"], raw["dev_events"], raw["weather_obs"], _as_of(spark))
+    O.append_rows(spark, rows, "data_quality_metrics")
+    return rows
 
 
 def validate_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,32 +251,66 @@ def unique_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.reject_feed_messages(T.feed_messages(spark, data_dir))
+    """Refused messages with their reason, written as the quarantine table."""
+    return O.replace_table(spark, I.reject_feed_messages(T.feed_messages(spark, data_dir)),
+                           "rejected_messages")
+
+
+def _to_topic(spark, rows, topic, fields):
+    """Publish the rows as JSON messages on ``topic`` and return the rows."""
+    written = O.replace_table(spark, rows, f"landed_{topic}")
+    O.publish_to_topic(spark, O.as_messages(written, fields), topic)
+    return written
 
 
 def normalize_ticker_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RESP.normalize_ticker_responses(T.api_responses(spark, data_dir))
+    rows = RESP.normalize_ticker_responses(T.api_responses(spark, data_dir))
+    return _to_topic(spark, rows, "crypto_prices", I.TICK_COLUMNS)
 
 
 def flatten_activity_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RESP.flatten_activity_responses(T.api_responses(spark, data_dir))
+    rows = RESP.flatten_activity_responses(T.api_responses(spark, data_dir))
+    return _to_topic(spark, rows, "github_events",
+                     ("id", "type", "actor", "repo", "created_at", "timestamp"))
 
 
 def flatten_weather_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RESP.flatten_weather_responses(T.api_responses(spark, data_dir))
+    rows = RESP.flatten_weather_responses(T.api_responses(spark, data_dir))
+    return _to_topic(spark, rows, "weather_data", I.WEATHER_COLUMNS)
 
 
 def insert_new_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill event ids the stored activity lacks from landed responses; first write wins.
+
+    Added rows are appended, with an insert time, to a backfill table that
+    extends the stored activity under ``data_dir``; ids already stored there
+    or in the backfill are skipped, so a re-run appends nothing.  Returns
+    every row backfilled for that stored table.
+    """
     events = RESP.flatten_activity_responses(T.api_responses(spark, data_dir))
-    return I.insert_if_absent(T.dev_events(spark, data_dir), events, "id",
-                              ("response_id", "position")).select(
-        "id", "type", "actor", "repo", "created_at", "timestamp", "response_id", "position"
-    ).withColumnRenamed("type", "event_type")
+    columns = ["id", "event_type", "actor", "repo", "created_at", "timestamp", "response_id",
+               "position"]
+    table = f"backfilled_activity/{O.key_of(data_dir)}"
+    known = T.dev_events(spark, data_dir).select("id")
+    previous = O.read_table_or_none(spark, table)
+    if previous is not None:
+        known = known.unionByName(previous.select("id"))
+    added = (I.insert_if_absent(known, events, "id", ("response_id", "position"))
+             .withColumnRenamed("type", "event_type").select(*columns))
+    O.append_rows(spark, added.withColumn("ingested_at",
+                                          F.current_timestamp().cast("timestamp_ntz")), table)
+    return O.read_table_or_none(spark, table).select(*columns)
 
 
 def publish_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows as JSON messages, written to each topic's text sink."""
     raw = _raw(spark, data_dir)
-    return MSG.publish_feed_messages(raw["ticks"], raw["dev_events"], raw["weather_obs"])
+    messages = O.replace_table(spark, MSG.publish_feed_messages(raw["ticks"], raw["dev_events"],
+                                                                raw["weather_obs"]),
+                               "published_messages")
+    for topic in ("crypto_prices", "github_events", "weather_data"):
+        O.publish_to_topic(spark, messages.filter(F.col("topic") == topic), topic)
+    return messages
 
 
 # ------------------------------------------------------------ lake
@@ -284,7 +351,8 @@ def incremental_extract_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     configured = spark.conf.get("feedworks.tickCursor", None)
     cursor = (datetime.fromisoformat(configured) if configured
               else _as_of(spark) - timedelta(hours=12))
-    rows, _ = R.incremental_extract(T.ticks(spark, data_dir), cursor)
+    rows, new_cursor = R.incremental_extract(T.ticks(spark, data_dir), cursor)
+    O.save_cursor(spark, "crypto_prices", new_cursor)
     return rows
 
 

@@ -25,7 +25,12 @@ def test_no_python_in_plans(spark, small, name):
 
 
 def test_lookback_filter_reaches_the_scan(spark, small):
-    plan = jobs.price_summary(spark, small)._jdf.queryExecution().executedPlan().toString()
+    from datetime import datetime
+
+    from feedworks.operators import market
+    from feedworks.sources import tables
+    summary = market.price_summary(tables.ticks(spark, small), datetime(2026, 11, 1))
+    plan = summary._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThan\(timestamp", plan)
     assert "ReadSchema: struct<pair:string,last:decimal(20,8),timestamp:timestamp_ntz>" in plan
 
