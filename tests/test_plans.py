@@ -53,3 +53,26 @@ def test_refresh_marts_is_repeatable(spark, small):
     assert first == second
     assert spark.table("marts.crypto_analytics").count() == first["crypto_analytics"]
     assert spark.table("marts.developer_activity").count() == first["developer_activity"]
+
+
+def test_scheduled_reports_export_and_append_metrics(spark, small, scratch):
+    from datetime import datetime
+
+    from feedworks.plans import serving
+    as_of = datetime(2026, 11, 1)
+    headline = serving.scheduled_reports(spark, small, scratch, as_of).collect()[0]
+    serving.scheduled_reports(spark, small, scratch, as_of)
+    assert headline["num_coins"] == spark.read.parquet(f"{scratch}/price_summary").count()
+    assert spark.read.parquet(f"{scratch}/quality_metrics").count() == 6
+    assert headline == jobs.report_headlines(spark, small).collect()[0]
+
+
+def test_jobs_write_their_outputs(spark, small):
+    from feedworks.plans import outputs
+    jobs.quality_report(spark, small)
+    jobs.reject_feed_messages(spark, small)
+    jobs.incremental_extract_ticks(spark, small)
+    assert spark.read.parquet(outputs.location(spark, "tables", "data_quality_metrics")).count() >= 3
+    assert outputs.load_cursor(spark, "crypto_prices") is not None
+    first = jobs.insert_new_activity(spark, small).count()
+    assert jobs.insert_new_activity(spark, small).count() == first
