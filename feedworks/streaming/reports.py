@@ -59,18 +59,26 @@ def start_price_summary(ticks_stream: DataFrame, as_of: datetime, export_path: s
 
 def start_freshness(streams: dict[str, DataFrame], as_of: datetime, export_path: str,
                     checkpoint: str, hours: float = 1, available_now: bool = False,
-                    every: str = "60 seconds"):
+                    every: str = "60 seconds", heartbeat: bool = True):
     """Streaming per-feed count and newest poll time of the last hour.
 
-    Feeds without rows still get their row (0, NULL) when the export is
-    written; a feed silent for the whole run needs the batch report on a
-    timer, since a stream without input triggers no batch.
+    Feeds without rows get their row (0, NULL) whenever the export is
+    written.  A stream triggers a batch only when some input arrived, so a
+    continuous run adds a heartbeat from Spark's built-in ``rate`` source
+    (one row a second, dropped by the time filter): every trigger then
+    rewrites the export, also while all three feeds are silent.
     """
     start = X.ts_literal(X.lookback_start(as_of, hours=hours))
     union = None
     for source, table in P.FEED_SOURCES:
         part = streams[table].select(F.lit(source).alias("source"), "timestamp")
         union = part if union is None else union.unionByName(part)
+    if heartbeat and not available_now:
+        spark = union.sparkSession
+        beat = (spark.readStream.format("rate").option("rowsPerSecond", "1").load()
+                .select(F.lit(None).cast("string").alias("source"),
+                        F.lit(None).cast("timestamp_ntz").alias("timestamp")))
+        union = union.unionByName(beat)
     agg = (union.filter(F.col("timestamp") > start).groupBy("source")
            .agg(F.count(F.lit(1)).alias("records_last_hour"),
                 F.max("timestamp").alias("latest_record")))

@@ -144,3 +144,23 @@ def test_activity_ingest_keeps_event_time_and_stamps_insert_time(spark, sf001, s
     stored = read_batches(spark, raw)
     assert stored.filter("created_at > timestamp '2026-11-02'").count() == 0
     assert stored.filter("ingested_at IS NULL").count() == 0
+
+
+def test_freshness_heartbeat_reports_silent_feeds(spark, sf001, scratch):
+    import time
+    empty = {}
+    for name in ("ticks", "dev_events", "weather_obs"):
+        folder = f"{scratch}/{name}"
+        os.makedirs(folder)
+        empty[name] = table_stream(spark, folder, schemas.TABLES[name])
+    export = f"{scratch}/export"
+    query = SR.start_freshness(empty, AS_OF, export, f"{scratch}/ck", every="1 second").start()
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline and not os.path.isdir(export):
+            time.sleep(1)
+        time.sleep(2)
+    finally:
+        query.stop()
+    rows = sorted(tuple(r) for r in spark.read.parquet(export).collect())
+    assert rows == [("crypto", 0, None), ("github", 0, None), ("weather", 0, None)]
