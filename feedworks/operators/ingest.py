@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedworks import schemas
+from feedworks.operators.joins import BROADCAST_ROW_LIMIT
 from feedworks.operators.parallel import filter_computed
 from feedworks.sources import messages as M
 
@@ -216,12 +217,21 @@ def first_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
 
 
 def insert_if_absent(existing_keys: DataFrame, incoming: DataFrame, key: str,
-                     order: Sequence[str]) -> DataFrame:
+                     order: Sequence[str], broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Idempotent insert: rows whose ``key`` is new, first write wins within the batch.
 
-    NULL keys are never inserted.  ``existing_keys`` needs only the key column;
-    the anti-join shuffles it by key (or AQE broadcasts it when small).
+    NULL keys are never inserted.  The stored table is large and a batch is
+    small, so when the batch's distinct keys fit ``broadcast_limit`` they are
+    broadcast into a semi-join that only scans the stored keys (no shuffle of
+    the stored table); the few keys found are then removed from the batch.
+    Larger batches fall back to a shuffled anti-join.
     """
     fresh = incoming.filter(F.col(key).isNotNull())
-    fresh = fresh.join(existing_keys.select(key).filter(F.col(key).isNotNull()), key, "left_anti")
+    stored = existing_keys.select(key).filter(F.col(key).isNotNull())
+    batch_keys = fresh.select(key).distinct()
+    if batch_keys.count() <= broadcast_limit:
+        seen = stored.join(F.broadcast(batch_keys), key, "left_semi").distinct()
+        fresh = fresh.join(F.broadcast(seen), key, "left_anti")
+    else:
+        fresh = fresh.join(stored, key, "left_anti")
     return first_per_key(fresh, key, order)

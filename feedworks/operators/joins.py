@@ -31,13 +31,3 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
         cond = c if cond is None else cond & c
     joined = left.join(renamed, cond, how)
     return joined.drop(*[f"__r_{k}" for k in keys])
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
-    """Count a derived table and say whether it is small enough to broadcast.
-
-    Used only for tables whose size is a function of key counts (blocks,
-    pairs, days), never of raw rows.  Above the limit the caller joins with a
-    shuffle instead.
-    """
-    return df, df.count() <= limit
