@@ -3,7 +3,7 @@
     python -m feedworks JOB DATA_DIR [--out PATH] [--as-of "2026-11-01 00:00:00"]
                         [--master local[*]] [--show N]
 
-Prints the first rows, or writes the whole result as Parquet to ``--out``.
+Prints the first rows, or writes the whole result as Parquet to ``--out`` (a new path).
 ``python -m feedworks --list`` names every job.
 """
 
@@ -44,7 +44,7 @@ def main(argv=None):
         spark.conf.set(S.AS_OF_CONF, args.as_of)
     result = names[args.job](spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

@@ -331,7 +331,7 @@ def lake_staging_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def _snapshot(spark, data_dir, table, feed):
     path = f"{S.run_folder(spark, 'snapshot_' + feed)}/{feed}"
     L.snapshot_to_lake(T.read_table(spark, data_dir, table), feed, path)
-    return spark.read.parquet(path)
+    return L.read_snapshot(spark, path)
 
 
 def snapshot_ticks_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:

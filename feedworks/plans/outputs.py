@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks import session as S
+from feedworks.sources import versions
 
 
 def location(spark: SparkSession, *parts: str) -> str:
@@ -22,15 +23,14 @@ def location(spark: SparkSession, *parts: str) -> str:
 
 
 def export_report(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Overwrite the Parquet export of a report and return it as exported."""
-    path = location(spark, "reports", name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    """Publish a new version of a report's Parquet export and return it as exported."""
+    target = versions.write_version(df, location(spark, "reports", name))
+    return spark.read.schema(df.schema).parquet(target)
 
 
 def write_headlines(spark: SparkSession, report: str, metrics: DataFrame) -> None:
-    """Record a report's one-row headline metrics (replaced on every run)."""
-    metrics.write.mode("overwrite").parquet(location(spark, "headlines", report))
+    """Record a report's one-row headline metrics as the report's newest headline version."""
+    versions.write_version(metrics, location(spark, "headlines", report))
 
 
 def append_rows(spark: SparkSession, df: DataFrame, table: str) -> None:
@@ -52,28 +52,27 @@ def key_of(path: str) -> str:
 
 
 def replace_table(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
-    path = location(spark, "tables", table)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    """Publish a new current version of a table and return it as written."""
+    target = versions.write_version(df, location(spark, "tables", table))
+    return spark.read.schema(df.schema).parquet(target)
 
 
 def publish_to_topic(spark: SparkSession, messages: DataFrame, topic: str) -> None:
-    """Write JSON message text to the topic's text sink (one file set per run)."""
-    stamp = datetime.now().strftime("%Y%m%dT%H%M%S%f")
-    messages.select("value").write.mode("overwrite").text(location(spark, "topics", topic, stamp))
+    """Write JSON message text to the topic's text sink (one new file set per run)."""
+    target = versions.new_version(location(spark, "topics", topic))
+    messages.select("value").write.mode("errorifexists").text(target)
 
 
 def save_cursor(spark: SparkSession, feed: str, cursor: datetime) -> None:
-    """Persist the replication cursor of one feed."""
-    spark.createDataFrame([(feed, cursor)], "feed string, cursor timestamp_ntz") \
-        .write.mode("overwrite").parquet(location(spark, "cursors", feed))
+    """Persist the replication cursor of one feed as its newest version."""
+    versions.write_version(
+        spark.createDataFrame([(feed, cursor)], "feed string, cursor timestamp_ntz"),
+        location(spark, "cursors", feed))
 
 
 def load_cursor(spark: SparkSession, feed: str) -> datetime | None:
-    try:
-        row = spark.read.parquet(location(spark, "cursors", feed)).first()
-    except Exception:
-        return None
+    current = versions.read_latest(spark, location(spark, "cursors", feed))
+    row = None if current is None else current.first()
     return None if row is None else row["cursor"]
 
 

@@ -21,6 +21,7 @@ from feedworks.operators import quality as Q
 from feedworks.operators import reports as P
 from feedworks.operators import weather as W
 from feedworks.sources import tables as T
+from feedworks.sources import versions
 
 
 def _version_path(spark: SparkSession, namespace: str, name: str) -> str:
@@ -147,7 +148,8 @@ def scheduled_reports(spark: SparkSession, data_dir: str, out_dir: str,
     """The scheduled report run: export the three reports, append quality metrics.
 
     Writes ``price_summary``, ``developer_insights`` and ``weather_analytics``
-    as Parquet under ``out_dir``, appends the quality report to
+    as new Parquet versions under ``out_dir`` (see
+    :mod:`feedworks.sources.versions`), appends the quality report to
     ``quality_metrics`` (a warning never fails the run), and returns the
     headline row computed from the exported files.
     """
@@ -157,10 +159,10 @@ def scheduled_reports(spark: SparkSession, data_dir: str, out_dir: str,
     outputs = {"price_summary": M.price_summary(ticks, as_of),
                "developer_insights": A.top_developers(events, as_of),
                "weather_analytics": W.weather_summary(obs, as_of)}
+    read = {}
     for name, df in outputs.items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        read[name] = spark.read.parquet(versions.write_version(df, f"{out_dir}/{name}"))
     Q.quality_report(ticks, events, obs, as_of).write.mode("append").parquet(
         f"{out_dir}/quality_metrics")
-    read = {n: spark.read.parquet(f"{out_dir}/{n}") for n in outputs}
     return P.report_headlines(read["price_summary"], read["developer_insights"],
                               read["weather_analytics"])

@@ -17,6 +17,7 @@ from feedworks import session as S
 from feedworks.operators import ingest as I
 from feedworks.plans.jobs import _as_of
 from feedworks.sources import tables as T
+from feedworks.sources import versions
 from feedworks.streaming import ingest as SI
 from feedworks.streaming import lake as SL
 from feedworks.streaming import reports as SR
@@ -70,7 +71,7 @@ def stream_activity_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _export(spark, run):
-    return spark.read.parquet(f"{run}/export")
+    return versions.read_latest(spark, f"{run}/export")
 
 
 def stream_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:

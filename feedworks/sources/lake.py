@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from feedworks.sources import versions
+
 LAKE_SOURCE = "postgres_stream"
 TICK_PRICES = ("last", "bid", "ask", "high", "low", "volume")
 
@@ -42,10 +44,13 @@ SNAPSHOT_COLUMNS = {
 def snapshot_to_lake(raw: DataFrame, feed: str, path: str, files: int | None = None) -> int:
     """Replace the lake snapshot at ``path`` with the whole table in poll-time order.
 
-    Rows are range-partitioned on ``(timestamp NULLS LAST, id)`` and sorted
-    inside each file, so files in name order hold ascending poll times.
-    Empty input leaves the old snapshot untouched and returns 0; otherwise
-    the row count is observed during the write (no second pass).
+    The snapshot is written as a new version under ``path`` (see
+    :mod:`feedworks.sources.versions`); it becomes current once complete and
+    earlier versions are kept.  Rows are range-partitioned on
+    ``(timestamp NULLS LAST, id)`` and sorted inside each file, so files in
+    name order hold ascending poll times.  Empty input leaves the current
+    snapshot as it is and returns 0; otherwise the row count is observed
+    during the write (no second pass).
     """
     cols = SNAPSHOT_COLUMNS[feed]
     df = raw.select(*cols)
@@ -56,14 +61,19 @@ def snapshot_to_lake(raw: DataFrame, feed: str, path: str, files: int | None = N
     obs = Observation(f"snapshot_{feed}")
     ordered = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
                .observe(obs, F.count(F.lit(1)).alias("rows")))
-    ordered.write.mode("overwrite").parquet(path)
+    versions.write_version(ordered, path)
     return int(obs.get["rows"])
 
 
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
+    """The current snapshot under ``path`` (None before the first one)."""
+    return versions.read_latest(spark, path)
+
+
 def parquet_export(df: DataFrame, path: str) -> DataFrame:
-    """Overwrite a Parquet dataset with ``df`` and return it scanned back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Publish ``df`` as the new current version of the export at ``path``; return it scanned back."""
+    target = versions.write_version(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
 
 
 def migrate_tick_layout(old_ticks: DataFrame, ticks: DataFrame) -> DataFrame:

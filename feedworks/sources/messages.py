@@ -152,9 +152,9 @@ def publish_feed_messages(ticks: DataFrame, events: DataFrame, obs: DataFrame) -
 
 
 def write_topic(messages: DataFrame, servers: str | None, path: str | None = None):
-    """Write ``topic, value`` rows to Kafka, or as text files per topic when no broker is given."""
+    """Write ``topic, value`` rows to Kafka, or append text files per topic when no broker is given."""
     if servers:
         (messages.select("topic", "value").write.format("kafka")
          .option("kafka.bootstrap.servers", servers).save())
     elif path:
-        messages.select("topic", "value").write.mode("overwrite").partitionBy("topic").text(path)
+        messages.select("topic", "value").write.mode("append").partitionBy("topic").text(path)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from feedworks.sources import versions
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -35,8 +37,17 @@ def table_stream(spark: SparkSession, path: str, schema: StructType,
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch into its own folder, replacing it on a replay."""
-    df.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+    """Write one micro-batch into its own folder, once.
+
+    A replayed batch whose folder is complete (Spark's ``_SUCCESS`` marker)
+    is skipped, so a retry adds nothing; a folder left by a failed attempt
+    holds only uncommitted temporary files, which readers ignore, and is
+    appended to.  Nothing is deleted.
+    """
+    target = f"{path}/{BATCH_COLUMN}={batch_id}"
+    if versions.exists(df.sparkSession, f"{target}/_SUCCESS"):
+        return
+    df.write.mode("append").parquet(target)
 
 
 def read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:

@@ -7,6 +7,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 
 from feedworks.sources import lake as L
+from feedworks.sources import versions
 from feedworks.streaming.common import read_batches, write_batch
 
 
@@ -30,6 +31,9 @@ def start_stream_to_lake(spark: SparkSession, raw_stream: DataFrame, feed: str,
                          available_now: bool = False, every: str = "10 seconds"):
     """Append each batch of new raw rows to lake staging; refresh the export on schedule.
 
+    Each export refresh adds a new version under ``export_path`` (see
+    :mod:`feedworks.sources.versions`).
+
     Rows follow the stream's offsets rather than a timestamp cursor, so late
     rows are replicated too.  Ids are made unique within a batch; the
     checkpointed source hands every file to exactly one batch, and a replayed
@@ -43,7 +47,7 @@ def start_stream_to_lake(spark: SparkSession, raw_stream: DataFrame, feed: str,
         if clock.due():
             stored = read_batches(spark, staging_path)
             if stored is not None:
-                stored.drop("batch_id").write.mode("overwrite").parquet(export_path)
+                versions.write_version(stored.drop("batch_id"), export_path)
 
     writer = (raw_stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
               .queryName(f"lake_{feed}"))
@@ -53,5 +57,4 @@ def start_stream_to_lake(spark: SparkSession, raw_stream: DataFrame, feed: str,
 def final_export(spark: SparkSession, staging_path: str, export_path: str) -> DataFrame:
     """Refresh the export once more (e.g. when a run ends) and return it."""
     stored = read_batches(spark, staging_path)
-    stored.drop("batch_id").write.mode("overwrite").parquet(export_path)
-    return spark.read.parquet(export_path)
+    return spark.read.parquet(versions.write_version(stored.drop("batch_id"), export_path))

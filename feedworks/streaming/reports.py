@@ -26,6 +26,7 @@ from feedworks.operators import activity as A
 from feedworks.operators import quality as Q
 from feedworks.operators import reports as P
 from feedworks.operators import weather as W
+from feedworks.sources import versions
 from feedworks.streaming.common import read_batches, write_batch
 
 
@@ -37,7 +38,8 @@ def _writer(stream: DataFrame, each, checkpoint: str, name: str, available_now:
 
 
 def _overwrite(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    """Make ``df`` the current export: a new version under ``path``, earlier ones kept."""
+    versions.write_version(df, path)
 
 
 def start_price_summary(ticks_stream: DataFrame, as_of: datetime, export_path: str,

@@ -14,6 +14,7 @@ from feedworks.operators import replication as R
 from feedworks.operators import reports as P
 from feedworks.sources import lake as L
 from feedworks.sources import tables as T
+from feedworks.sources import versions
 
 AS_OF = datetime(2026, 11, 1)
 
@@ -22,16 +23,21 @@ def test_snapshot_orders_files_and_keeps_old_copy_on_empty_input(spark, sf001, s
     path = f"{scratch}/snap"
     ticks = T.ticks(spark, sf001)
     assert L.snapshot_to_lake(ticks, "ticks", path, files=4) == ticks.count()
-    files = sorted(f for f in os.listdir(path) if f.endswith(".parquet"))
+    current = versions.latest(spark, path)
+    files = sorted(f for f in os.listdir(current) if f.endswith(".parquet"))
     stamps = []
     for f in files:
-        stamps += pq.read_table(os.path.join(path, f)).column("timestamp").to_pylist()
+        stamps += pq.read_table(os.path.join(current, f)).column("timestamp").to_pylist()
     present = [s for s in stamps if s is not None]
     assert present == sorted(present)
     assert all(s is None for s in stamps[len(present):])
     assert L.snapshot_to_lake(ticks.limit(0), "ticks", path) == 0
-    assert spark.read.parquet(path).count() == ticks.count()
-    assert spark.read.parquet(path).schema == ticks.drop("created_at").schema
+    assert versions.latest(spark, path) == current
+    assert L.read_snapshot(spark, path).count() == ticks.count()
+    assert L.read_snapshot(spark, path).schema == ticks.drop("created_at").schema
+    assert L.snapshot_to_lake(ticks.limit(10), "ticks", path) == 10
+    assert L.read_snapshot(spark, path).count() == 10
+    assert len(os.listdir(path)) == 2  # the earlier snapshot is kept, not deleted
 
 
 def test_incremental_extract_excludes_cursor_and_keeps_cursor_when_empty(spark):

@@ -62,7 +62,8 @@ def test_scheduled_reports_export_and_append_metrics(spark, small, scratch):
     as_of = datetime(2026, 11, 1)
     headline = serving.scheduled_reports(spark, small, scratch, as_of).collect()[0]
     serving.scheduled_reports(spark, small, scratch, as_of)
-    assert headline["num_coins"] == spark.read.parquet(f"{scratch}/price_summary").count()
+    from feedworks.sources import versions
+    assert headline["num_coins"] == versions.read_latest(spark, f"{scratch}/price_summary").count()
     assert spark.read.parquet(f"{scratch}/quality_metrics").count() == 6
     assert headline == jobs.report_headlines(spark, small).collect()[0]
 

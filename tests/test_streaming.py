@@ -13,6 +13,7 @@ from feedworks.operators import weather as W
 from feedworks.sources import lake as L
 from feedworks.sources import messages as MSG
 from feedworks.sources import tables as T
+from feedworks.sources import versions
 from feedworks.streaming import ingest as SI
 from feedworks.streaming import lake as SL
 from feedworks.streaming import reports as SR
@@ -90,7 +91,7 @@ def test_price_summary_stream_equals_batch(spark, sf001, scratch):
     export, ck = f"{scratch}/export", f"{scratch}/ck"
     _run_twice(spark, scratch, sf001, "ticks",
                lambda s: SR.start_price_summary(s, AS_OF, export, ck, available_now=True))
-    assert_same_rows(spark.read.parquet(export).collect(),
+    assert_same_rows(versions.read_latest(spark, export).collect(),
                      M.price_summary(T.ticks(spark, sf001), AS_OF).collect())
 
 
@@ -98,7 +99,7 @@ def test_weather_summary_stream_equals_batch(spark, odd, scratch):
     copy, export, ck = f"{scratch}/copy", f"{scratch}/export", f"{scratch}/ck"
     _run_twice(spark, scratch, odd, "weather_obs",
                lambda s: SR.start_weather_summary(s, AS_OF, copy, export, ck, available_now=True))
-    assert_same_rows(spark.read.parquet(export).collect(),
+    assert_same_rows(versions.read_latest(spark, export).collect(),
                      W.weather_summary(T.weather_obs(spark, odd), AS_OF).collect())
 
 
@@ -162,5 +163,5 @@ def test_freshness_heartbeat_reports_silent_feeds(spark, sf001, scratch):
         time.sleep(2)
     finally:
         query.stop()
-    rows = sorted(tuple(r) for r in spark.read.parquet(export).collect())
+    rows = sorted(tuple(r) for r in versions.read_latest(spark, export).collect())
     assert rows == [("crypto", 0, None), ("github", 0, None), ("weather", 0, None)]
