@@ -34,6 +34,12 @@ def _write_counted(df: DataFrame, path: str) -> int:
     return int(obs.get["rows"])
 
 
+def ensure_namespace(spark: SparkSession, namespace: str) -> None:
+    """Create the namespace if absent, located under the shared work folder."""
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` "
+              f"LOCATION '{S.work_root(spark)}/catalog/{namespace}.db'")
+
+
 def _quote(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
@@ -42,7 +48,7 @@ def publish_table(spark: SparkSession, df: DataFrame, namespace: str, name: str)
     """Write ``df`` as a new version of table ``namespace.name`` and swap it in."""
     path = _version_path(spark, namespace, name)
     rows = _write_counted(df, path)
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
+    ensure_namespace(spark, namespace)
     full = _quote(f"{namespace}.{name}")
     if spark.catalog.tableExists(f"{namespace}.{name}"):
         spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
@@ -56,7 +62,7 @@ def publish_view(spark: SparkSession, df: DataFrame, namespace: str, name: str)
     """Write ``df`` as a new version and point view ``namespace.name`` at it."""
     path = _version_path(spark, namespace, name)
     rows = _write_counted(df, path)
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
+    ensure_namespace(spark, namespace)
     spark.sql(f"CREATE OR REPLACE VIEW {_quote(namespace + '.' + name)} AS "
               f"SELECT * FROM parquet.`{path}`")
     return rows
@@ -137,7 +143,7 @@ def publish_views(spark: SparkSession, data_dir: str, as_of: datetime | None = N
     published.append(("analytics", "calculate_sharpe_ratio", "function", "sharpe_ratio"))
     end = as_of.date()
     start = end.fromordinal(end.toordinal() - 7)
-    spark.sql("CREATE NAMESPACE IF NOT EXISTS analyst")
+    ensure_namespace(spark, "analyst")
     spark.sql(VOLATILITY_FUNCTION.format(start=start.isoformat(), end=end.isoformat()))
     published.append(("analyst", "volatility_report", "function", "volatility_report"))
     return spark.createDataFrame(published, "namespace string, name string, kind string, contract string")
