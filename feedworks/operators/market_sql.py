@@ -12,6 +12,9 @@ WINDOW w20 AS (PARTITION BY pair ORDER BY timestamp ASC NULLS LAST, id ROWS BETW
               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
 
+# Mean of the frame's non-NULL prices: exact decimal sum as a double over the count.
+MA20 = "CAST(sum(last) OVER w20 AS DOUBLE) / NULLIF(count(last) OVER w20, 0)"
+MA50 = "CAST(sum(last) OVER w50 AS DOUBLE) / NULLIF(count(last) OVER w50, 0)"
 SPREAD_PCT = "CASE WHEN bid > 0 THEN CAST(ask - bid AS DOUBLE) / CAST(bid AS DOUBLE) * 100 ELSE 0 END"
 VWAP = "CAST(sum(last * volume) OVER wv AS DOUBLE) / NULLIF(CAST(sum(volume) OVER wv AS DOUBLE), 0)"
 
@@ -20,14 +23,14 @@ SELECT id, type, pair, last AS price, bid, ask, high, low, volume, timestamp, so
        CAST(year(timestamp) AS INTEGER) AS year, CAST(month(timestamp) AS INTEGER) AS month,
        CAST(day(timestamp) AS INTEGER) AS day, ask - bid AS spread,
        {SPREAD_PCT} AS spread_percentage,
-       avg(last) OVER w20 AS ma_20, avg(last) OVER w50 AS ma_50, high - low AS daily_range,
+       {MA20} AS ma_20, {MA50} AS ma_50, high - low AS daily_range,
        {VWAP} AS vwap
 FROM ticks WHERE type = 'ticker'
 {TICKER_WINDOWS}
 """
 
 MOVING_AVERAGES_SQL = f"""
-SELECT id, pair, timestamp, last AS price, avg(last) OVER w20 AS ma_20, avg(last) OVER w50 AS ma_50
+SELECT id, pair, timestamp, last AS price, {MA20} AS ma_20, {MA50} AS ma_50
 FROM ticks WHERE type = 'ticker'
 {TICKER_WINDOWS}
 """
