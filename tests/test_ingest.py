@@ -127,3 +127,20 @@ def test_publish_round_trip(spark, odd):
     original = ticks.filter(F.col("type") == "ticker").select("id", *I.TICK_COLUMNS)
     assert back.exceptAll(original).count() == 0
     assert original.exceptAll(back).count() == 0
+
+
+def test_publish_round_trip_weather_and_activity(spark, odd):
+    from feedworks.plans import jobs
+    out = jobs.publish_feed_messages(spark, odd)
+    framed = (out.withColumn("partition", F.lit(0))
+              .withColumn("offset", F.col("source_id").cast("bigint")))
+    weather = I.accepted(I.weather_messages(M.decode_topic(framed, "weather_data")))
+    stored_obs = T.weather_obs(spark, odd).select("id", *I.WEATHER_COLUMNS)
+    back_obs = weather.select(F.col("offset").alias("id"), *I.WEATHER_COLUMNS)
+    assert back_obs.exceptAll(stored_obs).count() == 0
+    assert stored_obs.exceptAll(back_obs).count() == 0
+    activity = I.accepted(I.activity_messages(M.decode_topic(
+        framed.withColumn("offset", F.monotonically_increasing_id()), "github_events")))
+    stored_events = T.dev_events(spark, odd).filter(F.col("id").isNotNull()).select(*I.ACTIVITY_COLUMNS)
+    assert activity.select(*I.ACTIVITY_COLUMNS).exceptAll(stored_events).count() == 0
+    assert stored_events.exceptAll(activity.select(*I.ACTIVITY_COLUMNS)).count() == 0
