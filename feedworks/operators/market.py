@@ -52,8 +52,8 @@ def quote_metrics(ticks: DataFrame) -> DataFrame:
     )
 
 
-def _ma_exprs(periods: Sequence[int], window: Window) -> list[Column]:
-    """Running price sums and counts, the inputs of :func:`_ma_frames`."""
+def _running_totals(window: Window) -> list[Column]:
+    """Running price sum and non-NULL count, the inputs of :func:`_ma_frames`."""
     run = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return [F.coalesce(F.sum("price").over(run), F.lit(0).cast("decimal(30,8)")).alias("_run_sum"),
             F.count("price").over(run).alias("_run_n")]
@@ -78,7 +78,7 @@ def _ma_frames(periods: Sequence[int], window: Window) -> list[Column]:
 
 
 def _with_moving_sums(rows: DataFrame, periods: Sequence[int], window: Window) -> DataFrame:
-    return (rows.select("*", *_ma_exprs(periods, window))
+    return (rows.select("*", *_running_totals(window))
             .select("*", *_ma_frames(periods, window)).drop("_run_sum", "_run_n"))
 
 
