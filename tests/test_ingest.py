@@ -54,6 +54,7 @@ def test_tick_routing_and_reasons(spark):
 
 
 def test_weather_rounding_and_reasons(spark):
+    # A made-up observation and deliberately broken variants of it.
     base = {"city": "Nørhavn", "temperature": 1.005, "humidity": 65.5, "pressure": 1013,
             "weather": "Rain", "description": "light rain", "wind_speed": "3.5",
             "timestamp": "2026-08-03T00:00:00"}
@@ -75,6 +76,7 @@ def test_weather_rounding_and_reasons(spark):
 
 def test_activity_reasons(spark):
     import json
+    # A made-up event and deliberately broken variants of it.
     base = {"id": "1", "type": "PushEvent", "actor": "a", "repo": "o/r",
             "created_at": "2026-08-03T00:00:00Z", "timestamp": "2026-08-03T00:00:01"}
     values = [json.dumps(base), json.dumps({**base, "id": None}),
@@ -98,6 +100,7 @@ def test_every_message_is_accepted_rejected_or_a_repeat(spark, sf001):
 
 
 def test_insert_if_absent_first_write_wins(spark):
+    # Made-up stored ids and incoming rows, with repeats and a NULL id.
     existing = spark.createDataFrame([("1",)], "id string")
     incoming = spark.createDataFrame(
         [("1", 0, 0, "a"), ("2", 0, 5, "late"), ("2", 0, 3, "first"), (None, 0, 1, "no id"),

@@ -31,6 +31,7 @@ def test_normalize_ticker_edge_cases(spark):
 
 
 def test_flatten_activity_keeps_good_elements(spark):
+    # A made-up response body: one good event, one without actor, one with a bad time.
     body = ('[{"id": "1", "type": "PushEvent", "actor": {"login": "a"}, "repo": {"name": "o/r"},'
             ' "created_at": "2026-08-03T01:02:03Z"},'
             ' {"id": "2", "type": "PushEvent", "repo": {"name": "o/r"}, "created_at": "x"},'
@@ -45,6 +46,7 @@ def test_flatten_activity_keeps_good_elements(spark):
 
 
 def test_flatten_weather_first_condition_only(spark):
+    # Made-up weather bodies: good, empty condition list, no wind, explicit nulls.
     good = ('{"main": {"temp": 1.5, "humidity": 80, "pressure": 1000}, "wind": {"speed": 2},'
             ' "weather": [{"main": "Rain", "description": "light rain"}, {"main": "Mist", "description": "mist"}]}')
     empty = '{"main": {"temp": 1.5, "humidity": 80, "pressure": 1000}, "wind": {"speed": 2}, "weather": []}'
