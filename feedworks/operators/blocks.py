@@ -38,8 +38,17 @@ from pyspark.sql import functions as F
 from feedworks.operators.joins import BROADCAST_ROW_LIMIT, join_null_safe
 
 # Rows per block on a cluster: large enough that block overheads vanish,
-# small enough that one block sorts comfortably inside one task.
+# small enough that one block sorts comfortably inside one task.  A session
+# may set ``feedworks.blockRows`` instead.
 DEFAULT_BLOCK_ROWS = 2_000_000
+BLOCK_ROWS_CONF = "feedworks.blockRows"
+
+
+def block_rows(spark, target_rows: int | None = None) -> int:
+    """The block size: the argument, else the session setting, else the default."""
+    if target_rows is not None:
+        return int(target_rows)
+    return int(spark.conf.get(BLOCK_ROWS_CONF, str(DEFAULT_BLOCK_ROWS)))
 UNTIMED_GROUP = 1024
 # Rows per histogram unit aimed for: tails (the context copied forward) hold
 # ``lookback`` rows plus at most one unit, and the histogram is this many

@@ -100,7 +100,7 @@ def _vwap_offsets(rows: DataFrame, part: list[str], broadcast: bool) -> DataFram
 
 
 def windowed_ticks(staged: DataFrame, periods: Sequence[int] = PERIODS, vwap: bool = False,
-                   target_rows: int = B.DEFAULT_BLOCK_ROWS,
+                   target_rows: int | None = None,
                    broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Add moving-average sums/counts and, optionally, the daily running VWAP.
 
@@ -112,6 +112,7 @@ def windowed_ticks(staged: DataFrame, periods: Sequence[int] = PERIODS, vwap: bo
     VWAP per ``(pair, block, date)`` plus the totals of the same day's
     earlier blocks.
     """
+    target_rows = B.block_rows(staged.sparkSession, target_rows)
     sizes = staged.groupBy(*PAIR).count().agg(F.max("count"), F.sum("count"), F.count(F.lit(1)))
     largest, total, keys = sizes.first()
     if (largest or 0) <= target_rows:
@@ -169,7 +170,7 @@ STAGED_COLUMNS = ["id", "type", "pair", "price", "bid", "ask", "high", "low", "v
                   "ma_20", "ma_50", "daily_range", "vwap"]
 
 
-def stage_ticks(raw_ticks: DataFrame, target_rows: int = B.DEFAULT_BLOCK_ROWS) -> DataFrame:
+def stage_ticks(raw_ticks: DataFrame, target_rows: int | None = None) -> DataFrame:
     """The staged ticker model: quote metrics, 20/50-tick moving averages, daily VWAP."""
     staged = quote_metrics(ticker_rows(raw_ticks))
     out = windowed_ticks(staged, PERIODS, vwap=True, target_rows=target_rows)
@@ -178,14 +179,14 @@ def stage_ticks(raw_ticks: DataFrame, target_rows: int = B.DEFAULT_BLOCK_ROWS) -
 
 
 def moving_averages(raw_ticks: DataFrame, periods: Sequence[int] = PERIODS,
-                    target_rows: int = B.DEFAULT_BLOCK_ROWS) -> DataFrame:
+                    target_rows: int | None = None) -> DataFrame:
     """Mean price of the last n ticker rows of the pair, current row included."""
     rows = ticker_rows(raw_ticks).select("id", "pair", "timestamp", F.col("last").alias("price"))
     out = windowed_ticks(rows, periods, vwap=False, target_rows=target_rows)
     return out.select("id", "pair", "timestamp", "price", *_ma_values(periods))
 
 
-def running_vwap(raw_ticks: DataFrame, target_rows: int = B.DEFAULT_BLOCK_ROWS) -> DataFrame:
+def running_vwap(raw_ticks: DataFrame, target_rows: int | None = None) -> DataFrame:
     """Volume-weighted average price of the pair so far that calendar day."""
     rows = ticker_rows(raw_ticks).select("id", "pair", "timestamp", F.col("last").alias("price"),
                                          "volume")
@@ -193,7 +194,7 @@ def running_vwap(raw_ticks: DataFrame, target_rows: int = B.DEFAULT_BLOCK_ROWS)
     return out.select("id", "pair", "timestamp", "price", "volume", "vwap")
 
 
-def tick_signals(raw_ticks: DataFrame, target_rows: int = B.DEFAULT_BLOCK_ROWS) -> DataFrame:
+def tick_signals(raw_ticks: DataFrame, target_rows: int | None = None) -> DataFrame:
     """Trading signal of every staged ticker row from its price and moving averages."""
     rows = ticker_rows(raw_ticks).select("id", "pair", "timestamp", F.col("last").alias("price"))
     out = windowed_ticks(rows, PERIODS, vwap=False, target_rows=target_rows)
@@ -336,7 +337,7 @@ DAILY_COLUMNS = ["coin", "day", "avg_price", "min_price", "max_price", "volatili
 
 def daily_price_summary(raw_ticks: DataFrame, as_of: datetime | None, days: int | None = 30,
                         with_ma: bool = True,
-                        target_rows: int = B.DEFAULT_BLOCK_ROWS) -> DataFrame:
+                        target_rows: int | None = None) -> DataFrame:
     """Per coin and day after midnight of ``as_of`` minus ``days``.
 
     The 20-tick moving average sees history before the cutoff: the rows kept

@@ -120,3 +120,16 @@ def test_daily_summary_context_rows_equal_full_history(spark, sf001):
             .groupBy(F.col("pair").alias("coin"), F.to_date("timestamp").cast("timestamp_ntz"))
             .agg(F.count_if(above) / F.count(F.lit(1))))
     assert_same_rows(got.select("coin", "day", "pct_above_ma20").collect(), full.collect())
+
+
+def test_block_size_from_session_setting(spark, sf001):
+    from feedworks.plans import jobs
+    plain = jobs.moving_averages(spark, sf001).collect()
+    spark.conf.set("feedworks.blockRows", "25")
+    try:
+        blocked = jobs.moving_averages(spark, sf001)
+        plan = blocked._jdf.queryExecution().executedPlan().toString()
+        assert "_bseg" in plan  # the blocked plan ran
+        assert_same_rows(blocked.collect(), plain, rel=1e-12)
+    finally:
+        spark.conf.unset("feedworks.blockRows")
