@@ -17,12 +17,13 @@ AS_OF_CONF = "feedworks.asOf"
 
 
 def build_session(master: str = "local[*]", app_name: str = "feedworks",
-                  shuffle_partitions: int = 8, **extra: str) -> SparkSession:
+                  shuffle_partitions: int = 8, conf: dict[str, str] | None = None) -> SparkSession:
     """Return a session configured the way the jobs expect.
 
     UTC session time, AQE with partition coalescing and skew-join splitting,
-    and no web UI.  On a cluster pass the cluster master and leave
-    ``spark.checkpoint.dir`` to the cluster configuration.
+    and no web UI; ``conf`` adds or overrides settings.  On a cluster pass the
+    cluster master and leave ``spark.checkpoint.dir`` to the cluster
+    configuration.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
@@ -34,8 +35,8 @@ def build_session(master: str = "local[*]", app_name: str = "feedworks",
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
-    for key, value in extra.items():
-        builder = builder.config(key.replace("__", "."), value)
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
