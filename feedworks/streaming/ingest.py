@@ -66,3 +66,21 @@ def start_ingest(spark: SparkSession, messages: DataFrame, topic: str, raw_path:
     writer = (stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
               .queryName(f"ingest_{topic}"))
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
+
+
+def start_all_feeds(spark: SparkSession, messages: DataFrame, root: str,
+                    stored_activity: DataFrame | None = None, every: str = "10 seconds"):
+    """Start the three feeds' ingest side by side, one checkpointed query per topic.
+
+    Each topic writes ``<root>/<topic>/raw`` and ``<root>/<topic>/rejected``
+    and keeps its offsets in ``<root>/<topic>/checkpoint``, so one feed's
+    failure or restart never holds back the others.  Returns the started
+    queries by topic.
+    """
+    started = {}
+    for topic in (schemas.TICK_TOPIC, schemas.ACTIVITY_TOPIC, schemas.WEATHER_TOPIC):
+        existing = stored_activity if topic == schemas.ACTIVITY_TOPIC else None
+        started[topic] = start_ingest(spark, messages, topic, f"{root}/{topic}/raw",
+                                      f"{root}/{topic}/rejected", f"{root}/{topic}/checkpoint",
+                                      existing, every=every).start()
+    return started

@@ -165,3 +165,24 @@ def test_freshness_heartbeat_reports_silent_feeds(spark, sf001, scratch):
         query.stop()
     rows = sorted(tuple(r) for r in versions.read_latest(spark, export).collect())
     assert rows == [("crypto", 0, None), ("github", 0, None), ("weather", 0, None)]
+
+
+def test_all_feeds_side_by_side(spark, sf001, scratch):
+    folder, add = _split(sf001, "feed_messages", scratch, parts=1)
+    add(0)
+    stream = table_stream(spark, folder, schemas.FEED_MESSAGES)
+    queries = SI.start_all_feeds(spark, stream, f"{scratch}/feeds", T.dev_events(spark, sf001),
+                                 every="1 second")
+    try:
+        for q in queries.values():
+            q.processAllAvailable()
+    finally:
+        for q in queries.values():
+            q.stop()
+    total = 0
+    for topic in queries:
+        total += read_batches(spark, f"{scratch}/feeds/{topic}/rejected").count()
+    assert total == I.reject_feed_messages(T.feed_messages(spark, sf001)).count()
+    ticks = read_batches(spark, f"{scratch}/feeds/crypto_prices/raw")
+    assert ticks.count() == I.accepted(I.tick_messages(MSG.decode_topic(
+        T.feed_messages(spark, sf001), "crypto_prices"))).count()
