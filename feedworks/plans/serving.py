@@ -9,7 +9,7 @@ never a half-written one.  Earlier versions stay where they are.
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -142,7 +142,7 @@ def publish_views(spark: SparkSession, data_dir: str, as_of: datetime | None = N
     spark.sql(SHARPE_FUNCTION)
     published.append(("analytics", "calculate_sharpe_ratio", "function", "sharpe_ratio"))
     end = as_of.date()
-    start = end.fromordinal(end.toordinal() - 7)
+    start = end - timedelta(days=7)
     ensure_namespace(spark, "analyst")
     spark.sql(VOLATILITY_FUNCTION.format(start=start.isoformat(), end=end.isoformat()))
     published.append(("analyst", "volatility_report", "function", "volatility_report"))

@@ -24,6 +24,20 @@ from feedworks.streaming import reports as SR
 from feedworks.streaming.common import read_batches, run_available, table_stream
 
 
+# Stored-row layouts of the ingest jobs (what an empty run returns).
+RAW_SCHEMAS = {
+    schemas.TICK_TOPIC: "partition int, offset bigint, type string, pair string, last decimal(20,8), "
+                        "bid decimal(20,8), ask decimal(20,8), high decimal(20,8), low decimal(20,8), "
+                        "volume decimal(20,8), timestamp timestamp_ntz, source string",
+    schemas.ACTIVITY_TOPIC: "id string, event_type string, actor string, repo string, "
+                            "created_at timestamp_ntz, timestamp timestamp_ntz, partition int, "
+                            "offset bigint",
+    schemas.WEATHER_TOPIC: "partition int, offset bigint, city string, temperature decimal(5,2), "
+                           "humidity int, pressure int, weather string, description string, "
+                           "wind_speed decimal(5,2), timestamp timestamp_ntz",
+}
+
+
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table_stream(spark, T.table_path(data_dir, name), schemas.TABLES[name])
 
@@ -34,8 +48,8 @@ def _ingest(spark, data_dir, topic, existing=None):
     run_available(SI.start_ingest(spark, _stream(spark, data_dir, "feed_messages"), topic, raw,
                                   rejects, f"{run}/checkpoint", existing, available_now=True))
     stored = read_batches(spark, raw)
-    if stored is None:
-        return None
+    if stored is None:  # no micro-batch ran: the topic had no messages at all
+        return spark.createDataFrame([], RAW_SCHEMAS[topic])
     return stored
 
 
