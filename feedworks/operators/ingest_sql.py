@@ -7,6 +7,9 @@ DuckDB's decimal rounding, half away from zero.
 
 ZONE = "'(Z|[+-][0-9][0-9](:?[0-9][0-9])?)$'"
 NUMERIC = "('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT', 'VARCHAR')"
+# One row per message: copies of a (topic, partition, offset) are the same message.
+MESSAGES = """(SELECT * FROM feed_messages
+               QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset" ORDER BY timestamp) = 1)"""
 
 
 def _present(key):
@@ -54,7 +57,7 @@ SELECT topic, "partition", "offset", value, ok, obj,
   {", ".join(f"{_number(k, 'DECIMAL(20,8)')} AS t_{k}" for k in (*_PRICES, "price"))},
   {_ts('timestamp')} AS t_timestamp, {_text('source')} AS t_source, {_present('source')} AS has_source
 FROM (SELECT *, json_valid(value) AS ok, coalesce(json_type(j) = 'OBJECT', false) AS obj
-      FROM (SELECT *, CASE WHEN json_valid(value) THEN value END AS j FROM feed_messages
+      FROM (SELECT *, CASE WHEN json_valid(value) THEN value END AS j FROM {MESSAGES} fm
             WHERE topic = 'crypto_prices') f) m
 """
 
@@ -79,7 +82,7 @@ SELECT topic, "partition", "offset", value,
        WHEN length({_text('id')}) > 100 OR length({_text('type')}) > 50 OR length({_text('actor')}) > 100
             OR length({_text('repo')}) > 200 THEN 'too_long' END AS reason
 FROM (SELECT *, json_valid(value) AS ok, coalesce(json_type(j) = 'OBJECT', false) AS obj
-      FROM (SELECT *, CASE WHEN json_valid(value) THEN value END AS j FROM feed_messages
+      FROM (SELECT *, CASE WHEN json_valid(value) THEN value END AS j FROM {MESSAGES} fm
             WHERE topic = 'github_events') f) m
 """
 
@@ -95,7 +98,7 @@ SELECT topic, "partition", "offset", value,
        WHEN length({_text('city')}) > 100 OR length({_text('weather')}) > 50
             OR length({_text('description')}) > 200 THEN 'too_long' END AS reason
 FROM (SELECT *, json_valid(value) AS ok, coalesce(json_type(j) = 'OBJECT', false) AS obj
-      FROM (SELECT *, CASE WHEN json_valid(value) THEN value END AS j FROM feed_messages
+      FROM (SELECT *, CASE WHEN json_valid(value) THEN value END AS j FROM {MESSAGES} fm
             WHERE topic = 'weather_data') f) m
 """
 

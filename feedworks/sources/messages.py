@@ -22,13 +22,21 @@ NUMERIC_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
 def decode_topic(messages: DataFrame, topic: str | None = None) -> DataFrame:
-    """Select one topic (if given), make ``value`` text and parse it into ``_v``."""
+    """Select one topic (if given), keep one copy per message, parse ``value`` into ``_v``.
+
+    A message is identified by ``(partition, offset)``; a landed topic may hold
+    copies of one message (a re-delivery), which are the same message and
+    yield one row.  The de-duplication shuffle also spreads the per-row JSON
+    work over all tasks.
+    """
     if topic is not None and "topic" in messages.columns:
         messages = messages.filter(F.col("topic") == topic)
     value = F.col("value")
     if dict(messages.dtypes).get("value") == "binary":
         value = value.cast("string")
     if not messages.isStreaming:
+        if {"partition", "offset"} <= set(messages.columns):
+            messages = messages.dropDuplicates(["partition", "offset"])
         messages = spread(messages)
     return messages.withColumn("value", value).withColumn(PARSED, F.try_parse_json("value"))
 

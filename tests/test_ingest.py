@@ -147,3 +147,18 @@ def test_publish_round_trip_weather_and_activity(spark, odd):
     stored_events = T.dev_events(spark, odd).filter(F.col("id").isNotNull()).select(*I.ACTIVITY_COLUMNS)
     assert activity.select(*I.ACTIVITY_COLUMNS).exceptAll(stored_events).count() == 0
     assert stored_events.exceptAll(activity.select(*I.ACTIVITY_COLUMNS)).count() == 0
+
+
+def test_copies_of_a_message_give_one_row(spark):
+    # Made-up messages: offset 1 is delivered twice (a copy with a later broker time).
+    rows = [("weather_data", 0, 0, datetime(2026, 8, 3), '{"bad'),
+            ("weather_data", 0, 1, datetime(2026, 8, 3), '{"city": "x"}'),
+            ("weather_data", 0, 1, datetime(2026, 8, 4), '{"city": "x"}'),
+            ("crypto_prices", 0, 1, datetime(2026, 8, 3), '{"type": "ticker"}'),
+            ("crypto_prices", 0, 1, datetime(2026, 8, 5), '{"type": "ticker"}')]
+    messages = spark.createDataFrame(rows, "topic string, partition int, offset bigint, "
+                                           "timestamp timestamp_ntz, value string")
+    rejected = sorted((r["offset"], r["reason"]) for r in I.reject_feed_messages(messages).collect())
+    assert rejected == [(0, "malformed"), (1, "missing_key")]
+    ticks = I.accepted(I.tick_messages(M.decode_topic(messages, "crypto_prices")))
+    assert ticks.count() == 1
