@@ -69,34 +69,42 @@ def stage_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """20/50-tick moving averages per pair, skew-robust blocked windows."""
     return M.moving_averages(T.ticks(spark, data_dir))
 
 
 def running_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily running volume-weighted price per pair."""
     return M.running_vwap(T.ticks(spark, data_dir))
 
 
 def hourly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly price, quote and volume rollup per pair."""
     return M.hourly_prices(T.ticks(spark, data_dir))
 
 
 def daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily rollup of hourly rows, each hour weighted equally."""
     return M.daily_rollup(M.hourly_prices(T.ticks(spark, data_dir)))
 
 
 def hourly_market_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly market mart with previous-hour changes, the day's rollup and labels."""
     return M.hourly_market_analytics(M.hourly_prices(T.ticks(spark, data_dir)))
 
 
 def tick_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trading signal per staged ticker row, compared exactly in decimal."""
     return M.tick_signals(T.ticks(spark, data_dir))
 
 
 def latest_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five newest raw ticks."""
     return M.latest_ticks(T.ticks(spark, data_dir), 5)
 
 
 def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest staged price per coin with moving averages."""
     return M.latest_prices(T.ticks(spark, data_dir))
 
 
@@ -115,29 +123,35 @@ def daily_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coin_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-coin mean daily volatility and mean daily price."""
     return M.coin_baseline(_daily(spark, data_dir, 30))
 
 
 def market_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest price against the 30-day baseline with a signal."""
     ticks = T.ticks(spark, data_dir)
     return _view(M.market_dashboard(ticks, M.daily_price_summary(ticks, _as_of(spark), 30)),
                  "crypto_dashboard")
 
 
 def price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly and monthly percent change of daily means, last 90 days."""
     daily_all = M.daily_price_summary(T.ticks(spark, data_dir), None, None, with_ma=False)
     return _view(M.price_trends(daily_all, _as_of(spark), 90), "crypto_trends")
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forward daily returns over the recent window."""
     return M.daily_returns(_daily(spark, data_dir, 30), _as_of(spark), 30)
 
 
 def sharpe_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annualised mean/deviation of daily returns per coin."""
     return M.sharpe_ratio(M.daily_returns(_daily(spark, data_dir, 30), _as_of(spark), 30))
 
 
 def volatility_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volatile days per coin in a date range, most volatile first."""
     return M.volatility_report(_daily(spark, data_dir, 30), _as_of(spark))
 
 
@@ -145,12 +159,14 @@ def volatility_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged activity with owner and repository name."""
     df = A.stage_activity(T.dev_events(spark, data_dir))
     df.createOrReplaceTempView("stg_github_events")
     return df
 
 
 def developer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily per-developer activity mart."""
     return _activity_mart(spark, data_dir)
 
 
@@ -176,6 +192,7 @@ def weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One headline row over the three scheduled reports."""
     as_of = _as_of(spark)
     return P.report_headlines(M.price_summary(T.ticks(spark, data_dir), as_of),
                               A.top_developers(T.dev_events(spark, data_dir), as_of),
@@ -183,22 +200,26 @@ def report_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Health rows for the market and activity summaries."""
     return _view(P.feed_health(_daily(spark, data_dir), _activity_mart(spark, data_dir),
                                _as_of(spark)), "pipeline_health")
 
 
 def kpi_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three executive KPI rows as text."""
     return _view(P.kpi_dashboard(_daily(spark, data_dir), _activity_mart(spark, data_dir),
                                  _as_of(spark)), "kpi_dashboard")
 
 
 def approx_kpi_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KPI counts with sketch-based distinct counts."""
     return P.approx_kpi_dashboard(M.daily_price_summary(T.ticks(spark, data_dir), _as_of(spark),
                                                         30, with_ma=False),
                                   _activity_mart(spark, data_dir), _as_of(spark))
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last-hour rows and newest poll time per feed."""
     return P.source_freshness(_raw(spark, data_dir), _as_of(spark), 1)
 
 
@@ -213,15 +234,18 @@ def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw ticks missing price or pair."""
     return Q.null_rows(T.ticks(spark, data_dir))
 
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surplus event ids in stored and landed activity."""
     landed = RESP.flatten_activity_responses(T.api_responses(spark, data_dir))
     return Q.duplicate_count(T.dev_events(spark, data_dir), landed)
 
 
 def staleness_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours since the newest weather observation."""
     return Q.staleness_hours(T.weather_obs(spark, data_dir), _as_of(spark))
 
 
@@ -234,16 +258,19 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule suite over the 24-hour price summary."""
     summary = M.price_summary(T.ticks(spark, data_dir), _as_of(spark))
     return Q.validate_expectations(summary, CONFIGURED_PAIRS)
 
 
 def not_null_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged ticks missing pair or price."""
     staged = M.quote_metrics(M.ticker_rows(T.ticks(spark, data_dir)))
     return Q.not_null_failures(staged, ("pair", "price"))
 
 
 def unique_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed activity ids seen more than once."""
     return Q.unique_failures(RESP.flatten_activity_responses(T.api_responses(spark, data_dir)))
 
 
@@ -264,17 +291,20 @@ def _to_topic(spark, rows, topic, fields):
 
 
 def normalize_ticker_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flat ticker messages from landed ticker responses."""
     rows = RESP.normalize_ticker_responses(T.api_responses(spark, data_dir))
     return _to_topic(spark, rows, "crypto_prices", I.TICK_COLUMNS)
 
 
 def flatten_activity_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One event row per element of landed activity responses."""
     rows = RESP.flatten_activity_responses(T.api_responses(spark, data_dir))
     return _to_topic(spark, rows, "github_events",
                      ("id", "type", "actor", "repo", "created_at", "timestamp"))
 
 
 def flatten_weather_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One observation per good landed weather response."""
     rows = RESP.flatten_weather_responses(T.api_responses(spark, data_dir))
     return _to_topic(spark, rows, "weather_data", I.WEATHER_COLUMNS)
 
@@ -317,14 +347,17 @@ def publish_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_staging_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw ticks in the lake staging layout."""
     return L.lake_staging_ticks(T.ticks(spark, data_dir))
 
 
 def lake_staging_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw activity in the lake staging layout."""
     return L.lake_staging_activity(T.dev_events(spark, data_dir))
 
 
 def lake_staging_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw weather in the reduced lake staging layout."""
     return L.lake_staging_weather(T.weather_obs(spark, data_dir))
 
 
@@ -335,14 +368,17 @@ def _snapshot(spark, data_dir, table, feed):
 
 
 def snapshot_ticks_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered lake snapshot of raw ticks with its row count."""
     return _snapshot(spark, data_dir, "ticks", "ticks")
 
 
 def snapshot_activity_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered lake snapshot of raw activity."""
     return _snapshot(spark, data_dir, "dev_events", "activity")
 
 
 def snapshot_weather_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered lake snapshot of raw weather in its reduced layout."""
     return _snapshot(spark, data_dir, "weather_obs", "weather")
 
 
@@ -357,11 +393,13 @@ def incremental_extract_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replicate_by_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed-form replay of the 10-second cursor replication over the span."""
     start = datetime.fromisoformat(spark.conf.get("feedworks.replayStart", REPLAY_START))
     return R.replicate_by_cursor(T.ticks(spark, data_dir), start, _as_of(spark), 10)
 
 
 def migrate_tick_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earlier tick layout rewritten into the current one, combined at a new location."""
     path = f"{S.run_folder(spark, 'migrate_tick_layout')}/ticks"
     return L.write_migrated(spark, T.old_ticks(spark, data_dir), T.ticks(spark, data_dir), path)
 
@@ -370,10 +408,12 @@ def migrate_tick_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild of the two mart tables with atomic location swaps."""
     from feedworks.plans import serving
     return serving.refresh_marts(spark, data_dir)
 
 
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging models, summary table, reports and SQL functions published in the catalog."""
     from feedworks.plans import serving
     return serving.publish_views(spark, data_dir)

@@ -54,16 +54,19 @@ def _ingest(spark, data_dir, topic, existing=None):
 
 
 def ingest_tick_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming decode, route and validate of tick messages into the raw table."""
     stored = _ingest(spark, data_dir, schemas.TICK_TOPIC)
     return stored.select("partition", "offset", *I.TICK_COLUMNS)
 
 
 def ingest_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming validation of activity messages, each id stored once."""
     stored = _ingest(spark, data_dir, schemas.ACTIVITY_TOPIC, T.dev_events(spark, data_dir))
     return stored.select(*I.ACTIVITY_COLUMNS, "partition", "offset")
 
 
 def ingest_weather_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming validation of weather messages into the raw table."""
     stored = _ingest(spark, data_dir, schemas.WEATHER_TOPIC)
     return stored.select("partition", "offset", *I.WEATHER_COLUMNS)
 
@@ -77,10 +80,12 @@ def _to_lake(spark, data_dir, table, feed):
 
 
 def stream_ticks_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming replication of raw ticks into durable lake staging."""
     return _to_lake(spark, data_dir, "ticks", "ticks")
 
 
 def stream_activity_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming replication of raw activity into durable lake staging."""
     return _to_lake(spark, data_dir, "dev_events", "activity")
 
 
@@ -89,6 +94,7 @@ def _export(spark, run):
 
 
 def stream_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """24-hour price summary kept current by a streaming aggregation."""
     run = S.run_folder(spark, "stream_price_summary")
     run_available(SR.start_price_summary(_stream(spark, data_dir, "ticks"), _as_of(spark),
                                          f"{run}/export", f"{run}/checkpoint", available_now=True))
@@ -96,6 +102,7 @@ def stream_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-feed freshness kept current by a streaming aggregation."""
     run = S.run_folder(spark, "stream_freshness")
     streams = {t: _stream(spark, data_dir, t) for t in ("ticks", "dev_events", "weather_obs")}
     run_available(SR.start_freshness(streams, _as_of(spark), f"{run}/export",
@@ -104,6 +111,7 @@ def stream_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality report kept current while raw data streams in."""
     run = S.run_folder(spark, "stream_quality_report")
     streams = {t: _stream(spark, data_dir, t) for t in ("ticks", "dev_events", "weather_obs")}
     run_available(SR.start_quality_report(streams, _as_of(spark), f"{run}/copy", f"{run}/export",
@@ -112,6 +120,7 @@ def stream_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """24-hour weather summary kept current while observations stream in."""
     run = S.run_folder(spark, "stream_weather_summary")
     run_available(SR.start_weather_summary(_stream(spark, data_dir, "weather_obs"), _as_of(spark),
                                            f"{run}/copy", f"{run}/export", f"{run}/checkpoint",
@@ -121,6 +130,7 @@ def stream_weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_top_developers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """7-day top developers kept current while activity streams in."""
     run = S.run_folder(spark, "stream_top_developers")
     run_available(SR.start_top_developers(_stream(spark, data_dir, "dev_events"), _as_of(spark),
                                           f"{run}/copy", f"{run}/export", f"{run}/checkpoint",
@@ -129,4 +139,5 @@ def stream_top_developers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_weather_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming replication of raw weather into lake staging in its reduced layout."""
     return _to_lake(spark, data_dir, "weather_obs", "weather")
