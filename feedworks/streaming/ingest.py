@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from feedworks import schemas
 from feedworks.operators import ingest as I
+from feedworks.operators.joins import BROADCAST_ROW_LIMIT
 from feedworks.sources import messages as M
 from feedworks.streaming.common import read_batches, write_batch
 
@@ -30,9 +31,49 @@ def message_id(partition: str = "partition", offset: str = "offset"):
     return F.shiftleft(F.col(partition).cast("bigint"), OFFSET_BITS) + F.col(offset)
 
 
+def drop_stored_messages(spark: SparkSession, batch: DataFrame, batch_id: int,
+                         paths: list[str]) -> DataFrame:
+    """Remove messages whose ``(partition, offset)`` an earlier batch already stored.
+
+    Only matters when a landed topic holds copies of one message in
+    different batches.  Offsets grow, so the stored keys are read for the
+    batch's offset range only, a filter Parquet row-group statistics turn
+    into skipped data; the batch's keys, when few, are broadcast into a
+    semi-join so the stored keys are scanned but not shuffled.
+    """
+    bounds = batch.agg(F.min("offset"), F.max("offset")).first()
+    if bounds[0] is None:
+        return batch
+    stored = None
+    for path in paths:
+        part = read_batches(spark, path, before=batch_id)
+        if part is not None:
+            part = part.filter(F.col("offset").between(bounds[0], bounds[1])) \
+                .select("partition", "offset")
+            stored = part if stored is None else stored.unionByName(part)
+    if stored is None:
+        return batch
+    keys = ["partition", "offset"]
+    batch_keys = batch.select(*keys).distinct()
+    if batch_keys.count() <= BROADCAST_ROW_LIMIT:
+        seen = stored.join(F.broadcast(batch_keys), keys, "left_semi").distinct()
+        return batch.join(F.broadcast(seen), keys, "left_anti")
+    return batch.join(stored, keys, "left_anti")
+
+
 def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, topic: str, raw_path: str,
-                 reject_path: str, existing: DataFrame | None = None) -> None:
-    """Validate one micro-batch of ``topic`` and write accepted and rejected rows."""
+                 reject_path: str, existing: DataFrame | None = None,
+                 skip_stored: bool = True) -> None:
+    """Validate one micro-batch of ``topic`` and write accepted and rejected rows.
+
+    ``skip_stored`` drops messages an earlier batch already stored (landed
+    copies); a broker source, which never re-delivers a committed offset,
+    can turn it off.
+    """
+    if "topic" in batch.columns:
+        batch = batch.filter(F.col("topic") == topic)
+    if skip_stored:
+        batch = drop_stored_messages(spark, batch, batch_id, [raw_path, reject_path])
     validated = I.VALIDATORS[topic](M.decode_topic(batch, topic)).persist()
     try:
         good = I.accepted(validated)

@@ -186,3 +186,19 @@ def test_all_feeds_side_by_side(spark, sf001, scratch):
     ticks = read_batches(spark, f"{scratch}/feeds/crypto_prices/raw")
     assert ticks.count() == I.accepted(I.tick_messages(MSG.decode_topic(
         T.feed_messages(spark, sf001), "crypto_prices"))).count()
+
+
+def test_copies_in_later_batches_are_not_stored_twice(spark, scratch):
+    # Made-up messages: offset 2 is landed again in the second batch.
+    def frame(rows):
+        return spark.createDataFrame(
+            [("weather_data", 0, o, datetime(2026, 8, 3), v) for o, v in rows],
+            "topic string, partition int, offset bigint, timestamp timestamp_ntz, value string")
+    good = ('{"city": "x", "temperature": 1, "humidity": 2, "pressure": 3, "weather": "Rain", '
+            '"description": "rain", "wind_speed": 1, "timestamp": "2026-08-03T00:00:00"}')
+    raw, rej = f"{scratch}/raw", f"{scratch}/rej"
+    SI.ingest_batch(spark, frame([(1, good), (2, good), (3, "{bad")]), 0, "weather_data", raw, rej)
+    SI.ingest_batch(spark, frame([(2, good), (3, "{bad"), (4, good)]), 1, "weather_data", raw, rej)
+    stored = sorted(r["offset"] for r in read_batches(spark, raw).collect())
+    rejected = sorted(r["offset"] for r in read_batches(spark, rej).collect())
+    assert stored == [1, 2, 4] and rejected == [3]
