@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from feedworks import schemas
 
 from feedworks.sources import versions
 
@@ -76,18 +79,44 @@ def parquet_export(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(target)
 
 
+def migrate_layout(df: DataFrame, target: StructType, renames: dict[str, str] | None = None,
+                   defaults: dict[str, Column | object] | None = None) -> DataFrame:
+    """Rewrite rows of an earlier layout into the ``target`` layout.
+
+    Columns are renamed (``old -> new``), then each target column is taken
+    from ``defaults`` when given there (a literal or an expression over the
+    renamed columns), else from the column of the same name, else NULL; all
+    are cast to the target types and put in target order.  Rows are never
+    dropped, so the result can be ``unionByName``-ed with current rows.
+    """
+    renamed = df
+    for old, new in (renames or {}).items():
+        renamed = renamed.withColumnRenamed(old, new)
+    defaults = defaults or {}
+    columns = []
+    for f in target.fields:
+        if f.name in defaults:
+            value = defaults[f.name]
+            expr = value if isinstance(value, Column) else F.lit(value)
+        elif f.name in renamed.columns:
+            expr = F.col(f.name)
+        else:
+            expr = F.lit(None)
+        columns.append(expr.cast(f.dataType).alias(f.name))
+    return renamed.select(*columns)
+
+
 def migrate_tick_layout(old_ticks: DataFrame, ticks: DataFrame) -> DataFrame:
     """Ticks of the earlier ``coin, price`` layout in the current layout, plus current ticks.
 
-    Old rows become legacy ticks: the five prices copy ``price``, volume is 0
-    and a missing source becomes 'legacy'.  Coin text is kept as stored.
+    Old rows become legacy ticks: the coin is the pair, the five prices copy
+    ``price``, volume is 0 and a missing source becomes 'legacy'.  Coin text
+    is kept as stored.
     """
     price = F.col("price")
-    old = old_ticks.select(
-        "id", F.lit("legacy").alias("type"), F.col("coin").alias("pair"),
-        *[price.alias(c) for c in ("last", "bid", "ask", "high", "low")],
-        F.lit(0).cast("decimal(20,8)").alias("volume"), "timestamp",
-        F.coalesce(F.col("source"), F.lit("legacy")).alias("source"), "created_at")
+    old = migrate_layout(old_ticks, schemas.TICKS, renames={"coin": "pair"}, defaults={
+        "type": "legacy", "last": price, "bid": price, "ask": price, "high": price, "low": price,
+        "volume": 0, "source": F.coalesce(F.col("source"), F.lit("legacy"))})
     return old.unionByName(ticks.select(*old.columns))
 
 

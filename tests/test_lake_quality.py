@@ -145,3 +145,16 @@ def test_append_raw_stamps_insert_time_and_keeps_types(spark, sf001, scratch):
     assert back.filter("insert_date = DATE'2026-11-02'").count() == 5
     assert back.select("id", "city", "temperature").exceptAll(
         obs.select("id", "city", "temperature")).count() == 5
+
+
+def test_migrate_layout_renames_casts_and_defaults(spark):
+    from pyspark.sql import types as TT
+    old = spark.createDataFrame([(1, "Qorium ", "1.5"), (2, None, None)], "id bigint, coin string, price string")
+    target = TT.StructType([TT.StructField("id", TT.LongType()), TT.StructField("pair", TT.StringType()),
+                            TT.StructField("last", TT.DecimalType(20, 8)),
+                            TT.StructField("volume", TT.DecimalType(20, 8)),
+                            TT.StructField("note", TT.StringType())])
+    got = L.migrate_layout(old, target, {"coin": "pair"}, {"last": F.col("price"), "volume": 0})
+    assert [(f.name, f.dataType) for f in got.schema] == [(f.name, f.dataType) for f in target]
+    assert [tuple(r) for r in got.orderBy("id").collect()] == [
+        (1, "Qorium ", Decimal("1.5"), Decimal(0), None), (2, None, None, Decimal(0), None)]
