@@ -147,9 +147,10 @@ def assign_blocks(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, lo
     if lookback > 0:
         following = F.collect_list(F.struct(F.col(SEG).alias("s"), F.col(BLOCK).alias("b"),
                                             (F.col("_cum") - F.col("_count")).alias("start")))
+        near = F.filter("_next", lambda x: x["start"] < F.col("_cum") + lookback)
         blocks = (blocks.withColumn("_next", following.over(in_order.rowsBetween(1, lookback)))
-                  .withColumn("_targets", F.expr(
-                      f"transform(filter(_next, x -> x.start < _cum + {lookback}), x -> named_struct('s', x.s, 'b', x.b))")))
+                  .withColumn("_targets", F.transform(near, lambda x: F.struct(
+                      x["s"].alias("s"), x["b"].alias("b")))))
     else:
         blocks = blocks.withColumn("_targets", F.expr("array()").cast(
             "array<struct<s:int,b:bigint>>"))
