@@ -77,3 +77,12 @@ def test_jobs_write_their_outputs(spark, small):
     assert outputs.load_cursor(spark, "crypto_prices") is not None
     first = jobs.insert_new_activity(spark, small).count()
     assert jobs.insert_new_activity(spark, small).count() == first
+
+
+def test_command_line_runner(spark, small, scratch, capsys):
+    from feedworks.__main__ import main
+    main(["--list"])
+    listed = capsys.readouterr().out.split()
+    assert "hourly_market_analytics" in listed and "stream_price_summary" in listed
+    main(["null_rows", small, "--out", f"{scratch}/null_rows"])
+    assert spark.read.parquet(f"{scratch}/null_rows").collect() == jobs.null_rows(spark, small).collect()
