@@ -44,8 +44,9 @@ def _raw(spark, data_dir):
             for name in ("ticks", "dev_events", "weather_obs")}
 
 
-def _daily(spark, data_dir, days=30):
-    return M.daily_price_summary(T.ticks(spark, data_dir), _as_of(spark), days)
+def _daily(spark, data_dir, days=30, with_ma=False):
+    """The daily summary; the moving-average share is only computed when a job reads it."""
+    return M.daily_price_summary(T.ticks(spark, data_dir), _as_of(spark), days, with_ma=with_ma)
 
 
 def _view(df: DataFrame, name: str) -> DataFrame:
@@ -119,7 +120,7 @@ def price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving summary table's rows (catalog table: :func:`serving.publish_views`)."""
-    return _view(_daily(spark, data_dir, 30), "crypto_summary")
+    return _view(_daily(spark, data_dir, 30, with_ma=True), "crypto_summary")
 
 
 def coin_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +131,8 @@ def coin_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest price against the 30-day baseline with a signal."""
     ticks = T.ticks(spark, data_dir)
-    return _view(M.market_dashboard(ticks, M.daily_price_summary(ticks, _as_of(spark), 30)),
+    return _view(M.market_dashboard(ticks, M.daily_price_summary(ticks, _as_of(spark), 30,
+                                                                 with_ma=False)),
                  "crypto_dashboard")
 
 
