@@ -1,12 +1,13 @@
 """A blocked Bloom filter: set membership in bounded memory, without false negatives.
 
 A key sets PROBES bits within one 512-bit block, so a lookup touches one cache
-line. Spark builds the filter with a distributed OR and numpy reads it.
+line. Spark tasks build the blocks and numpy reads them.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,14 +37,11 @@ def build(keys: DataFrame, blocks: int) -> np.ndarray:
                 np.bitwise_or.at(table, (block * np.uint64(8) + (bit >> np.uint64(6))).astype(np.int64),
                                  np.uint64(1) << (bit & np.uint64(63)))
         used = np.flatnonzero(table)
-        yield part_frame(used, table[used])
+        yield pd.DataFrame({"word": used, "bits": table[used].view(np.int64)})
 
-    def part_frame(word, bits):
-        import pandas as pd
-        return pd.DataFrame({"word": word.astype(np.int64), "bits": bits.view(np.int64)})
-
-    rows = (keys.select("hash").dropna().mapInPandas(words, "word long, bits long")
-            .groupBy("word").agg(F.bit_or("bits").alias("bits")).toPandas())
+    # Keys of one block meet in one task, so the tasks return each word of the filter once.
+    dealt = keys.select("hash").dropna().repartition(F.pmod(F.shiftrightunsigned("hash", 32), F.lit(blocks)))
+    rows = dealt.mapInPandas(words, "word long, bits long").toPandas()
     table = np.zeros(blocks * WORDS_PER_BLOCK, np.uint64)
     table[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
     return table
