@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.llm.tables import corpus_table
@@ -176,20 +176,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return result
 
 
+def free_of(finder: LeakFinder, docs: DataFrame) -> Column:
+    """True for texts that hold none of the finder's items."""
+    shared = docs.sparkSession.sparkContext.broadcast(finder)
+
+    @F.pandas_udf("boolean")
+    def free(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for part in parts:
+            clean = np.ones(len(part), bool)
+            for first, texts in chunks(part):
+                clean[[first + text for text, _, _ in shared.value.find(texts)]] = False
+            yield pd.Series(clean)
+
+    return free("text")
+
+
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with their own columns."""
     for finder in leak_finders(benchmark):
-        shared = docs.sparkSession.sparkContext.broadcast(finder)
-
-        @F.pandas_udf("boolean")
-        def clean(parts: Iterator[pd.Series], shared=shared) -> Iterator[pd.Series]:
-            for part in parts:
-                free = np.ones(len(part), bool)
-                for first, texts in chunks(part):
-                    free[[first + text for text, _, _ in shared.value.find(texts)]] = False
-                yield pd.Series(free)
-
-        docs = docs.filter(clean("text"))
+        docs = docs.filter(free_of(finder, docs))
     return docs
 
 

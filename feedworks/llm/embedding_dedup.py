@@ -147,11 +147,13 @@ def near_duplicates(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFra
     vec_id reachable over such links, and kept marks the vector that stands for its
     component. Equal vectors are compared once and counted as often as they occur.
     Null, zero and non-finite vectors, and those of another length than most, link
-    with nothing. vec_id must be unique and not null; other columns are ignored.
+    with nothing, nor do rows without vec_id. A repeated row counts as one more copy.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     value = F.col("embedding")
     sound = F.coalesce((F.size(value) > 0) & F.forall(
-        value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < math.inf)) & F.exists(value, lambda x: x != 0), F.lit(False))
+        value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < math.inf)) & F.exists(value, lambda x: x != 0)
+        & F.col("vec_id").isNotNull(), F.lit(False))
     usual = vectors.filter(sound).groupBy(F.size(value).alias("n")).count().orderBy(F.desc("count"), "n").first()
     if usual is None:
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
@@ -172,11 +174,11 @@ def near_duplicates(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFra
     of_class = (classes.join(links, "id", "left").join(reached, F.col("id") == F.col("node"), "left")
                 .select("packed", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                         F.coalesce("component", "id").alias("component_id")))
-    linked = rows.join(of_class, "packed").drop("packed")
+    linked = rows.join(of_class, "packed").drop("packed").dropDuplicates(["vec_id"])
     return (vectors.select("vec_id").join(linked, "vec_id", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("component_id", "vec_id").alias("component_id"))
-            .withColumn("kept", F.col("vec_id") == F.col("component_id")))
+            .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
 
 
 def deduplicated_embeddings(spark: SparkSession, base: str) -> DataFrame:

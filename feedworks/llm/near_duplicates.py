@@ -253,8 +253,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Documents link when their shingle sets have a Jaccard similarity of PERCENT / 100
     or more; equal sets are one. Null texts and texts without words have no shingles
-    and link with nothing. doc_id must be unique and not null; other columns are
-    ignored, and an empty table gives an empty result.
+    and link with nothing. Repeated rows get a row each; a null doc_id never names a
+    group that has another. Other columns are ignored, and an empty table gives an
+    empty result.
     """
     shared = stored(shared_shingles(docs), "near-shared")
     rows = stored(shingled(docs, bloom.build(shared, FILTER_BLOCKS)), "near-sets")
@@ -279,9 +280,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The document with the least doc_id of each group of near duplicates, with its own columns."""
-    kept = near_duplicates(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """The document with the least doc_id of each group of near duplicates, with its own columns.
+
+    Repeated rows leave one. Rows without doc_id cannot be told apart; they stay
+    if any of them is not a near duplicate of a document that has one.
+    """
+    kept = near_duplicates(docs).filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
+        F.col("doc_id").alias("_kept")).distinct()
+    return (docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def document_groups(spark: SparkSession, base: str) -> DataFrame:
