@@ -37,13 +37,13 @@ def build(keys: DataFrame, blocks: int) -> np.ndarray:
                 np.bitwise_or.at(table, (block * np.uint64(8) + (bit >> np.uint64(6))).astype(np.int64),
                                  np.uint64(1) << (bit & np.uint64(63)))
         used = np.flatnonzero(table)
-        yield pd.DataFrame({"word": used, "bits": table[used].view(np.int64)})
+        yield pd.DataFrame({"words": [used.astype(np.int32).tobytes()], "bits": [table[used].tobytes()]})
 
     # Keys of one block meet in one task, so the tasks return each word of the filter once.
     dealt = keys.select("hash").dropna().repartition(F.pmod(F.shiftrightunsigned("hash", 32), F.lit(blocks)))
-    rows = dealt.mapInPandas(words, "word long, bits long").toPandas()
     table = np.zeros(blocks * WORDS_PER_BLOCK, np.uint64)
-    table[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
+    for words_set, bits in dealt.mapInPandas(words, "words binary, bits binary").toLocalIterator():
+        table[np.frombuffer(words_set, np.int32)] |= np.frombuffer(bits, np.uint64)
     return table
 
 

@@ -27,8 +27,8 @@ from feedworks.llm.words import word_hashes
 WORDS = 5
 #: Two sets link when 100 * common >= PERCENT * union.
 PERCENT = 75
-#: 16 MB, sharp up to about 14 million shared shingles; beyond that more sets reach the exact join.
-FILTER_BLOCKS = 262_144
+#: 8 MB, sharp up to about 7 million shared shingles; beyond that more sets reach the exact join.
+FILTER_BLOCKS = 131_072
 #: Shingles of the sets that one task compares at once, about.
 SLICE = 400_000
 #: Sets in a leaf of the tree.
