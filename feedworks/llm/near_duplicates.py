@@ -12,6 +12,7 @@ so a large group of near copies costs about one comparison for each member.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -31,8 +32,10 @@ PERCENT = 75
 FILTER_BLOCKS = 131_072
 #: Shingles of the sets that one task compares at once, about.
 SLICE = 400_000
-#: Sets in a leaf of the tree.
-LEAF = 64
+#: Sets whose bitmaps one task compares at once, about.
+ROWS = 3_000
+#: Sets in a leaf of the tree, and bits in a bitmap.
+LEAF, BITS = 64, 2048
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -68,20 +71,23 @@ def needed(n):
     return spare(-(-n * PERCENT // 100))
 
 
+def bitmap(tokens: np.ndarray) -> np.ndarray:
+    """One bit for each value of the tokens modulo BITS."""
+    marks = np.zeros(BITS, bool)
+    marks[(tokens & np.uint64(BITS - 1)).astype(np.int64)] = True
+    return np.packbits(marks).view(np.uint64)
+
+
 class Tree:
-    """Sets in order of size with bitmaps, grouped into leaves with combined bitmaps and size ranges."""
+    """Sets in order of size with their bitmaps, grouped into leaves with combined bitmaps and size ranges."""
 
-    def __init__(self, sets: list[np.ndarray], bits: int):
-        self.sets, self.sizes = sets, np.array([len(s) for s in sets])
-        marks = np.zeros((len(sets), bits), bool)
-        for row, tokens in zip(marks, sets):
-            row[(tokens & np.uint64(bits - 1)).astype(np.int64)] = True
-        self.maps = np.packbits(marks, axis=1).view(np.uint64)
-        self.extra = self.sizes - marks.sum(axis=1)
-        self.starts = np.arange(0, len(sets), LEAF)
-        self.low, self.high = (f.reduceat(self.sizes, self.starts) for f in (np.minimum, np.maximum))
-        self.most_extra = np.maximum.reduceat(self.extra, self.starts)
-        self.any = np.bitwise_or.reduceat(self.maps, self.starts, axis=0)
+    def __init__(self, maps: pd.Series, sizes: np.ndarray):
+        self.maps, self.sizes = np.frombuffer(b"".join(maps), np.uint64).reshape(len(maps), -1), sizes
+        self.extra = sizes - np.bitwise_count(self.maps).sum(axis=1, dtype=np.int64)
+        starts = np.arange(0, len(sizes), LEAF)
+        self.low, self.high = (f.reduceat(sizes, starts) for f in (np.minimum, np.maximum))
+        self.most_extra = np.maximum.reduceat(self.extra, starts)
+        self.any = np.bitwise_or.reduceat(self.maps, starts, axis=0)
 
 
 def may_link(maps_a, extra_a, low_a, high_a, maps_b, extra_b, low_b, high_b) -> np.ndarray:
@@ -101,55 +107,67 @@ def linked(a: np.ndarray, b: np.ndarray) -> bool:
     return 100 * common >= PERCENT * (len(a) + len(b) - common)
 
 
-def tree_links(a: Tree, b: Tree, label: np.ndarray, offset: int) -> Iterator[tuple[int, int]]:
-    """Links that connect the sets of two trees (or one with itself); ``label`` holds what is connected.
+def tree_pairs(a: Tree, b: Tree, label: list[int], offset: int) -> Iterator[tuple[int, int]]:
+    """Pairs of sets from two trees (or one with itself) that may link and are not connected yet.
 
-    Sets of ``b`` are numbered from ``offset``. Links between connected sets are not looked for.
+    Sets of ``b`` are numbered from ``offset``. ``label`` leads each set to the first of
+    those it is connected with; a caller that confirms a pair may join their labels
+    between two steps, and pairs within a component are then passed over.
     """
-    def root(i):
-        while label[i] != i:
-            label[i] = label[label[i]]
-            i = label[i]
-        return i
-
-    nodes = may_link(a.any, a.most_extra, a.low, a.high, b.any, b.most_extra, b.low, b.high)
-    pairs = np.argwhere(nodes)
+    nodes = np.argwhere(may_link(a.any, a.most_extra, a.low, a.high, b.any, b.most_extra, b.low, b.high))
     if a is b:
-        pairs = pairs[pairs[:, 0] <= pairs[:, 1]]
-    for x, y in pairs[np.argsort(pairs[:, 1] - pairs[:, 0], kind="stable")]:
-        p, q = slice(x * LEAF, min((x + 1) * LEAF, len(a.sets))), slice(y * LEAF, min((y + 1) * LEAF, len(b.sets)))
-        roots_p = np.array([root(i) for i in range(p.start, p.stop)])
-        roots_q = np.array([root(offset + j) for j in range(q.start, q.stop)])
-        apart = roots_p[:, None] != roots_q[None]
+        nodes = nodes[nodes[:, 0] <= nodes[:, 1]]
+    for x, y in nodes[np.argsort(nodes[:, 1] - nodes[:, 0], kind="stable")] * LEAF:
+        p, q = slice(x, min(x + LEAF, len(a.sizes))), slice(y, min(y + LEAF, len(b.sizes)))
+        apart = (np.array([first_of(label, i) for i in range(p.start, p.stop)])[:, None]
+                 != np.array([first_of(label, offset + j) for j in range(q.start, q.stop)])[None])
         if not apart.any():
             continue
         near = apart & may_link(a.maps[p], a.extra[p], a.sizes[p], a.sizes[p], b.maps[q], b.extra[q], b.sizes[q], b.sizes[q])
-        for i, j in np.argwhere(near):
-            i, j = i + p.start, j + q.start
-            r, s = root(i), root(offset + j)
-            if r != s and linked(a.sets[i], b.sets[j]):
-                label[max(r, s)] = min(r, s)
+        for i, j in np.argwhere(near) + (x, y):
+            if (a is not b or i < j) and first_of(label, i) != first_of(label, offset + j):
                 yield i, offset + j
 
 
-def compare_slices(rows: pd.DataFrame) -> pd.DataFrame:
-    """Links between the sets of one group: sides 0 and 1 with each other, or side 2 within itself.
+def first_of(label: list[int], i: int) -> int:
+    while label[i] != i:
+        label[i] = label[label[i]]
+        i = label[i]
+    return i
+
+
+def linked_sets(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links that connect the sets of each root in one bucket, confirmed on the sets themselves."""
+    a, b = [], []
+    for _, group in rows.groupby(["root", "slice"], sort=False):
+        group = group.sort_values("n", kind="stable")
+        ids, sets = group["set_id"].to_numpy(), [np.frombuffer(t, np.uint64) for t in group["tokens"]]
+        label = list(range(len(ids)))
+        tree = Tree(group["map"], group["n"].to_numpy()) if len(ids) > 3 else None
+        for i, j in tree_pairs(tree, tree, label, 0) if tree else combinations(range(len(ids)), 2):
+            if linked(sets[i], sets[j]):
+                r, s = first_of(label, i), first_of(label, j)
+                label[max(r, s)] = min(r, s)
+                a.append(ids[i])
+                b.append(ids[j])
+    return pd.DataFrame({"a": a, "b": b}, dtype="int64")
+
+
+def possible_links(rows: pd.DataFrame) -> pd.DataFrame:
+    """Pairs that may link in one group: sides 0 and 1 with each other, or side 2 within itself.
 
-    ``known`` is a set's component so far; sets of one component are connected from the start.
+    ``known`` is a set's component so far; sets of one component are passed over.
     """
-    rows = rows.sort_values(["side", "n", "set_id"], kind="stable").drop_duplicates(["side", "set_id"])
-    sets = [np.frombuffer(t, np.uint64) for t in rows["tokens"]]
-    bits = 1 << int(np.clip(2 * rows["n"].median(), 64, 16_384)).bit_length()
-    ids, known, side = (rows[c].to_numpy() for c in ("set_id", "known", "side"))
-    label = np.unique(known, return_index=True)[1][np.unique(known, return_inverse=True)[1]]
+    rows = rows.sort_values(["side", "n"], kind="stable")
+    ids, known, side, sizes = (rows[c].to_numpy() for c in ("set_id", "known", "side", "n"))
+    _, first, place = np.unique(known, return_index=True, return_inverse=True)
     cut = int((side == 0).sum())
-    if cut == len(sets):
-        found = []
-    elif cut:
-        found = list(tree_links(Tree(sets[:cut], bits), Tree(sets[cut:], bits), label, cut))
-    else:
-        tree = Tree(sets, bits)
-        found = list(tree_links(tree, tree, label, 0))
+    found = []
+    if 0 < cut < len(ids):
+        found = list(tree_pairs(Tree(rows["map"][:cut], sizes[:cut]), Tree(rows["map"][cut:], sizes[cut:]), first[place].tolist(), cut))
+    elif not cut and (side == 2).all():
+        tree = Tree(rows["map"], sizes)
+        found = list(tree_pairs(tree, tree, first[place].tolist(), 0))
     return pd.DataFrame({"a": ids[[i for i, _ in found]], "b": ids[[j for _, j in found]]}, dtype="int64")
 
 
@@ -165,11 +183,12 @@ def shingled(docs: DataFrame, table: np.ndarray) -> DataFrame:
                 first = head(tokens)
                 first = first[bloom.may_contain(shared.value, first)]
                 may = len(tokens) > 0 and len(first) >= needed(len(tokens))
-                rows.append((len(tokens), set_id(tokens), first.view(np.int64) if may else None, tokens.tobytes() if may else None))
-            yield pd.DataFrame(rows, columns=["n", "set_id", "head", "tokens"]).assign(doc_id=part["doc_id"].to_numpy())
+                rows.append((len(tokens), set_id(tokens), *((first.view(np.int64), bitmap(tokens).tobytes(), tokens.tobytes())
+                                                            if may else (None, None, None))))
+            yield pd.DataFrame(rows, columns=["n", "set_id", "head", "map", "tokens"]).assign(doc_id=part["doc_id"].to_numpy())
 
     return docs.select("doc_id", "text").mapInPandas(
-        read, "n long, set_id long, head array<long>, tokens binary, doc_id long")
+        read, "n long, set_id long, head array<long>, map binary, tokens binary, doc_id long")
 
 
 def set_id(tokens: np.ndarray) -> int:
@@ -191,10 +210,11 @@ def shared_shingles(docs: DataFrame) -> DataFrame:
             .filter("low < high").select("hash", "heads"))
 
 
-def in_slices(rows: DataFrame, by: list[str], seed: int) -> DataFrame:
-    """Add ``slice`` so that each slice of a group has about SLICE shingles, and ``slices``, their number."""
-    sizes = rows.groupBy(*by).agg(F.ceil(F.sum("n") / SLICE).cast("int").alias("slices"))
-    return rows.join(sizes, by).withColumn("slice", F.pmod(F.xxhash64("set_id", F.lit(seed)), F.col("slices")).cast("int"))
+def in_slices(rows: DataFrame, by: list[str], seed: int, least: int = 1, slices: str = f"ceil(count(*) / {ROWS})") -> DataFrame:
+    """Split groups of at least ``least`` rows: add ``slices``, their number, and each row's ``slice``."""
+    sizes = rows.groupBy(*by).agg(F.expr(slices).cast("int").alias("slices"), F.count("*").alias("members"))
+    return (rows.join(sizes.filter(F.col("members") >= least).drop("members"), by)
+            .withColumn("slice", F.pmod(F.xxhash64("set_id", F.lit(seed)), F.col("slices")).cast("int")))
 
 
 LINKS = "a long, b long"
@@ -203,22 +223,28 @@ LINKS = "a long, b long"
 def links_between(sets: DataFrame, roots: DataFrame) -> DataFrame:
     """Links that connect all sets that any chain of linked pairs connects.
 
-    Two first passes compare each set under one root only, in slices, and connect most
-    groups. What they leave are roots with sets of two or more components. There,
-    the largest component is compared with all other sets found beside it under any
-    root, and those others with each other under their root, again in slices.
+    ``sets`` has one row per set, with its tokens in one of its documents' rows. A
+    first pass compares each set under two of its roots, in slices, and connects most
+    groups. What it leaves are roots with sets of two or more components. There, the
+    largest component is compared with all other sets found beside it under any root,
+    and those others with each other under their root, again in slices. This second
+    pass moves bitmaps only; pairs that they let through are confirmed on the sets.
     """
-    passes = []
-    for k, pick in enumerate((F.min, F.max)):
-        one = sets.join(roots.groupBy("set_id").agg(pick("hash").alias("root")), "set_id")
-        grouped = in_slices(one, ["root"], k).select("root", "slice", "set_id", "n", "tokens", F.lit(2).alias("side"),
-                                                     F.col("set_id").alias("known"))
-        passes.append(grouped.groupBy("root", "slice").applyInPandas(compare_slices, LINKS))
-    links = stored(passes[0].union(passes[1]), "near-links")
+    sizes = roots.select("set_id", "n").distinct()
+    ends = roots.groupBy("set_id", "n").agg(F.array(F.min("hash"), F.max("hash")).alias("ends"))
+    chosen = in_slices(ends.select("set_id", "n", F.posexplode("ends").alias("k", "root")), ["root"], 0, 2,
+                       f"ceil(sum(n) / {SLICE})").select(
+        "set_id", "root", F.pmod(F.xxhash64("set_id", "k"), F.col("slices")).alias("slice"))
+    chosen = chosen.groupBy("set_id").agg(F.collect_set(F.struct("root", "slice")).alias("at"))
+    buckets = max(200, sizes.agg(F.sum("n")).first()[0] // (2 * SLICE) if sizes.head(1) else 1)
+    placed = (sets.join(chosen, "set_id").withColumn("at", F.explode("at"))
+              .select("set_id", "n", "map", "tokens", "at.root", "at.slice")
+              .withColumn("bucket", F.pmod(F.xxhash64("root", "slice"), F.lit(buckets))))
+    links = stored(placed.groupBy("bucket").applyInPandas(linked_sets, LINKS), "near-links")
     reached = components(links).select(F.col("node").alias("set_id"), "component")
-    known = stored(sets.select("set_id", "n").join(reached, "set_id", "left").withColumn(
-        "known", F.coalesce("component", "set_id")).drop("component"), "near-known")
-    at_root = roots.join(known, "set_id")
+    known = stored(sizes.join(reached, "set_id", "left").select(
+        "set_id", "n", F.coalesce("component", "set_id").alias("known")), "near-known")
+    at_root = roots.drop("n").join(known, "set_id")
     groups = at_root.groupBy("hash", "known").agg(F.count("*").alias("members"))
     main = groups.groupBy("hash").agg(F.max_by("known", F.struct("members", "known")).alias("main"),
                                       F.count("*").alias("groups")).filter("groups > 1")
@@ -239,13 +265,23 @@ def links_between(sets: DataFrame, roots: DataFrame) -> DataFrame:
     lists = others.groupBy("hash").agg(F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("list"),
                                        F.count_distinct("known").alias("groups"), F.count("*").alias("members")).filter("groups > 1")
     once = lists.groupBy("list", "members").agg(F.min("hash").alias("hash")).select("hash")
-    rest = in_slices(others.join(once, "hash"), ["hash"], 4).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    rest = in_slices(others.join(once, "hash"), ["hash"], 4, 2).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
     second = rest.select("hash", F.least("slice", "other").alias("slice"), F.greatest("slice", "other").alias("part"), "set_id",
                          "known", F.when(F.col("slice") == F.col("other"), 2).when(F.col("slice") < F.col("other"), 0)
                          .otherwise(1).alias("side"))
-    more = [g.join(sets, "set_id").groupBy(g.columns[0], "slice", "part").applyInPandas(compare_slices, LINKS)
-            for g in (first, second)]
-    return links.union(stored(more[0].union(more[1]), "near-more"))
+    maps = sets.select("set_id", "n", "map")
+    pairs = [g.join(maps, "set_id").groupBy(g.columns[0], "slice", "part").applyInPandas(possible_links, LINKS)
+             for g in (first, second)]
+    pairs = stored(pairs[0].union(pairs[1]).distinct(), "near-pairs")
+
+    @F.pandas_udf("boolean")
+    def confirmed(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([linked(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) for x, y in zip(a, b)], dtype=bool)
+
+    tokens = sets.select("set_id", "tokens")
+    both = (pairs.join(tokens.toDF("a", "tokens_a"), "a").join(tokens.toDF("b", "tokens_b"), "b")
+            .filter(confirmed("tokens_a", "tokens_b")))
+    return links.union(both.select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -259,16 +295,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     shared = stored(shared_shingles(docs), "near-shared")
     rows = stored(shingled(docs, bloom.build(shared, FILTER_BLOCKS)), "near-sets")
-    likely = stored(rows.filter("tokens IS NOT NULL").groupBy("set_id").agg(
-        F.first("n").alias("n"), F.first("head").alias("head"), F.first("tokens").alias("tokens")), "near-likely")
-    heads = likely.select("set_id", "n", F.explode("head").alias("hash")).join(shared, "hash")
+    likely = rows.filter("tokens IS NOT NULL").withColumn("holder", F.coalesce("doc_id", F.lit(-1)))
+    holders = likely.groupBy("set_id").agg(F.min("holder").alias("holder"))
+    heads = likely.join(holders, ["set_id", "holder"]).select("set_id", "n", F.explode("head").alias("hash")).distinct().join(shared, "hash")
     least = F.floor(F.ceil(F.col("n") * PERCENT / 100) / 12) + 1
     roots = (heads.groupBy("set_id", "n").agg(F.sort_array(F.collect_list(F.struct("heads", "hash"))).alias("all"))
              .withColumn("take", F.size("all") - least + 1).filter("take > 0")
-             .select("set_id", F.explode(F.slice("all", F.lit(1), F.col("take").cast("int"))).alias("root"))
-             .select("set_id", "root.hash"))
+             .select("set_id", "n", F.explode(F.slice("all", F.lit(1), F.col("take").cast("int"))).alias("root"))
+             .select("set_id", "n", "root.hash"))
     roots = stored(roots, "near-roots")
-    reached = components(links_between(likely.drop("head"), roots))
+    sets = likely.join(holders, ["set_id", "holder"]).select("set_id", "n", "map", "tokens")
+    reached = components(links_between(sets, roots))
     least_doc = rows.filter("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"))
     by_set = least_doc.join(reached, F.col("set_id") == F.col("node"), "left").select(
         "set_id", "first", F.coalesce("component", "set_id").alias("component"))
