@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for reports and quality checks, ``as_of = 2026-11-01``."""
 
-from feedworks.operators.activity_sql import (DEVELOPER_ACTIVITY_SQL, TOP_DEVELOPERS_SQL,
+from feedworks.operators.activity_sql import (DEVELOPER_DAYS, TOP_DEVELOPERS_SQL,
                                               WEATHER_SUMMARY_SQL)
 from feedworks.operators.market_sql import DAILY_PRICE_SUMMARY_SQL, PRICE_SUMMARY_SQL
 
@@ -25,7 +25,7 @@ SELECT (SELECT count(*) FROM p) AS num_coins,
 """
 
 FEED_HEALTH_SQL = f"""
-WITH d AS ({DAILY_PRICE_SUMMARY_SQL}), a AS ({DEVELOPER_ACTIVITY_SQL}),
+WITH d AS ({DAILY_PRICE_SUMMARY_SQL}), a AS ({DEVELOPER_DAYS}),
 u AS (
   SELECT 'crypto_prices' AS pipeline, count(*) AS total_records, max(day) AS latest_record,
          count(DISTINCT day) AS days_with_data FROM d
@@ -37,7 +37,7 @@ FROM u
 """
 
 KPI_COUNTS = f"""
-WITH d AS ({DAILY_PRICE_SUMMARY_SQL}), a AS ({DEVELOPER_ACTIVITY_SQL})
+WITH d AS ({DAILY_PRICE_SUMMARY_SQL}), a AS ({DEVELOPER_DAYS})
 SELECT (SELECT sum(data_points) FROM d) AS volume,
        (SELECT count(DISTINCT coin) FROM d) AS coins,
        (SELECT count(DISTINCT actor) FROM a WHERE activity_date > DATE '2026-10-02') AS devs

@@ -1,12 +1,12 @@
 """Reference SQL for the serving jobs' returned rows."""
 
-from feedworks.operators.activity_sql import DEVELOPER_ACTIVITY_SQL
+from feedworks.operators.activity_sql import DEVELOPER_DAYS
 from feedworks.operators.market_sql import HOURLY_MARKET_ANALYTICS_SQL
 
 REFRESH_MARTS_SQL = f"""
 SELECT 'crypto_analytics' AS table_name, count(*) AS record_count FROM ({HOURLY_MARKET_ANALYTICS_SQL}) a
 UNION ALL
-SELECT 'developer_activity', count(*) FROM ({DEVELOPER_ACTIVITY_SQL}) d
+SELECT 'developer_activity', count(*) FROM ({DEVELOPER_DAYS}) d
 """
 
 PUBLISH_VIEWS_SQL = """

@@ -60,16 +60,18 @@ def read_batches(spark: SparkSession, path: str, before: int | None = None) -> D
     return df
 
 
-def run_available(query_builder, timeout_seconds: int = 600) -> None:
-    """Start a query built with ``trigger(availableNow=True)`` and wait for it to finish."""
-    query: StreamingQuery = query_builder.start()
+def run_available(writer) -> None:
+    """Start a stream built with ``trigger(availableNow=True)`` and wait until it has read all input.
+
+    There is no time limit: a stream that fails raises its error, and one that is
+    interrupted is stopped.
+    """
+    query: StreamingQuery = writer.start()
     try:
-        query.awaitTermination(timeout_seconds)
+        query.awaitTermination()
     finally:
         if query.isActive:
             query.stop()
-    if query.exception() is not None:
-        raise query.exception()
 
 
 def batch_folder_ids(path: str) -> list[int]:
