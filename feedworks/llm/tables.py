@@ -23,5 +23,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     executor costs no recomputation and no step runs twice.
     """
     path = run_folder(df.sparkSession, f"llm/{name}")
-    df.write.parquet(path)
+    df.write.mode("append").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
