@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from datetime import datetime
@@ -65,5 +66,8 @@ def work_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A name for a new folder under the work root, for one run of one job; Spark creates it."""
-    return f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+    """A new folder under the work root for one run of one job."""
+    path = f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+    if path.startswith("/"):
+        os.makedirs(path, exist_ok=True)
+    return path
