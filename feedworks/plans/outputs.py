@@ -8,7 +8,6 @@ so appends can be made idempotent and exports are replaced in place.
 from __future__ import annotations
 
 import hashlib
-import os
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,9 +40,7 @@ def append_rows(spark: SparkSession, df: DataFrame, table: str) -> None:
 def read_table_or_none(spark: SparkSession, table: str) -> DataFrame | None:
     """The table written under ``outputs/tables``, or None before its first write."""
     path = location(spark, "tables", table)
-    if "://" not in path and not os.path.isdir(path):
-        return None
-    return spark.read.parquet(path)
+    return spark.read.parquet(path) if versions.exists(spark, path) else None
 
 
 def key_of(path: str) -> str:

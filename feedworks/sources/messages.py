@@ -2,7 +2,7 @@
 
 A topic is any DataFrame with ``value`` (text or bytes) plus ``partition``
 and ``offset``, e.g. ``spark.readStream.format("kafka")`` output or a landed
-copy of it.  Values are parsed once with ``try_parse_json`` into a VARIANT:
+copy of it.  Values are parsed once into a VARIANT:
 the parse keeps JSON numbers exact (as decimals) and tells a malformed text
 (NULL) from valid JSON that is not an object.
 """
@@ -18,6 +18,9 @@ from feedworks import schemas
 from feedworks.operators.parallel import spread
 
 PARSED = "_v"
+END_MARKER = "end of document"
+#: Date and time of day as ISO 8601 writes them; Spark alone would also take a bare year.
+DATE_TIME = r"^\s*\d{4}-\d{1,2}-\d{1,2}[T ]\d{1,2}:\d{1,2}"
 NUMERIC_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
@@ -38,7 +41,22 @@ def decode_topic(messages: DataFrame, topic: str | None = None) -> DataFrame:
         if {"partition", "offset"} <= set(messages.columns):
             messages = messages.dropDuplicates(["partition", "offset"])
         messages = spread(messages)
-    return messages.withColumn("value", value).withColumn(PARSED, F.try_parse_json("value"))
+    return with_json(messages.withColumn("value", value), "value")
+
+
+def with_json(df: DataFrame, name: str) -> DataFrame:
+    """Add ``_v``, the JSON document in text column ``name``; NULL unless the whole text is one document.
+
+    Spark's parser ignores what follows the first complete value.  The text is
+    therefore parsed as the first of two array elements: the second, a marker,
+    is only found in its place when the text holds exactly one document.  Of a
+    repeated key the last value counts, which is a session setting in Spark.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    wrapped = df.withColumn("_wrapped", F.try_parse_json(F.concat(F.lit("["), F.col(name), F.lit(f',"{END_MARKER}"]'))))
+    ends = F.try_variant_get("_wrapped", "$[1]", "string") == END_MARKER
+    whole = ends & F.expr("variant_get(_wrapped, '$[2]')").isNull()
+    return wrapped.withColumn(PARSED, F.when(whole, F.expr("variant_get(_wrapped, '$[0]')"))).drop("_wrapped")
 
 
 def read_kafka(spark, servers: str, topic: str, starting: str = "earliest"):
@@ -119,7 +137,7 @@ def rounded_int(v: Column) -> tuple[Column, Column]:
 def timestamp_value(v: Column) -> tuple[Column, Column]:
     """``(value, bad)`` for ISO-8601 text; a zone suffix is ignored, not applied."""
     raw = text(v)
-    value = raw.try_cast("timestamp_ntz")
+    value = F.when(raw.rlike(DATE_TIME), raw.try_cast("timestamp_ntz"))
     return value, raw.isNotNull() & value.isNull()
 
 

@@ -24,7 +24,7 @@ def _parsed(responses: DataFrame, feed: str) -> DataFrame:
     good = responses.filter((F.col("feed") == feed) & (F.col("status") == 200))
     if not good.isStreaming:
         good = spread(good)
-    return good.withColumn(M.PARSED, F.try_parse_json("body"))
+    return M.with_json(good, "body")
 
 
 def _ticker_number(v: Column) -> tuple[Column, Column]:

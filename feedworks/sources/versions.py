@@ -27,6 +27,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def parents(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders that hold the files matching a path pattern."""
+    fs, hpath = _fs(spark, pattern)
+    return sorted(s.getPath().getParent().toString() for s in fs.globStatus(hpath) or [])
+
+
 def new_version(path: str) -> str:
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{path.rstrip('/')}/{PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import os
-import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +12,7 @@ from pyspark.sql.types import StructType
 from feedworks.sources import versions
 
 BATCH_COLUMN = "batch_id"
-
-
-def _is_local_dir(path: str) -> bool:
-    return "://" not in path and os.path.isdir(path)
+ATTEMPT_COLUMN = "attempt"
 
 
 def table_stream(spark: SparkSession, path: str, schema: StructType,
@@ -30,50 +26,45 @@ def table_stream(spark: SparkSession, path: str, schema: StructType,
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet") and not _is_local_dir(path) and "://" not in path:
-        folder, name = os.path.split(path)
+    if path.endswith(".parquet") and not versions.is_folder(spark, path):
+        folder, _, name = path.rpartition("/")
         return reader.option("pathGlobFilter", name).load(folder)
     return reader.load(path)
 
 
+def _complete_attempts(spark: SparkSession, path: str, batch: str = "*") -> list[str]:
+    """Folders of the finished writes (those with Spark's ``_SUCCESS`` marker) of one or all batches."""
+    return versions.parents(spark, f"{path}/{BATCH_COLUMN}={batch}/{ATTEMPT_COLUMN}=*/_SUCCESS")
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch into its own folder, once.
+    """Store one micro-batch exactly once.
 
-    A replayed batch whose folder is complete (Spark's ``_SUCCESS`` marker)
-    is skipped, so a retry adds nothing; a folder left by a failed attempt
-    holds only uncommitted temporary files, which readers ignore, and is
-    appended to.  Nothing is deleted.
+    Every attempt writes to a folder of its own, and only a finished attempt
+    counts.  A replayed batch that has one is skipped; what a failed attempt
+    left behind is never read, so nothing has to be deleted.
     """
-    target = f"{path}/{BATCH_COLUMN}={batch_id}"
-    if versions.exists(df.sparkSession, f"{target}/_SUCCESS"):
-        return
-    df.write.mode("append").parquet(target)
+    if not _complete_attempts(df.sparkSession, path, str(batch_id)):
+        df.write.parquet(f"{path}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}=a{uuid.uuid4().hex[:12]}")
 
 
 def read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """Read the batch folders written so far (only those before ``before`` if given)."""
-    if "://" not in path and not batch_folder_ids(path):
+    """Read the batches stored so far (only those before ``before`` if given); None if there are none."""
+    folders = _complete_attempts(spark, path)
+    if not folders:
         return None
-    df = spark.read.parquet(path)
-    if before is not None:
-        df = df.filter(F.col(BATCH_COLUMN) < before)
-    return df
+    df = spark.read.option("basePath", path).parquet(*folders).drop(ATTEMPT_COLUMN)
+    return df if before is None else df.filter(F.col(BATCH_COLUMN) < before)
 
 
-def run_available(query_builder, timeout_seconds: int = 600) -> None:
-    """Start a query built with ``trigger(availableNow=True)`` and wait for it to finish."""
+def run_available(query_builder) -> None:
+    """Start a query built with ``trigger(availableNow=True)`` and wait until it has read all input.
+
+    However long that takes, the caller never sees a partial result; a failed query raises.
+    """
     query: StreamingQuery = query_builder.start()
     try:
-        query.awaitTermination(timeout_seconds)
+        query.awaitTermination()
     finally:
         if query.isActive:
             query.stop()
-    if query.exception() is not None:
-        raise query.exception()
-
-
-def batch_folder_ids(path: str) -> list[int]:
-    if not _is_local_dir(path):
-        return []
-    pat = re.compile(rf"^{BATCH_COLUMN}=(\d+)$")
-    return sorted(int(m.group(1)) for n in os.listdir(path) if (m := pat.match(n)))

@@ -37,7 +37,7 @@ def start_stream_to_lake(spark: SparkSession, raw_stream: DataFrame, feed: str,
     Rows follow the stream's offsets rather than a timestamp cursor, so late
     rows are replicated too.  Ids are made unique within a batch; the
     checkpointed source hands every file to exactly one batch, and a replayed
-    batch overwrites its own folder.
+    batch adds nothing.
     """
     staging = L.STAGING[feed]
     clock = ExportClock(export_every_seconds)

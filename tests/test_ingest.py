@@ -162,3 +162,18 @@ def test_copies_of_a_message_give_one_row(spark):
     assert rejected == [(0, "malformed"), (1, "missing_key")]
     ticks = I.accepted(I.tick_messages(M.decode_topic(messages, "crypto_prices")))
     assert ticks.count() == 1
+
+
+def test_only_whole_documents_and_full_date_times_pass(spark):
+    # Made-up messages: text after the document, a repeated key, two documents, and dates without a time.
+    from feedworks.operators import ingest
+    from feedworks.sources import messages
+    values = {0: '{"type": "ticker", "pair": "a"} xyz', 1: '{"type": "ticker", "pair": "a", "pair": "b"}',
+              2: '{"type": "ticker"}, {"type": "ticker"}', 3: '{"type": "ticker", "timestamp": "2026"}',
+              4: '{"type": "ticker", "timestamp": "123456"}', 5: '{"type": "ticker", "timestamp": "2026-08-03T10:00:00Z"}',
+              6: "null", 7: "", 8: '{"type": "ticker"}] xyz'}
+    rows = spark.createDataFrame([(0, k, v) for k, v in values.items()], "partition int, offset bigint, value string")
+    found = {r["offset"]: (r["reason"], r["pair"]) for r in ingest.tick_messages(messages.decode_topic(rows)).collect()}
+    assert found == {0: ("malformed", None), 1: (None, "b"), 2: ("malformed", None), 3: ("bad_value", None),
+                     4: ("bad_value", None), 5: (None, None), 6: ("not_object", None), 7: ("malformed", None),
+                     8: ("malformed", None)}

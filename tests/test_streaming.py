@@ -17,7 +17,7 @@ from feedworks.sources import versions
 from feedworks.streaming import ingest as SI
 from feedworks.streaming import lake as SL
 from feedworks.streaming import reports as SR
-from feedworks.streaming.common import read_batches, run_available, table_stream
+from feedworks.streaming.common import read_batches, run_available, table_stream, write_batch
 from tests.frames import assert_same_rows
 
 AS_OF = datetime(2026, 11, 1)
@@ -202,3 +202,16 @@ def test_copies_in_later_batches_are_not_stored_twice(spark, scratch):
     stored = sorted(r["offset"] for r in read_batches(spark, raw).collect())
     rejected = sorted(r["offset"] for r in read_batches(spark, rej).collect())
     assert stored == [1, 2, 4] and rejected == [3]
+
+
+def test_an_interrupted_write_is_not_counted(spark, scratch):
+    path, rows = f"{scratch}/rows", spark.range(10)
+    assert read_batches(spark, path) is None
+    write_batch(rows, path, 0)
+    # The second batch loses its writer after the files are in place but before the write is marked complete.
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/batch_id=1/attempt=lost")
+    assert read_batches(spark, path).count() == 10
+    for _ in range(2):
+        write_batch(rows, path, 1)
+    assert read_batches(spark, path).count() == 20
+    assert read_batches(spark, f"file://{path}", before=1).count() == 10
