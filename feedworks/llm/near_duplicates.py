@@ -270,8 +270,10 @@ def links_between(sets: DataFrame, roots: DataFrame) -> DataFrame:
                          "known", F.when(F.col("slice") == F.col("other"), 2).when(F.col("slice") < F.col("other"), 0)
                          .otherwise(1).alias("side"))
     maps = sets.select("set_id", "n", "map")
-    pairs = [g.join(maps, "set_id").groupBy(g.columns[0], "slice", "part").applyInPandas(possible_links, LINKS)
-             for g in (first, second)]
+    # Bitmaps are few bytes but much work: a stated number of tasks keeps Spark from merging them by size.
+    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = [g.join(maps, "set_id").repartition(tasks, g.columns[0], "slice", "part")
+             .groupBy(g.columns[0], "slice", "part").applyInPandas(possible_links, LINKS) for g in (first, second)]
     pairs = stored(pairs[0].union(pairs[1]).distinct(), "near-pairs")
 
     @F.pandas_udf("boolean")
