@@ -63,3 +63,29 @@ def top_developers(raw_events: DataFrame, as_of: datetime, days: int = 7, k: int
     top = per_actor.orderBy(*order).limit(k)
     rank = F.row_number().over(Window.orderBy(*order)).cast("int")
     return top.select(rank.alias("rank"), "actor", "active_days", "total_events", "unique_repos")
+
+
+def repository_insights(staged: DataFrame) -> DataFrame:
+    """Per repository over all history: events by kind, contributors, active days, leading contributor.
+
+    Events are first counted per contributor and dates are made distinct per
+    repository, so a repository with a large share of all events reaches its
+    last task as a few rows.  The leading contributor has the most events,
+    ties go to the smallest name, and unknown actors never lead.
+    """
+    keys = ["org_name", "repo_name"]
+    per_actor = staged.groupBy(*keys, "actor").agg(
+        F.count(F.lit(1)).alias("events"),
+        *[F.count_if(F.col("event_type") == kind).alias(name) for name, kind in COUNTED_TYPES.items()],
+        F.min("created_at").alias("first"), F.max("created_at").alias("last"))
+    leader = F.min(F.when(F.col("actor").isNotNull(), F.struct((-F.col("events")).alias("less"), "actor")))
+    totals = per_actor.groupBy(*keys).agg(
+        F.sum("events").alias("total_events"), *[F.sum(name).alias(name) for name in COUNTED_TYPES],
+        F.count("actor").alias("contributors"), F.min("first").alias("first_event"),
+        F.max("last").alias("last_event"), leader.alias("leader"))
+    days = (staged.select(*keys, F.to_date("created_at").alias("day")).filter("day IS NOT NULL").distinct()
+            .groupBy(*keys).agg(F.count(F.lit(1)).alias("days")))
+    return join_null_safe(totals, days, keys, "left").select(
+        *keys, "total_events", *COUNTED_TYPES, "contributors", F.coalesce("days", F.lit(0)).cast("bigint").alias("active_days"),
+        "first_event", "last_event", F.col("leader.actor").alias("top_contributor"),
+        (-F.col("leader.less")).alias("top_contributor_events"))

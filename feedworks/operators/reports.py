@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedworks.functions import scalars as X
@@ -140,3 +140,26 @@ def table_summary(tables: dict[str, DataFrame], as_of: datetime) -> DataFrame:
     return (out.filter(F.col("record_count") > 0)
             .withColumn("migration_date", X.ts_literal(as_of))
             .orderBy("table_name"))
+
+
+def feed_outages(raw: dict[str, DataFrame], as_of: datetime, limit_hours: float = 6) -> DataFrame:
+    """Silences longer than ``limit_hours`` (at least 1) per pair, per city and in the activity feed.
+
+    A silence longer than an hour never lies within one clock hour.  Each
+    series is therefore reduced to the first and last poll time of each hour
+    before its hours are put in order, so the busiest series costs no more
+    than the hours it spans.  A silence that lasts at ``as_of`` has no end.
+    """
+    series = [("crypto", raw["ticks"], F.col("pair")), ("github", raw["dev_events"], F.lit("all")),
+              ("weather", raw["weather_obs"], F.col("city"))]
+    hours = None
+    for feed, rows, name in series:
+        part = (rows.filter(F.col("timestamp") <= X.ts_literal(as_of))
+                .groupBy(F.lit(feed).alias("feed"), name.alias("series"), X.hour_of(F.col("timestamp")).alias("hour"))
+                .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("silent_from")))
+        hours = part if hours is None else hours.unionByName(part)
+    following = F.lead("first").over(Window.partitionBy("feed", "series").orderBy("hour"))
+    gaps = hours.withColumn("silent_until", following)
+    micros = F.timestamp_diff("MICROSECOND", F.col("silent_from"), F.coalesce("silent_until", X.ts_literal(as_of)))
+    return (gaps.withColumn("hours_silent", micros / F.lit(3.6e9)).filter(F.col("hours_silent") > limit_hours)
+            .select("feed", "series", "silent_from", "silent_until", "hours_silent"))

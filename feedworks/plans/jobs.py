@@ -183,6 +183,16 @@ def top_developers(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+def repository_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity, contributors and leading contributor per repository."""
+    return A.repository_insights(A.stage_activity(T.dev_events(spark, data_dir)))
+
+
+def weather_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily weather per city with the change against the week before."""
+    return W.weather_trends(T.weather_obs(spark, data_dir))
+
+
 def weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """24-hour city weather summary, exported as Parquet (warmest first)."""
     report = O.export_report(spark, W.weather_summary(T.weather_obs(spark, data_dir),
@@ -201,6 +211,23 @@ def report_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
                               W.weather_summary(T.weather_obs(spark, data_dir), as_of))
 
 
+def scheduled_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheduled run: export the three reports, record the quality checks, return one row of figures."""
+    headlines = P.report_headlines(price_summary(spark, data_dir), top_developers(spark, data_dir),
+                                   weather_summary(spark, data_dir))
+    checks = {"crypto_nulls": "bigint", "github_duplicates": "bigint", "weather_freshness": "double"}
+    values = quality_report(spark, data_dir).agg(
+        *[F.max(F.when(F.col("metric_name") == name, F.col("metric_value"))).cast(kind).alias(name)
+          for name, kind in checks.items()])
+    both = headlines.unionByName(values, allowMissingColumns=True)
+    return both.agg(*[F.max(name).alias(name) for name in both.columns])
+
+
+def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silences of more than 6 hours per pair, per city and in the activity feed."""
+    return P.feed_outages(_raw(spark, data_dir), _as_of(spark))
+
+
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Health rows for the market and activity summaries."""
     return _view(P.feed_health(_daily(spark, data_dir), _activity_mart(spark, data_dir),

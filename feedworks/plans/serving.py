@@ -17,9 +17,7 @@ from pyspark.sql import functions as F
 from feedworks import session as S
 from feedworks.operators import activity as A
 from feedworks.operators import market as M
-from feedworks.operators import quality as Q
 from feedworks.operators import reports as P
-from feedworks.operators import weather as W
 from feedworks.sources import tables as T
 from feedworks.sources import versions
 
@@ -147,28 +145,3 @@ def publish_views(spark: SparkSession, data_dir: str, as_of: datetime | None = N
     spark.sql(VOLATILITY_FUNCTION.format(start=start.isoformat(), end=end.isoformat()))
     published.append(("analyst", "volatility_report", "function", "volatility_report"))
     return spark.createDataFrame(published, "namespace string, name string, kind string, contract string")
-
-
-def scheduled_reports(spark: SparkSession, data_dir: str, out_dir: str,
-                      as_of: datetime | None = None) -> DataFrame:
-    """The scheduled report run: export the three reports, append quality metrics.
-
-    Writes ``price_summary``, ``developer_insights`` and ``weather_analytics``
-    as new Parquet versions under ``out_dir`` (see
-    :mod:`feedworks.sources.versions`), appends the quality report to
-    ``quality_metrics`` (a warning never fails the run), and returns the
-    headline row computed from the exported files.
-    """
-    as_of = S.resolve_as_of(spark, as_of)
-    ticks, events, obs = (T.ticks(spark, data_dir), T.dev_events(spark, data_dir),
-                          T.weather_obs(spark, data_dir))
-    outputs = {"price_summary": M.price_summary(ticks, as_of),
-               "developer_insights": A.top_developers(events, as_of),
-               "weather_analytics": W.weather_summary(obs, as_of)}
-    read = {}
-    for name, df in outputs.items():
-        read[name] = spark.read.parquet(versions.write_version(df, f"{out_dir}/{name}"))
-    Q.quality_report(ticks, events, obs, as_of).write.mode("append").parquet(
-        f"{out_dir}/quality_metrics")
-    return P.report_headlines(read["price_summary"], read["developer_insights"],
-                              read["weather_analytics"])

@@ -55,17 +55,15 @@ def test_refresh_marts_is_repeatable(spark, small):
     assert spark.table("marts.developer_activity").count() == first["developer_activity"]
 
 
-def test_scheduled_reports_export_and_append_metrics(spark, small, scratch):
-    from datetime import datetime
-
-    from feedworks.plans import serving
-    as_of = datetime(2026, 11, 1)
-    headline = serving.scheduled_reports(spark, small, scratch, as_of).collect()[0]
-    serving.scheduled_reports(spark, small, scratch, as_of)
-    from feedworks.sources import versions
-    assert headline["num_coins"] == versions.read_latest(spark, f"{scratch}/price_summary").count()
-    assert spark.read.parquet(f"{scratch}/quality_metrics").count() == 6
-    assert headline == jobs.report_headlines(spark, small).collect()[0]
+def test_scheduled_reports_repeat_and_append_metrics(spark, small):
+    from feedworks.plans import outputs
+    metrics = lambda: outputs.read_table_or_none(spark, "data_quality_metrics").count()
+    first = jobs.scheduled_reports(spark, small).collect()[0]
+    before = metrics()
+    assert jobs.scheduled_reports(spark, small).collect()[0] == first
+    assert metrics() == before + 3
+    assert first[:7] == jobs.report_headlines(spark, small).collect()[0]
+    assert first["crypto_nulls"] == jobs.null_rows(spark, small).first()[0]
 
 
 def test_jobs_write_their_outputs(spark, small):
