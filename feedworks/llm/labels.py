@@ -24,11 +24,11 @@ def training_labels(labels: DataFrame, name: str) -> DataFrame:
     return labels.select("doc_id", F.col(name).alias("label")).filter(~held_out() & F.col("label").isin(0, 1))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The text and label of every labelled document.
+def likely_labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The labelled documents and few others, as doc_id and text.
 
-    A 4 MB Bloom filter of the labelled ids runs over the documents first, so the
-    join shuffles the labelled texts and few others, not the corpus.
+    A 4 MB Bloom filter of the labelled ids picks them without a shuffle, so that a
+    join with the labels moves little more than what they need.
     """
     table = docs.sparkSession.sparkContext.broadcast(
         bloom.build(labels.select(F.xxhash64("doc_id").alias("hash")), FILTER_BLOCKS))
@@ -38,5 +38,4 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
         for part in parts:
             yield pd.Series(bloom.may_contain(table.value, part.to_numpy()))
 
-    likely = docs.select("doc_id", "text").filter(labelled(F.xxhash64("doc_id")))
-    return likely.join(labels, "doc_id").select("text", "label")
+    return docs.select("doc_id", "text").filter(labelled(F.xxhash64("doc_id")))
