@@ -49,25 +49,25 @@ def source_targets(sizes: DataFrame) -> DataFrame:
         (MAX_REPEATS * F.col("source_size")).cast("double"), F.col("_weight") * level).alias("target"))
 
 
-def queued(docs: DataFrame, n: int) -> DataFrame:
+def queued(docs: DataFrame, sizes: DataFrame, n: int) -> DataFrame:
     """Add ``source_size``, ``target`` and ``_sent``: words its source has sent after this document.
 
-    ``docs`` comes from :func:`measured` and has about n rows. Running totals are
-    taken within about sqrt(n) slices of each source's shuffled order and shifted by
-    the earlier slices' totals, so no task holds a whole source.
+    ``docs`` comes from :func:`measured` and has n rows; ``sizes`` holds the same rows
+    without their wide columns. Running totals are taken within about sqrt(n) slices of
+    each source's shuffled order and shifted by the earlier slices' totals, so no task
+    holds a whole source. The join and the running totals share one shuffle.
     """
-    docs = docs.withColumn("_slice", F.pmod("_key", F.lit(math.isqrt(n) + 1)))
-    slices = docs.groupBy("source", "_slice").agg(F.sum("size").alias("_in_slice"))
+    part = {"_name": F.coalesce(F.concat(F.lit("="), "source"), F.lit("")),
+            "_slice": F.pmod("_key", F.lit(math.isqrt(n) + 1))}
+    slices = sizes.withColumns(part).groupBy("source", *part).agg(F.sum("size").alias("_in_slice"))
     targets = source_targets(slices.groupBy("source").agg(F.sum("_in_slice").alias("source_size")))
     earlier = F.sum("_in_slice").over(Window.partitionBy("source").orderBy("_slice")) - F.col("_in_slice")
     shifts = slices.withColumn("_before", earlier).alias("s").join(
         targets.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source"))).select(
-        F.col("s.source").alias("_source"), F.col("_slice").alias("_of"), "_before", "source_size", "target")
-    joined = docs.drop("source_size", "target").join(
-        shifts, (F.col("_slice") == F.col("_of")) & F.col("source").eqNullSafe(F.col("_source")))
-    order = Window.partitionBy("source", "_slice").orderBy("_key", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    return joined.withColumn("_sent", F.sum("size").over(order) + F.col("_before")).drop(
-        "_slice", "_of", "_source", "_before")
+        *part, "_before", "source_size", "target")
+    joined = docs.drop("source_size", "target").withColumns(part).join(shifts, list(part))
+    order = Window.partitionBy(*part).orderBy("_key", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    return joined.withColumn("_sent", F.sum("size").over(order) + F.col("_before")).drop(*part, "_before")
 
 
 def finish_times():
@@ -104,10 +104,11 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     source is a source of its own, equal finish times are taken or left together,
     and an empty table stays empty.
     """
-    n = docs.count()
-    queue = queued(measured(docs.select(F.struct("*").alias("_row"), "doc_id", "text", "source")).drop("text"), n)
-    end = cut_off(queue, n)
-    turns = queue.filter("size > 0").select("_row", F.explode(finish_times()).alias("_finish"))
+    rows = measured(docs.select(F.struct("*").alias("_row"), "doc_id", "text", "source")).drop("text")
+    sizes = stored(rows.drop("_row"), "mixing")
+    n = sizes.count()
+    end = cut_off(queued(sizes, sizes, n), n)
+    turns = queued(rows, sizes, n).filter("size > 0").select("_row", F.explode(finish_times()).alias("_finish"))
     return turns.filter(F.col("_finish") <= end).orderBy("_finish").select("_row.*")
 
 
@@ -116,7 +117,7 @@ def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
     docs = corpus_table(spark, base, "documents")
     sizes = stored(measured(docs.select("doc_id", "text", "source")).drop("text"), "mixing")
     n = sizes.count()
-    queue = queued(sizes, n)
+    queue = queued(sizes, sizes, n)
     end = cut_off(queue, n)
     taken = F.size(F.filter(finish_times(), lambda finish: finish <= end)) * F.col("size")
     return queue.select("doc_id", "size", "source_size", "target",
