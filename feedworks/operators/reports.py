@@ -74,9 +74,10 @@ def _kpi_counts(daily: DataFrame, activity: DataFrame, as_of: datetime, approxim
     recent = activity.filter(F.col("activity_date") > start)
     if approximate:
         # DataSketches HLL with 2^16 buckets: exact below a few thousand values
-        # (list and set modes), about 0.4 % error above.
+        # (list and set modes), about 0.4 % error above.  The sketch skips empty
+        # strings, so every value gets a prefix; NULL stays NULL.
         def distinct(c):
-            return F.expr(f"hll_sketch_estimate(hll_sketch_agg({c}, 16))")
+            return F.expr(f"hll_sketch_estimate(hll_sketch_agg(concat('=', {c}), 16))")
     else:
         def distinct(c):
             return F.count_distinct(c)

@@ -134,6 +134,14 @@ def test_approx_kpis_are_exact_at_small_counts(spark, sf001):
     assert approx["Data Volume"] == float(exact["Data Volume"].replace(",", ""))
 
 
+def test_approx_kpis_count_an_empty_name_but_no_null(spark):
+    day = datetime(2026, 10, 31)
+    daily = spark.createDataFrame([("", 1), ("a", 2), ("a", 3), (None, 4)], "coin string, data_points long")
+    activity = spark.createDataFrame([("", day.date()), ("b", day.date()), (None, day.date())], "actor string, activity_date date")
+    got = {r["metric"]: float(r["value"]) for r in P.approx_kpi_dashboard(daily, activity, datetime(2026, 11, 1)).collect()}
+    assert got == {"Data Volume": 10, "Active Cryptocurrencies": 2, "Developer Activity": 2}
+
+
 def test_append_raw_stamps_insert_time_and_keeps_types(spark, sf001, scratch):
     path = f"{scratch}/raw_weather"
     obs = T.weather_obs(spark, sf001).drop("created_at")
