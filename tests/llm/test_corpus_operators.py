@@ -164,3 +164,28 @@ def test_classifiers_hold_on_unseen_labels(spark, sf001, query, column):
     seen = query(spark, sf001).filter("held_out").join(labels, "doc_id").collect()
     assert len(seen) > 50
     assert sum(r["predicted"] == r[column] for r in seen) >= 0.95 * len(seen)
+
+
+def test_expressions_of_few_texts_count_in_a_large_corpus(spark):
+    counts = spark.createDataFrame([("usual", 90_000_000, 9_000_000), ("seldom", 0, 100)], "word string, ordinary long, toxic long")
+    assert [r["word"] for r in toxicity.level(counts, "word")[0].collect()] == ["seldom"]
+
+
+def labelled_texts(toxic, ordinary):
+    """Texts and labels made up for the test; "vile" and "nasty" stand for insults."""
+    r = random.Random(11)
+    words = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in "lmnrst"]
+    return [(i, sentence(r, words, 40) + " vile nasty" * (i < toxic), int(i < toxic)) for i in range(toxic + ordinary)]
+
+
+def test_joined_and_held_toxicity_models_agree(spark, monkeypatch):
+    docs = spark.createDataFrame([*labelled_texts(20, 160), (500, None, None), (501, "", None), (501, "", None)],
+                                 "doc_id long, text string, label int")
+    labels = docs.select("doc_id", "label").dropna()
+    scores = []
+    for held in (toxicity.HELD_ENTRIES, -1):
+        monkeypatch.setattr(toxicity, "HELD_ENTRIES", held)
+        rows = toxicity.with_toxicity(docs, toxicity.train(docs, labels)).collect()
+        scores.append([r["score"] for r in sorted(rows, key=lambda r: r["doc_id"])])
+    assert scores[0] == pytest.approx(scores[1]) and len(scores[0]) == 183
+    assert min(scores[0][:20]) > 0.5 > max(scores[0][20:180])
