@@ -189,3 +189,10 @@ def test_joined_and_held_toxicity_models_agree(spark, monkeypatch):
         scores.append([r["score"] for r in sorted(rows, key=lambda r: r["doc_id"])])
     assert scores[0] == pytest.approx(scores[1]) and len(scores[0]) == 183
     assert min(scores[0][:20]) > 0.5 > max(scores[0][20:180])
+
+
+@pytest.mark.parametrize("toxic, ordinary", [(90, 90), (150, 30)])
+def test_toxicity_is_told_apart_whatever_the_balance_of_labels(spark, toxic, ordinary):
+    docs = spark.createDataFrame(labelled_texts(toxic, ordinary), "doc_id long, text string, label int")
+    scored = toxicity.with_toxicity(docs, toxicity.train(docs, docs.select("doc_id", "label"))).collect()
+    assert all((r["score"] >= 0.5) == r["label"] for r in scored)
