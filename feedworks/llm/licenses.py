@@ -1,8 +1,8 @@
 """Licence texts in documents, recognised sentence by sentence.
 
-Known licence sentences have identifiers. A document's sentences are normalised
-and looked up, and the identifiers found, in order, are matched with rules: each
-rule names a licence by the sentences that make it up.
+Known licence sentences have identifiers. They are searched for in a document's
+words, and the identifiers found, in order, are matched with rules: each rule
+names a licence by the sentences that make it up.
 """
 
 from __future__ import annotations
@@ -60,29 +60,27 @@ RULES = [
     ("CC-BY-4.0", "name", ["cc-by-work"]),
 ]
 
-#: Every sentence above holds one of these; documents and sentences without them are passed over.
+#: Every sentence above holds one of these; documents without them are passed over.
 CUES = r"(?i)licen[cs]e|copyright|warranty|permission|redistribut"
-#: A sentence ends at a full stop, question or exclamation mark before white space, or at an empty line.
-BREAK = r"(?<=[.!?])\s+|\n\s*\n"
+#: Comment marks made of letters; all others are no words and fall away with the punctuation.
+COMMENT_WORDS = r"(?im)^[ \t]*(?:rem|dnl)\b"
 
 
-def normalised(sentence: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
+def normalised(text: Column) -> Column:
+    return F.trim(F.regexp_replace(F.lower(F.regexp_replace(text, COMMENT_WORDS, " ")), "[^a-z0-9]+", " "))
 
 
 def with_sentence_ids(docs: DataFrame) -> DataFrame:
     """Keep documents with known licence sentences and add their identifiers in text order as ``sentences``.
 
-    A sentence that is not known as a whole is looked up line by line, so a licence
-    line is found beside lines that end without a full stop.
+    Sentences are found wherever they stand, also wrapped over the lines of a source
+    comment. Where one begins like another, the longer one counts.
     """
-    known = F.create_map(*[F.lit(x) for name, text in SENTENCES.items()
-                           for x in (re.sub("[^a-z0-9]+", " ", text.lower()).strip(), name)])
-    find = lambda part: F.try_element_at(known, normalised(part))
-    cued = F.filter(F.split("text", BREAK), lambda s: s.rlike(CUES))
-    ids = F.flatten(F.transform(cued, lambda s: F.when(find(s).isNotNull(), F.array(find(s))).otherwise(
-        F.transform(F.split(s, "\n"), find))))
-    return (docs.filter(F.col("text").rlike(CUES)).withColumn("sentences", F.filter(ids, lambda i: i.isNotNull()))
+    known = {re.sub("[^a-z0-9]+", " ", text.lower()).strip(): name for name, text in SENTENCES.items()}
+    any_known = rf"\b(?:{'|'.join(sorted(known, key=len, reverse=True))})\b"
+    names = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
+    found = F.regexp_extract_all(normalised(F.col("text")), F.lit(any_known), F.lit(0))
+    return (docs.filter(F.col("text").rlike(CUES)).withColumn("sentences", F.transform(found, lambda s: names[s]))
             .filter(F.size("sentences") > 0))
 
 

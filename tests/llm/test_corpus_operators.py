@@ -196,3 +196,18 @@ def test_toxicity_is_told_apart_whatever_the_balance_of_labels(spark, toxic, ord
     docs = spark.createDataFrame(labelled_texts(toxic, ordinary), "doc_id long, text string, label int")
     scored = toxicity.with_toxicity(docs, toxicity.train(docs, docs.select("doc_id", "label"))).collect()
     assert all((r["score"] >= 0.5) == r["label"] for r in scored)
+
+
+@pytest.mark.parametrize("mark", ["#", " *", "//", "REM", ""])
+def test_licence_headers_are_found_in_source_comments(spark, mark):
+    apache = ["Copyright 2020 Some Authors", "", 'Licensed under the Apache License, Version 2.0 (the "License");',
+              "you may not use this file except in compliance with the License.", "You may obtain a copy of the License at", "",
+              "    http://www.apache.org/licenses/LICENSE-2.0", "", "Unless required by applicable law or agreed to in writing, software",
+              'distributed under the License is distributed on an "AS IS" BASIS,',
+              "WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.",
+              "See the License for the specific language governing permissions and", "limitations under the License."]
+    gpl = ["Copyright (C) 2020 Some Authors", "", *". ".join(licenses.SENTENCES[k] for k in ("gpl3-terms", "gpl-warranty", "gpl-see"))
+           .replace(" under ", "\nunder ").split("\n")]
+    texts = ["\n".join(f"{mark} {line}" for line in lines) + "\nimport os\n" for lines in (apache, gpl)]
+    got = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["license"], r["extent"]) for r in got} == {(0, "Apache-2.0", "notice"), (1, "GPL-3.0-or-later", "notice")}
