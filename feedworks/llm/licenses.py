@@ -39,6 +39,18 @@ SENTENCES = {
     "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
     "cc-by-nc-named": "Licensed under CC BY-NC 4.0",
     "cc-by-named": "Licensed under CC BY 4.0",
+    "cc-by-sa-named": "Licensed under CC BY-SA 4.0",
+    "cc-by-sa-work": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+    "cc0-named": "Licensed under CC0 1.0",
+    "cc0-waiver": "has waived all copyright and related or neighboring rights to",
+    "lgpl21-terms": "is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version",
+    "lgpl3-terms": "is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "lgpl3-named": "licensed under the GNU Lesser General Public License, version 3",
+    "agpl3-terms": "is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "agpl3-named": "licensed under the GNU Affero General Public License, version 3",
+    "mpl-terms": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "mpl-named": "Licensed under the Mozilla Public License, version 2.0",
+    "reserved": "All rights reserved",
     "cc-by-work": "This work is licensed under a Creative Commons Attribution 4.0 International License",
 }
 
@@ -58,10 +70,25 @@ RULES = [
     ("CC-BY-NC-4.0", "name", ["cc-by-nc-named"]),
     ("CC-BY-4.0", "name", ["cc-by-named"]),
     ("CC-BY-4.0", "name", ["cc-by-work"]),
+    ("CC-BY-SA-4.0", "name", ["cc-by-sa-named"]),
+    ("CC-BY-SA-4.0", "name", ["cc-by-sa-work"]),
+    ("CC0-1.0", "name", ["cc0-named"]),
+    ("CC0-1.0", "notice", ["cc0-waiver"]),
+    ("LGPL-2.1-or-later", "notice", ["lgpl21-terms"]),
+    ("LGPL-3.0-or-later", "notice", ["lgpl3-terms"]),
+    ("LGPL-3.0-only", "name", ["lgpl3-named"]),
+    ("AGPL-3.0-or-later", "notice", ["agpl3-terms"]),
+    ("AGPL-3.0-only", "name", ["agpl3-named"]),
+    ("MPL-2.0", "notice", ["mpl-terms"]),
+    ("MPL-2.0", "name", ["mpl-named"]),
+    ("All-rights-reserved", "name", ["reserved"]),
 ]
 
 #: Every sentence above holds one of these; documents without them are passed over.
-CUES = r"(?i)licen[cs]e|copyright|warranty|permission|redistribut"
+CUES = r"(?i)licen[cs]e|copyright|warranty|permission|redistribut|reserved"
+#: The licence expression of an SPDX line, and what in it is no licence.
+SPDX = r"SPDX-License-Identifier:\s*(\(*[A-Za-z0-9][\w.+-]*\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]+\)*)*)"
+NO_LICENSE = r"\s+WITH\s+[\w.+-]+|[()]|[.-]+$"
 #: Comment marks made of letters; all others are no words and fall away with the punctuation.
 COMMENT_WORDS = r"(?im)^[ \t]*(?:rem|dnl)\b"
 
@@ -71,7 +98,7 @@ def normalised(text: Column) -> Column:
 
 
 def with_sentence_ids(docs: DataFrame) -> DataFrame:
-    """Keep documents with known licence sentences and add their identifiers in text order as ``sentences``.
+    """Keep documents that may state a licence and add the known sentences' identifiers, in text order, as ``sentences``.
 
     Sentences are found wherever they stand, also wrapped over the lines of a source
     comment. Where one begins like another, the longer one counts.
@@ -80,8 +107,15 @@ def with_sentence_ids(docs: DataFrame) -> DataFrame:
     any_known = rf"\b(?:{'|'.join(sorted(known, key=len, reverse=True))})\b"
     names = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
     found = F.regexp_extract_all(normalised(F.col("text")), F.lit(any_known), F.lit(0))
-    return (docs.filter(F.col("text").rlike(CUES)).withColumn("sentences", F.transform(found, lambda s: names[s]))
-            .filter(F.size("sentences") > 0))
+    return docs.filter(F.col("text").rlike(CUES)).withColumn("sentences", F.transform(found, lambda s: names[s]))
+
+
+def spdx_licenses(text: Column) -> Column:
+    """The licences named in SPDX lines, each as a rule that is met."""
+    expressions = F.regexp_extract_all(text, F.lit(SPDX), F.lit(1))
+    named = F.flatten(F.transform(expressions, lambda e: F.split(F.regexp_replace(e, NO_LICENSE, ""), r"\s+(?:AND|OR)\s+")))
+    return F.transform(F.array_distinct(named), lambda name: F.struct(
+        name.alias("license"), F.lit("name").alias("extent"), F.array(F.lit("spdx")).alias("sentences")))
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
@@ -90,14 +124,14 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     The sentences of a rule must follow each other, with any other text but no other
     licence sentence between them. A document that states several licences has
     several rows; one that states a licence twice has one. Null and empty texts and
-    texts without licences have none. Repeated rows are reported once each.
+    texts without licences have none. Reserved rights count as a licence. Repeated rows are reported once each.
     """
     rules = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(extent).alias("extent"),
                                F.array(*map(F.lit, ids)).alias("sentences")) for name, extent, ids in RULES])
     joined = lambda ids: F.concat(F.lit(" "), F.array_join(ids, " "), F.lit(" "))
     found = with_sentence_ids(docs.select("doc_id", "text"))
     met = F.filter(rules, lambda rule: F.contains(joined(F.col("sentences")), joined(rule["sentences"])))
-    return found.select("doc_id", F.explode(met).alias("rule")).select("doc_id", "rule.*")
+    return found.select("doc_id", F.explode(F.concat(met, spdx_licenses(F.col("text")))).alias("rule")).select("doc_id", "rule.*")
 
 
 def document_licenses(spark: SparkSession, base: str) -> DataFrame:

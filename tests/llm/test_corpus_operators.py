@@ -211,3 +211,14 @@ def test_licence_headers_are_found_in_source_comments(spark, mark):
     texts = ["\n".join(f"{mark} {line}" for line in lines) + "\nimport os\n" for lines in (apache, gpl)]
     got = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {(r["doc_id"], r["license"], r["extent"]) for r in got} == {(0, "Apache-2.0", "notice"), (1, "GPL-3.0-or-later", "notice")}
+
+
+def test_reserved_rights_and_further_licences_are_named(spark):
+    texts = {"Some words.\nAll rights reserved.": {"All-rights-reserved"}, "Licensed under CC BY-SA 4.0.": {"CC-BY-SA-4.0"},
+             "# SPDX-License-Identifier: (MIT OR Apache-2.0) AND GPL-2.0-only WITH Classpath-exception-2.0": {"MIT", "Apache-2.0", "GPL-2.0-only"},
+             "/* SPDX-License-Identifier: BSD-3-Clause */": {"BSD-3-Clause"}, "A reserved reader.": set(),
+             **{f"This library {licenses.SENTENCES[k]}.": {name} for k, name in (
+                 ("lgpl21-terms", "LGPL-2.1-or-later"), ("agpl3-terms", "AGPL-3.0-or-later"))},
+             licenses.SENTENCES["mpl-terms"]: {"MPL-2.0"}, "Licensed under CC0 1.0": {"CC0-1.0"}}
+    got = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["license"]) for r in got} == {(i, name) for i, names in enumerate(texts.values()) for name in names}
