@@ -27,7 +27,7 @@ BLOCKS = set("address article aside blockquote body caption center dd details di
              "figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section "
              "summary table tbody td tfoot th thead tr ul".split())
 #: Elements that never hold article text.
-SKIPPED = set("aside audio button canvas dialog fieldset footer form head header iframe menu nav noscript object "
+SKIPPED = set("aside audio button canvas dialog fieldset footer head header iframe menu nav noscript object "
               "script select style svg template textarea title video".split())
 #: Words in class, id or role that mark page furniture, adverts, notices and reader comments.
 FURNITURE = set("ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary "
@@ -41,6 +41,8 @@ SELF_ENDING = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}
                "th": {"td", "th", "tr"}}
 SCOPES = {"ul", "ol", "dl", "table"}
 
+#: A form with fewer characters than FORM_TEXT in lines of at least FORM_LINE only asks for input.
+FORM_TEXT, FORM_LINE = 300, 40
 SPREAD = 1.0
 SPACE = re.compile(r"\s+")
 MARKED_SECTION = re.compile(r"<!\[(?!CDATA\[)[^>]*>")
@@ -69,13 +71,14 @@ class PageLines(HTMLParser):
         self.lines: list[tuple[str, int, tuple]] = []
         self.open: list[tuple[str, int, bool]] = [("", 0, False)]
         self.articles: set[int] = set()
+        self.forms: set[int] = set()
         self.text: list[str] = []
         self.count = self.tags = 0
 
     def end_line(self):
         text = SPACE.sub(" ", "".join(self.text)).strip()
         if text:
-            self.lines.append((text, max(1, self.tags), tuple(n for _, n, _ in self.open)))
+            self.lines.append((text, self.tags, tuple(n for _, n, _ in self.open)))
             self.tags = 0
         self.text.clear()
 
@@ -94,9 +97,12 @@ class PageLines(HTMLParser):
         self.tags += 1
         if tag not in VOID:
             self.count += 1
-            self.open.append((tag, self.count, self.open[-1][2] or _is_furniture(tag, attrs)))
+            label = tag == "label" and any(name == "form" for name, _, _ in self.open)
+            self.open.append((tag, self.count, self.open[-1][2] or label or _is_furniture(tag, attrs)))
             if tag in ("article", "main"):
                 self.articles.add(self.count)
+            elif tag == "form":
+                self.forms.add(self.count)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -119,6 +125,26 @@ class PageLines(HTMLParser):
             self.text.append(data)
 
 
+def content_lines(page: PageLines) -> list:
+    """The page's lines without those of forms that only ask for input, whose tags count for the next line.
+
+    A form that holds an article or running text stays, as some pages wrap their whole body in one.
+    """
+    size = dict.fromkeys(page.forms, 0)
+    for text, _, path in page.lines:
+        for form in page.forms.intersection(path):
+            in_article = any(element > form for element in page.articles.intersection(path))
+            size[form] += FORM_TEXT if in_article else len(text) if len(text) >= FORM_LINE else 0
+    dropped = {form for form, length in size.items() if length < FORM_TEXT}
+    lines, tags = [], 0
+    for text, count, path in page.lines:
+        tags += count
+        if dropped.isdisjoint(path):
+            lines.append((text, max(1, tags), path))
+            tags = 0
+    return lines
+
+
 def marked_lines(lines: list) -> np.ndarray:
     """Which lines are dense in text after smoothing: at least half the mean ratio."""
     ratio = np.array([len(text) / tags for text, tags, _ in lines])
@@ -140,9 +166,10 @@ def main_text(html: str | None) -> str:
     page.feed(MARKED_SECTION.sub("", html))
     page.close()
     page.end_line()
-    if not page.lines:
+    lines = content_lines(page)
+    if not lines:
         return ""
-    marked = [line for line, dense in zip(page.lines, marked_lines(page.lines)) if dense]
+    marked = [line for line, dense in zip(lines, marked_lines(lines)) if dense]
     weight: dict[int, int] = {}
     for text, _, path in marked:
         for element in path:
@@ -152,7 +179,7 @@ def main_text(html: str | None) -> str:
     region = max(articles) if articles else max(e for e, w in weight.items() if w == total)
     if not articles and len(marked) == 1 and len(marked[0][2]) > 2:
         region = marked[0][2][-2]
-    return "\n".join(text for text, _, path in page.lines if region in path)
+    return "\n".join(text for text, _, path in lines if region in path)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

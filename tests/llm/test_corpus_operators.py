@@ -222,3 +222,12 @@ def test_reserved_rights_and_further_licences_are_named(spark):
              licenses.SENTENCES["mpl-terms"]: {"MPL-2.0"}, "Licensed under CC0 1.0": {"CC0-1.0"}}
     got = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {(r["doc_id"], r["license"]) for r in got} == {(i, name) for i, names in enumerate(texts.values()) for name in names}
+
+
+@pytest.mark.parametrize("tag, repeats", [("article", 1), ("div", 12)])
+def test_main_text_of_a_page_wrapped_in_a_form(tag, repeats):
+    lines = ["This is a long line of running text in the page."] * repeats
+    page = (f"<body><form id='aspnetForm'><label>Name</label><input><select><option>One</select><{tag}>"
+            f"{''.join(f'<p>{line}</p>' for line in lines)}</{tag}><button>Send</button></form></body>")
+    assert html_text.main_text(page) == "\n".join(lines)
+    assert html_text.main_text("<body><form><p>Your address will not be shown to anyone.</p><input></form></body>") == ""
