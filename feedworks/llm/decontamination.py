@@ -24,10 +24,10 @@ from feedworks.llm.words import word_hashes
 
 #: An item counts as leaked if a passage is within this many edits per word of the item.
 EDITS_PER_WORD = 0.2
-#: Shorter items do not identify a leak and are not searched.
+#: Shorter items are found by their exact word sequence only; single words do not identify a leak.
 MIN_WORDS = 8
-#: Hash tables. One finds an item with a fifth of its words edited with a chance of about 0.3, so all
-#: together find it with one above 0.99; fewer edits are easier.
+#: Hash tables. All see the same edits, so some items with nearly a fifth of their words edited are
+#: missed, short ones most; fewer edits are easier.
 ROUNDS = 16
 #: Sampled places of a walk of so many steps; the first is always the start.
 SAMPLES, STEPS = 5, 11
@@ -67,6 +67,11 @@ class LeakFinder:
 
     def __init__(self, items: list[tuple[int, str]]):
         self.items = [(i, words) for i, text in items if len(words := word_hashes(text)) >= MIN_WORDS]
+        self.short: dict[int, dict[tuple, list]] = {}
+        for i, text in items:
+            words = tuple(word_hashes(text).tolist())
+            if 2 <= len(words) < MIN_WORDS:
+                self.short.setdefault(len(words), {}).setdefault(words, []).append(i)
         random = np.random.default_rng(SEED)
         common = Counter(word for _, words in self.items for word in set(words.tolist()))
         self.rounds = []
@@ -107,10 +112,34 @@ class LeakFinder:
                 start, at, word, key = start[kept], at[kept], word[kept], key[kept]
         return start, key
 
+    def find_short(self, words: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(text, item, 0) for every item under MIN_WORDS words that a text holds word for word."""
+        for length, items in self.short.items():
+            keys = self.sequence_keys(np.array(list(items), np.uint64).ravel(), length)[::length]
+            found = self.sequence_keys(words, length)
+            at = np.flatnonzero(np.isin(found, keys))
+            text = np.searchsorted(ends, at, "right")
+            inside = at + length <= ends[np.minimum(text, len(ends) - 1)]
+            at, text = at[inside], text[inside]
+            _, first = np.unique(np.column_stack([text.astype(np.uint64), found[at]]), axis=0, return_index=True)
+            for k in first.tolist():
+                for item in items.get(tuple(words[at[k]:at[k] + length].tolist()), ()):
+                    yield int(text[k]), item, 0
+
+    @staticmethod
+    def sequence_keys(words: np.ndarray, length: int) -> np.ndarray:
+        """One key for the ``length`` words from each place on."""
+        places = max(0, len(words) - length + 1)
+        key = words[:places].copy()
+        for k in range(1, length):
+            key = (key ^ (key >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + words[k:k + places]
+        return key
+
     def find(self, texts: list[np.ndarray]) -> Iterator[tuple[int, int, int]]:
         """(text, item, edits) for every item that leaked into a text, with its fewest edits."""
         ends = np.cumsum([len(t) for t in texts])
         words = np.concatenate([*texts, np.zeros(STEPS, np.uint64)])
+        yield from self.find_short(words[:-STEPS], ends)
         tried, found, mark = set(), {}, (words[:-STEPS] >> np.uint64(44)).astype(np.int64)
         for steps, bits, offsets, first, second, table, keys in self.rounds:
             at, key = self.walk(words, np.flatnonzero(first[mark]), steps, bits, second)
@@ -158,8 +187,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each document and benchmark item found in it: doc_id, item_id and the fewest edits.
 
     ``docs`` needs doc_id and text, ``benchmark`` item_id and text. Null and empty
-    texts leak nothing, items under MIN_WORDS words are not searched, repeated rows
-    are reported once each, and empty tables give an empty result.
+    texts leak nothing, items under MIN_WORDS words must occur word for word, those
+    of one word are not searched, repeated rows are reported once each, and empty
+    tables give an empty result.
     """
     result = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, edits int")
     for finder in leak_finders(benchmark):

@@ -231,3 +231,11 @@ def test_main_text_of_a_page_wrapped_in_a_form(tag, repeats):
             f"{''.join(f'<p>{line}</p>' for line in lines)}</{tag}><button>Send</button></form></body>")
     assert html_text.main_text(page) == "\n".join(lines)
     assert html_text.main_text("<body><form><p>Your address will not be shown to anyone.</p><input></form></body>") == ""
+
+
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    items = spark.createDataFrame([(1, "Who wrote Faust?"), (2, "What is the capital of France?"), (3, "the")], "item_id long, text string")
+    texts = ["He asked: who wrote  Faust? Then: who wrote Faust?", "What is the capital of France?", "what is the capital of", "France? who wrote", "Faust?", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    assert sorted(map(tuple, decontamination.find_leaks(docs, items).collect())) == [(0, 1, 0), (1, 2, 0)]
+    assert sorted(r["doc_id"] for r in decontamination.without_leaks(docs, items).collect()) == [2, 3, 4, 5]
