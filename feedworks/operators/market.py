@@ -86,16 +86,29 @@ def _ma_values(periods: Sequence[int]) -> list[Column]:
     return [X.ratio(F.col(_sum_col(n)), F.col(_cnt_col(n))).alias(f"ma_{n}") for n in periods]
 
 
+#: Parts of a volume-weighted price and the decimals that hold their sums.
+VWAP_TERMS = {"whole": "decimal(37,8)", "rest": "decimal(37,16)", "volume": "decimal(30,8)"}
+
+
+def _vwap_terms() -> dict[str, Column]:
+    """Price times whole volume, price times the rest of the volume, and volume.
+
+    One product of the two decimals would need 41 digits, so Spark would cut its last ones,
+    which is most of what a small price and volume have.
+    """
+    whole = F.floor("volume").cast("decimal(12,0)")
+    return {"whole": F.col("price") * whole,
+            "rest": F.col("price") * (F.col("volume") - whole).cast("decimal(9,8)"), "volume": F.col("volume")}
+
+
 def _vwap_offsets(rows: DataFrame, part: list[str], broadcast: bool) -> DataFrame:
-    """Exclusive prefix of price*volume and volume over earlier blocks of a (pair, date)."""
+    """Sums of the price's parts over earlier blocks of a (pair, date)."""
     per_block = (rows.groupBy(*part)
-                 .agg(F.sum(F.col("price") * F.col("volume")).alias("_bpv"),
-                      F.sum("volume").alias("_bv")))
+                 .agg(*[F.sum(value).alias(f"_b{name}") for name, value in _vwap_terms().items()]))
     day_keys = PAIR + ["_date"]
     earlier = (Window.partitionBy(*day_keys).orderBy(B.BLOCK_SEG, B.BLOCK)
                .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = per_block.select(*part, F.sum("_bpv").over(earlier).alias("_opv"),
-                               F.sum("_bv").over(earlier).alias("_ov"))
+    offsets = per_block.select(*part, *[F.sum(f"_b{name}").over(earlier).alias(f"_o{name}") for name in VWAP_TERMS])
     return join_null_safe(rows, offsets, part, broadcast_right=broadcast)
 
 
@@ -141,15 +154,15 @@ def _windows(rows: DataFrame, part: list[str], periods: Sequence[int], vwap: boo
         vpart = part + ["_date"]
         wv = (Window.partitionBy(*vpart).orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        out = out.select("*", F.sum(F.col("price") * F.col("volume")).over(wv).alias("_rpv"),
-                         F.sum("volume").over(wv).alias("_rv"))
+        out = out.select("*", *[F.sum(value).over(wv).alias(f"_r{name}") for name, value in _vwap_terms().items()])
         if context:
             out = _vwap_offsets(out, vpart, broadcast)
         else:
-            out = out.withColumn("_opv", F.lit(None)).withColumn("_ov", F.lit(None))
-        pv = _add_nullable(F.col("_opv"), F.col("_rpv"), "decimal(37,13)")
-        v = _add_nullable(F.col("_ov"), F.col("_rv"), "decimal(30,8)")
-        out = out.withColumn("vwap", X.ratio(pv, v)).drop("_date", "_rpv", "_rv", "_opv", "_ov")
+            out = out.select("*", *[F.lit(None).alias(f"_o{name}") for name in VWAP_TERMS])
+        whole, rest, volume = (_add_nullable(F.col(f"_o{name}"), F.col(f"_r{name}"), dtype)
+                               for name, dtype in VWAP_TERMS.items())
+        out = out.withColumn("vwap", F.try_divide(whole.cast("double") + rest.cast("double"), volume.cast("double")))
+        out = out.drop("_date", *[f"_{side}{name}" for side in "ro" for name in VWAP_TERMS])
     return out
 
 

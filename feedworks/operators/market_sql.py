@@ -188,3 +188,18 @@ FROM ({DAILY_PRICE_SUMMARY_SQL}) d
 WHERE CAST(day AS DATE) BETWEEN DATE '2026-10-25' AND DATE '2026-11-01' AND volatility > 0.05
 GROUP BY coin ORDER BY avg_volatility DESC
 """
+
+COMPARE_SHARPE_RATIOS_SQL = f"""
+WITH daily AS MATERIALIZED (SELECT coin, day, avg_price FROM ({DAILY_PRICE_SUMMARY_SQL}) d WHERE coin IS NOT NULL),
+returns AS (
+  SELECT coin, lookback_days, (lead(avg_price) OVER (PARTITION BY coin, lookback_days ORDER BY day) - avg_price)
+                              / nullif(avg_price, 0) AS daily_return
+  FROM daily, (VALUES (7), (14), (30)) AS t(lookback_days)
+  WHERE day > TIMESTAMP '2026-11-01 00:00:00' - to_days(lookback_days))
+SELECT c.coin, c.lookback_days,
+       CASE WHEN count(daily_return) >= 2 AND stddev_samp(daily_return) <> 0
+            THEN avg(daily_return) / stddev_samp(daily_return) * sqrt(365) END AS sharpe_ratio
+FROM (SELECT DISTINCT coin, lookback_days FROM daily, (VALUES (7), (14), (30)) AS t(lookback_days)) c
+LEFT JOIN returns r ON r.coin = c.coin AND r.lookback_days = c.lookback_days
+GROUP BY c.coin, c.lookback_days
+"""

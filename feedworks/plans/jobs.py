@@ -339,26 +339,21 @@ def flatten_weather_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def insert_new_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill event ids the stored activity lacks from landed responses; first write wins.
+    """Events of landed responses whose id the stored activity lacks; the first of each id counts.
 
-    Added rows are appended, with an insert time, to a backfill table that
-    extends the stored activity under ``data_dir``; ids already stored there
-    or in the backfill are skipped, so a re-run appends nothing.  Returns
-    every row backfilled for that stored table.
+    They are appended, with an insert time, to a backfill table that extends the stored
+    activity under ``data_dir``. A re-run returns the same rows and appends nothing.
     """
     events = RESP.flatten_activity_responses(T.api_responses(spark, data_dir))
     columns = ["id", "event_type", "actor", "repo", "created_at", "timestamp", "response_id",
                "position"]
     table = f"backfilled_activity/{O.key_of(data_dir)}"
-    known = T.dev_events(spark, data_dir).select("id")
-    previous = O.read_table_or_none(spark, table)
-    if previous is not None:
-        known = known.unionByName(previous.select("id"))
-    added = (I.insert_if_absent(known, events, "id", ("response_id", "position"))
+    fresh = (I.insert_if_absent(T.dev_events(spark, data_dir).select("id"), events, "id", ("response_id", "position"))
              .withColumnRenamed("type", "event_type").select(*columns))
-    O.append_rows(spark, added.withColumn("ingested_at",
-                                          F.current_timestamp().cast("timestamp_ntz")), table)
-    return O.read_table_or_none(spark, table).select(*columns)
+    previous = O.read_table_or_none(spark, table)
+    added = fresh if previous is None else I.insert_if_absent(previous.select("id"), fresh, "id", ("response_id", "position"))
+    O.append_rows(spark, added.select(*columns).withColumn("ingested_at", F.current_timestamp().cast("timestamp_ntz")), table)
+    return fresh
 
 
 def publish_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -391,9 +386,12 @@ def lake_staging_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _snapshot(spark, data_dir, table, feed):
-    path = f"{S.run_folder(spark, 'snapshot_' + feed)}/{feed}"
-    L.snapshot_to_lake(T.read_table(spark, data_dir, table), feed, path)
-    return L.read_snapshot(spark, path)
+    path = S.job_folder(spark, f"snapshot_{feed}", data_dir)
+    raw = T.read_table(spark, data_dir, table)
+    rows = L.snapshot_to_lake(raw, feed, path)
+    O.write_headlines(spark, f"snapshot_{feed}", spark.createDataFrame([(feed, rows)], "feed string, rows_written long"))
+    current = L.read_snapshot(spark, path)
+    return raw.select(*L.SNAPSHOT_COLUMNS[feed]) if current is None else current
 
 
 def snapshot_ticks_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -411,12 +409,11 @@ def snapshot_weather_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     return _snapshot(spark, data_dir, "weather_obs", "weather")
 
 
-def incremental_extract_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ticks after the cursor ``feedworks.tickCursor``, by default 12 hours before as_of."""
-    configured = spark.conf.get("feedworks.tickCursor", None)
-    cursor = (datetime.fromisoformat(configured) if configured
-              else _as_of(spark) - timedelta(hours=12))
-    rows, new_cursor = R.incremental_extract(T.ticks(spark, data_dir), cursor)
+def incremental_extract_ticks(spark: SparkSession, data_dir: str, cursor: str | None = None) -> DataFrame:
+    """Ticks newer than the cursor: the given one, else the last run's, else 5 minutes before as_of."""
+    start = (datetime.fromisoformat(cursor) if cursor
+             else O.load_cursor(spark, "crypto_prices") or _as_of(spark) - timedelta(minutes=5))
+    rows, new_cursor = R.incremental_extract(T.ticks(spark, data_dir), start)
     O.save_cursor(spark, "crypto_prices", new_cursor)
     return rows
 
@@ -446,3 +443,15 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging models, summary table, reports and SQL functions published in the catalog."""
     from feedworks.plans import serving
     return serving.publish_views(spark, data_dir)
+
+
+def ingest_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New tick and activity messages stored beside the raw rows, and both marts rebuilt over all of them."""
+    from feedworks.plans import raw_tables
+    return raw_tables.ingest_to_marts(spark, data_dir)
+
+
+def compare_sharpe_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sharpe ratio of each coin over 7, 14 and 30 days, through the published SQL function."""
+    from feedworks.plans import serving
+    return serving.compare_sharpe_ratios(spark, data_dir)

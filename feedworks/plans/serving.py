@@ -66,32 +66,104 @@ def publish_view(spark: SparkSession, df: DataFrame, namespace: str, name: str)
     return rows
 
 
+#: Staged ticks as SQL, so that a view can follow its table. The jobs compute the same rows with windows in blocks.
+STAGED_TICKS_VIEW = """
+CREATE OR REPLACE VIEW public.stg_crypto_prices AS
+SELECT id, type, pair, last AS price, bid, ask, high, low, volume, timestamp, source,
+       year(timestamp) AS year, month(timestamp) AS month, day(timestamp) AS day, ask - bid AS spread,
+       CASE WHEN bid > 0 THEN CAST(ask - bid AS DOUBLE) / CAST(bid AS DOUBLE) * 100 ELSE 0D END AS spread_percentage,
+       try_divide(CAST(sum(last) OVER last_20 AS DOUBLE), count(last) OVER last_20) AS ma_20,
+       try_divide(CAST(sum(last) OVER last_50 AS DOUBLE), count(last) OVER last_50) AS ma_50,
+       high - low AS daily_range,
+       try_divide(CAST(sum(last * CAST(floor(volume) AS DECIMAL(12, 0))) OVER so_far AS DOUBLE)
+                  + CAST(sum(last * CAST(volume - floor(volume) AS DECIMAL(9, 8))) OVER so_far AS DOUBLE),
+                  CAST(sum(volume) OVER so_far AS DOUBLE)) AS vwap
+FROM {ticks} WHERE type = 'ticker'
+WINDOW last_20 AS (PARTITION BY pair ORDER BY timestamp NULLS LAST, id ROWS 19 PRECEDING),
+       last_50 AS (PARTITION BY pair ORDER BY timestamp NULLS LAST, id ROWS 49 PRECEDING),
+       so_far AS (PARTITION BY pair, CAST(timestamp AS DATE) ORDER BY timestamp NULLS LAST, id
+                  ROWS UNBOUNDED PRECEDING)
+"""
+
+STAGED_ACTIVITY_VIEW = """
+CREATE OR REPLACE VIEW public.stg_github_events AS
+SELECT id, event_type, actor, repo, created_at, timestamp, ingested_at,
+       split_part(repo, '/', 1) AS org_name, split_part(repo, '/', 2) AS repo_name
+FROM {events}
+"""
+
+
+def publish_staging(spark: SparkSession, ticks: str, events: str) -> None:
+    """Define the staging models as views over two tables; rows stored there later show at once."""
+    ensure_namespace(spark, "public")
+    spark.sql(STAGED_TICKS_VIEW.format(ticks=ticks))
+    spark.sql(STAGED_ACTIVITY_VIEW.format(events=events))
+
+
+def _stored(data_dir: str, name: str) -> str:
+    return f"parquet.`{T.table_path(data_dir, name)}`"
+
+
 def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild ``crypto_analytics`` and ``developer_activity`` and report their row counts.
 
-    The staging models are refreshed first (as views), then each mart is
-    written to a new version and swapped in.
+    The staging views are defined first, then each mart is written to a new version
+    and swapped in.
     """
-    ticks, events = T.ticks(spark, data_dir), T.dev_events(spark, data_dir)
-    staged_activity = A.stage_activity(events)
-    publish_view(spark, staged_activity, "public", "stg_github_events")
+    publish_staging(spark, _stored(data_dir, "ticks"), _stored(data_dir, "dev_events"))
     counts = [
         ("crypto_analytics",
-         publish_table(spark, M.hourly_market_analytics(M.hourly_prices(ticks)), "marts",
+         publish_table(spark, M.hourly_market_analytics(M.hourly_prices(T.ticks(spark, data_dir))), "marts",
                        "crypto_analytics")),
         ("developer_activity",
-         publish_table(spark, A.developer_activity(staged_activity), "marts", "developer_activity")),
+         publish_table(spark, A.developer_activity(spark.table("public.stg_github_events")), "marts",
+                       "developer_activity")),
     ]
     return spark.createDataFrame(counts, "table_name string, record_count bigint")
 
 
-SHARPE_FUNCTION = """
-CREATE OR REPLACE FUNCTION analytics.calculate_sharpe_ratio(coin_name STRING)
+#: Returns and ratio of a coin's daily mean prices, oldest first; a day without a price gives no return.
+SHARPE_FUNCTIONS = ("""
+CREATE OR REPLACE FUNCTION analytics.price_returns(prices ARRAY<DOUBLE>)
+RETURNS ARRAY<DOUBLE>
+RETURN filter(transform(prices, (price, i) -> (get(prices, i + 1) - price) / nullif(price, 0D)), x -> x IS NOT NULL)
+""", """
+CREATE OR REPLACE FUNCTION analytics.mean_to_deviation(numbers ARRAY<DOUBLE>)
 RETURNS DOUBLE
-RETURN (SELECT CASE WHEN count(daily_return) >= 2 AND stddev_samp(daily_return) <> 0
-                    THEN avg(daily_return) / stddev_samp(daily_return) * sqrt(365) END
-        FROM analytics.daily_returns WHERE coin = coin_name)
-"""
+RETURN aggregate(numbers, named_struct('n', 0D, 'mean', 0D, 'squares', 0D),
+                 (a, x) -> named_struct('n', a.n + 1, 'mean', a.mean + (x - a.mean) / (a.n + 1),
+                                        'squares', a.squares + (x - a.mean) * (x - a.mean) * a.n / (a.n + 1)),
+                 a -> CASE WHEN a.n >= 2 AND a.squares > 0 THEN a.mean / sqrt(a.squares / (a.n - 1)) END)
+""", """
+CREATE OR REPLACE FUNCTION analytics.sharpe_since(days ARRAY<STRUCT<day: TIMESTAMP_NTZ, price: DOUBLE>>, start TIMESTAMP_NTZ)
+RETURNS DOUBLE
+RETURN sqrt(365D) * analytics.mean_to_deviation(analytics.price_returns(
+           transform(filter(days, x -> x.day > start), x -> x.price)))
+""", """
+CREATE OR REPLACE FUNCTION analytics.calculate_sharpe_ratio(coin_name STRING, lookback_days INT DEFAULT 30)
+RETURNS DOUBLE
+RETURN analytics.sharpe_since(
+           (SELECT array_sort(collect_list(named_struct('day', day, 'price', avg_price)))
+            FROM analytics.crypto_summary WHERE coin = coin_name),
+           TIMESTAMP_NTZ '{midnight}' - make_dt_interval(lookback_days))
+""")
+
+
+def publish_sharpe_function(spark: SparkSession, as_of: datetime) -> None:
+    """Publish ``calculate_sharpe_ratio(coin_name, lookback_days)`` over the summary table."""
+    for statement in SHARPE_FUNCTIONS:
+        spark.sql(statement.replace("{midnight}", f"{as_of.date()} 00:00:00"))
+
+
+def compare_sharpe_ratios(spark: SparkSession, data_dir: str, lookbacks: tuple[int, ...] = (7, 14, 30)) -> DataFrame:
+    """Each coin's Sharpe ratio over several lookbacks, through the published function."""
+    as_of = S.resolve_as_of(spark)
+    publish_table(spark, M.daily_price_summary(T.ticks(spark, data_dir), as_of, 30), "analytics", "crypto_summary")
+    publish_sharpe_function(spark, as_of)
+    coins = spark.table("analytics.crypto_summary").filter("coin IS NOT NULL").select("coin").distinct()
+    return coins.select("coin", F.explode(F.array(*map(F.lit, lookbacks))).alias("lookback_days")).selectExpr(
+        "coin", "lookback_days", "analytics.calculate_sharpe_ratio(coin, lookback_days) AS sharpe_ratio")
+
 
 VOLATILITY_FUNCTION = """
 CREATE OR REPLACE FUNCTION analyst.volatility_report(
@@ -124,8 +196,9 @@ def publish_views(spark: SparkSession, data_dir: str, as_of: datetime | None = N
         publish_view(spark, df, ns, name)
         published.append((ns, name, "view", job))
 
-    view("public", "stg_crypto_prices", M.stage_ticks(ticks), "stage_ticks")
-    view("public", "stg_github_events", A.stage_activity(events), "stage_activity")
+    publish_staging(spark, _stored(data_dir, "ticks"), _stored(data_dir, "dev_events"))
+    published += [("public", "stg_crypto_prices", "view", "stage_ticks"),
+                  ("public", "stg_github_events", "view", "stage_activity")]
     publish_table(spark, daily, "analytics", "crypto_summary")
     published.append(("analytics", "crypto_summary", "table", "daily_price_summary"))
     summary = spark.table("analytics.crypto_summary")
@@ -136,8 +209,7 @@ def publish_views(spark: SparkSession, data_dir: str, as_of: datetime | None = N
          M.price_trends(M.daily_price_summary(ticks, None, None, with_ma=False), as_of),
          "price_trends")
     view("executive", "kpi_dashboard", P.kpi_dashboard(summary, activity, as_of), "kpi_dashboard")
-    publish_view(spark, M.daily_returns(summary, as_of), "analytics", "daily_returns")
-    spark.sql(SHARPE_FUNCTION)
+    publish_sharpe_function(spark, as_of)
     published.append(("analytics", "calculate_sharpe_ratio", "function", "sharpe_ratio"))
     end = as_of.date()
     start = end - timedelta(days=7)

@@ -2,8 +2,9 @@
 
 Each job streams its raw table(s) from ``data_dir`` with ``availableNow``
 (process what is there, in one or more micro-batches, then stop), keeps its
-checkpoint and outputs in a fresh run folder under the session's work folder,
-and returns the durable result read back.  In production the same builders
+checkpoint and outputs in a folder that its inputs and the report clock name, and
+returns the durable result read back.  A job that was stopped, or is run again
+after more data came, goes on from its checkpoint.  In production the same builders
 run with a processing-time trigger against a broker or an append-only table.
 """
 
@@ -20,6 +21,7 @@ from feedworks.sources import tables as T
 from feedworks.sources import versions
 from feedworks.streaming import ingest as SI
 from feedworks.streaming import lake as SL
+from feedworks.streaming import marts as SM
 from feedworks.streaming import reports as SR
 from feedworks.streaming.common import read_batches, run_available, table_stream
 
@@ -43,7 +45,7 @@ def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _ingest(spark, data_dir, topic, existing=None):
-    run = S.run_folder(spark, f"ingest_{topic}")
+    run = S.job_folder(spark, f"ingest_{topic}", data_dir, _as_of(spark))
     raw, rejects = f"{run}/raw", f"{run}/rejected"
     run_available(SI.start_ingest(spark, _stream(spark, data_dir, "feed_messages"), topic, raw,
                                   rejects, f"{run}/checkpoint", existing, available_now=True))
@@ -72,7 +74,7 @@ def ingest_weather_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _to_lake(spark, data_dir, table, feed):
-    run = S.run_folder(spark, f"stream_{feed}_to_lake")
+    run = S.job_folder(spark, f"stream_{feed}_to_lake", data_dir, _as_of(spark))
     staging, export = f"{run}/staging", f"{run}/export"
     run_available(SL.start_stream_to_lake(spark, _stream(spark, data_dir, table), feed, staging,
                                           export, f"{run}/checkpoint", available_now=True))
@@ -95,7 +97,7 @@ def _export(spark, run):
 
 def stream_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """24-hour price summary kept current by a streaming aggregation."""
-    run = S.run_folder(spark, "stream_price_summary")
+    run = S.job_folder(spark, "stream_price_summary", data_dir, _as_of(spark))
     run_available(SR.start_price_summary(_stream(spark, data_dir, "ticks"), _as_of(spark),
                                          f"{run}/export", f"{run}/checkpoint", available_now=True))
     return _export(spark, run)
@@ -103,7 +105,7 @@ def stream_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-feed freshness kept current by a streaming aggregation."""
-    run = S.run_folder(spark, "stream_freshness")
+    run = S.job_folder(spark, "stream_freshness", data_dir, _as_of(spark))
     streams = {t: _stream(spark, data_dir, t) for t in ("ticks", "dev_events", "weather_obs")}
     run_available(SR.start_freshness(streams, _as_of(spark), f"{run}/export",
                                      f"{run}/checkpoint", available_now=True))
@@ -112,7 +114,7 @@ def stream_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality report kept current while raw data streams in."""
-    run = S.run_folder(spark, "stream_quality_report")
+    run = S.job_folder(spark, "stream_quality_report", data_dir, _as_of(spark))
     streams = {t: _stream(spark, data_dir, t) for t in ("ticks", "dev_events", "weather_obs")}
     run_available(SR.start_quality_report(streams, _as_of(spark), f"{run}/copy", f"{run}/export",
                                           f"{run}/checkpoint", available_now=True))
@@ -121,7 +123,7 @@ def stream_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """24-hour weather summary kept current while observations stream in."""
-    run = S.run_folder(spark, "stream_weather_summary")
+    run = S.job_folder(spark, "stream_weather_summary", data_dir, _as_of(spark))
     run_available(SR.start_weather_summary(_stream(spark, data_dir, "weather_obs"), _as_of(spark),
                                            f"{run}/copy", f"{run}/export", f"{run}/checkpoint",
                                            available_now=True))
@@ -131,7 +133,7 @@ def stream_weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_top_developers(spark: SparkSession, data_dir: str) -> DataFrame:
     """7-day top developers kept current while activity streams in."""
-    run = S.run_folder(spark, "stream_top_developers")
+    run = S.job_folder(spark, "stream_top_developers", data_dir, _as_of(spark))
     run_available(SR.start_top_developers(_stream(spark, data_dir, "dev_events"), _as_of(spark),
                                           f"{run}/copy", f"{run}/export", f"{run}/checkpoint",
                                           available_now=True))
@@ -141,3 +143,20 @@ def stream_top_developers(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_weather_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming replication of raw weather into lake staging in its reduced layout."""
     return _to_lake(spark, data_dir, "weather_obs", "weather")
+
+
+def _kept_current(spark, data_dir, update, name):
+    run = S.job_folder(spark, name, data_dir)
+    run_available(SM.start_updates(_stream(spark, data_dir, "ticks"), update, f"{run}/tables", f"{run}/checkpoint",
+                                   available_now=True))
+    return f"{run}/tables"
+
+
+def stream_hourly_market_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly market mart kept current while ticks stream in, late ones included."""
+    return SM.hourly_mart(spark, _kept_current(spark, data_dir, SM.update_hourly_mart, "stream_hourly_market_analytics"))
+
+
+def stream_stage_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged ticker model kept current while ticks stream in, late ones included."""
+    return SM.staged_ticks(spark, _kept_current(spark, data_dir, SM.update_staged_ticks, "stream_stage_ticks"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -71,3 +72,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     if path.startswith("/"):
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def job_folder(spark: SparkSession, job: str, *inputs: object) -> str:
+    """The folder of a job over these inputs, the same on every run, so that a stopped job goes on where it was."""
+    key = hashlib.sha1("\n".join(str(x).rstrip("/") for x in inputs).encode()).hexdigest()[:16]
+    path = f"{work_root(spark)}/{job}/{key}"
+    if path.startswith("/"):
+        os.makedirs(path, exist_ok=True)
+    return path

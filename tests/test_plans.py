@@ -10,7 +10,7 @@ from feedworks.plans import jobs
 JOB_NAMES = re.findall(r"^def ([a-z_]+)\(spark: SparkSession, data_dir: str\)",
                        open(jobs.__file__).read(), re.M)
 SIDE_EFFECTS = {"snapshot_ticks_to_lake", "snapshot_activity_to_lake", "snapshot_weather_to_lake",
-                "migrate_tick_layout", "refresh_marts", "publish_views"}
+                "migrate_tick_layout", "refresh_marts", "publish_views", "ingest_to_marts"}
 
 
 @pytest.fixture(scope="module")
@@ -74,7 +74,9 @@ def test_jobs_write_their_outputs(spark, small):
     assert spark.read.parquet(outputs.location(spark, "tables", "data_quality_metrics")).count() >= 3
     assert outputs.load_cursor(spark, "crypto_prices") is not None
     first = jobs.insert_new_activity(spark, small).count()
-    assert jobs.insert_new_activity(spark, small).count() == first
+    stored = outputs.read_table_or_none(spark, f"backfilled_activity/{outputs.key_of(small)}").count()
+    assert jobs.insert_new_activity(spark, small).count() == first == stored
+    assert outputs.read_table_or_none(spark, f"backfilled_activity/{outputs.key_of(small)}").count() == stored
 
 
 def test_command_line_runner(spark, small, scratch, capsys):
@@ -84,3 +86,42 @@ def test_command_line_runner(spark, small, scratch, capsys):
     assert "hourly_market_analytics" in listed and "stream_price_summary" in listed
     main(["null_rows", small, "--out", f"{scratch}/null_rows"])
     assert spark.read.parquet(f"{scratch}/null_rows").collect() == jobs.null_rows(spark, small).collect()
+
+
+def copy_of(spark, small, scratch, **tables):
+    """The sample tables in a new folder, some of them replaced."""
+    for name in ("ticks", "dev_events", "weather_obs", "api_responses"):
+        tables.get(name, spark.read.parquet(f"{small}/{name}.parquet")).write.parquet(f"{scratch}/{name}.parquet")
+    return scratch
+
+
+def test_snapshot_of_an_emptied_table_keeps_the_old_copy(spark, small, scratch):
+    data = copy_of(spark, small, scratch)
+    first = jobs.snapshot_weather_to_lake(spark, data).count()
+    spark.read.parquet(f"{small}/weather_obs.parquet").limit(0).write.mode("overwrite").parquet(f"{data}/weather_obs.parquet")
+    assert jobs.snapshot_weather_to_lake(spark, data).count() == first > 0
+
+
+def test_backfill_returns_only_rows_of_its_own_input(spark, small, scratch):
+    data = copy_of(spark, small, scratch)
+    assert jobs.insert_new_activity(spark, data).count() > 0
+    spark.read.parquet(f"{small}/api_responses.parquet").limit(0).write.mode("overwrite").parquet(f"{data}/api_responses.parquet")
+    assert jobs.insert_new_activity(spark, data).count() == 0
+
+
+def test_extract_goes_on_from_the_saved_cursor(spark, small):
+    first = jobs.incremental_extract_ticks(spark, small, cursor="2026-10-31 12:00:00")
+    assert first.count() > 0
+    assert jobs.incremental_extract_ticks(spark, small).count() == 0
+
+
+def test_sharpe_function_uses_30_days_by_default(spark, small):
+    rows = {(r["coin"], r["lookback_days"]): r["sharpe_ratio"] for r in jobs.compare_sharpe_ratios(spark, small).collect()}
+    for coin, ratio in jobs.sharpe_ratio(spark, small).filter("coin IS NOT NULL").collect():
+        assert rows[coin, 30] == (ratio if ratio is None else pytest.approx(ratio, rel=1e-9))
+        assert rows[coin, 30] == spark.sql("SELECT analytics.calculate_sharpe_ratio(?)", [coin]).first()[0]
+    spark.createDataFrame([(f"2026-10-2{i}", p) for i, p in enumerate((100.0, 110.0, 99.0, 108.9))], "day string, p double") \
+        .selectExpr("'x' AS coin", "CAST(day AS TIMESTAMP_NTZ) AS day", "p AS avg_price").createOrReplaceTempView("four_days")
+    prices = "(SELECT transform(array_sort(collect_list(struct(day, avg_price))), x -> x.avg_price) FROM four_days)"
+    assert spark.sql(f"SELECT sqrt(365) * analytics.mean_to_deviation(analytics.price_returns({prices}))").first()[0] \
+        == pytest.approx(5.515131, abs=1e-6)
