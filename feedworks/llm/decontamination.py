@@ -26,11 +26,12 @@ from feedworks.llm.words import word_hashes
 EDITS_PER_WORD = 0.2
 #: Shorter items are found by their exact word sequence only; single words do not identify a leak.
 MIN_WORDS = 8
-#: Hash tables. All see the same edits, so some items with nearly a fifth of their words edited are
-#: missed, short ones most; fewer edits are easier.
+#: Hash tables. All see the same edits, so a few items with nearly a fifth of their words edited are missed.
 ROUNDS = 16
 #: Sampled places of a walk of so many steps; the first is always the start.
 SAMPLES, STEPS = 5, 11
+#: Items under BRIEF words also get tables of shorter walks, so that one edit spoils fewer of them.
+BRIEF, BRIEF_ROUNDS, BRIEF_SAMPLES, BRIEF_STEPS = 12, 24, 3, 5
 #: Each table embeds an item from a place of its own on, the most telling word of so many random ones.
 DRAWS = 3
 #: Items held in memory at once; a longer benchmark is searched for in several passes.
@@ -74,20 +75,27 @@ class LeakFinder:
                 self.short.setdefault(len(words), {}).setdefault(words, []).append(i)
         random = np.random.default_rng(SEED)
         common = Counter(word for _, words in self.items for word in set(words.tolist()))
-        self.rounds = []
-        for _ in range(ROUNDS if self.items else 0):
-            steps = np.sort(random.choice(np.arange(1, STEPS), SAMPLES - 1, replace=False))
-            bits = random.integers(1, 2**63, STEPS, dtype=np.uint64) | np.uint64(1)
-            offsets = np.array([min(random.integers(0, len(words) - MIN_WORDS + 1, DRAWS).tolist(),
-                                    key=lambda at: common[int(words[at])]) for _, words in self.items])
-            first, second = np.zeros(2**20, bool), np.zeros(2**20, bool)
-            table = {}
-            for n, (_, words) in enumerate(self.items):
-                padded = np.append(words, np.zeros(STEPS, np.uint64))
-                first[int(words[offsets[n]] >> np.uint64(44))] = True
-                _, key = self.walk(padded, offsets[n:n + 1], steps, bits, second, build=True)
-                table.setdefault(int(key[0]), []).append(n)
-            self.rounds.append((steps, bits, offsets, first, second, table, np.array(sorted(table), np.uint64)))
+        brief = [n for n, (_, words) in enumerate(self.items) if len(words) < BRIEF]
+        self.rounds = [self.table(range(len(self.items)), random, common, SAMPLES, STEPS, MIN_WORDS)
+                       for _ in range(ROUNDS if self.items else 0)]
+        self.rounds += [self.table(brief, random, common, BRIEF_SAMPLES, BRIEF_STEPS, BRIEF_SAMPLES)
+                        for _ in range(BRIEF_ROUNDS if brief else 0)]
+
+    def table(self, members, random: np.random.Generator, common: Counter, samples: int, length: int, room: int) -> tuple:
+        """One hash table over some items, whose walks start at least ``room`` words before the item's end."""
+        steps = np.sort(random.choice(np.arange(1, length), samples - 1, replace=False))
+        bits = random.integers(1, 2**63, length, dtype=np.uint64) | np.uint64(1)
+        offsets = np.zeros(len(self.items), np.int64)
+        first, second = np.zeros(2**20, bool), np.zeros(2**20, bool)
+        table: dict[int, list[int]] = {}
+        for n in members:
+            words = self.items[n][1]
+            offsets[n] = min(random.integers(0, len(words) - room + 1, DRAWS).tolist(), key=lambda at: common[int(words[at])])
+            padded = np.append(words, np.zeros(STEPS, np.uint64))
+            first[int(words[offsets[n]] >> np.uint64(44))] = True
+            _, key = self.walk(padded, offsets[n:n + 1], steps, bits, second, build=True)
+            table.setdefault(int(key[0]), []).append(n)
+        return steps, bits, offsets, first, second, table, np.array(sorted(table), np.uint64)
 
     @staticmethod
     def walk(words: np.ndarray, start: np.ndarray, steps: np.ndarray, bits: np.ndarray, second: np.ndarray,

@@ -140,42 +140,46 @@ def compared(vectors: DataFrame, axes: np.ndarray, threshold: float) -> DataFram
     return pairs.groupBy("low", "high").applyInPandas(compare, "id long, links long, peer long")
 
 
+def linked_vectors(rows: DataFrame, threshold: float) -> DataFrame:
+    """vec_id, n_links and component_id of vectors of one length, from vec_id and ``packed`` vectors."""
+    classes = stored(rows.groupBy("packed").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "embedding-classes")
+    axes = principal_axes(classes)
+    found = stored(compared(tiled(classes, axes, threshold), axes, threshold), "embedding-links")
+    links = found.groupBy("id").agg(F.sum("links").alias("links"))
+    reached = components(found.select(F.col("id").alias("a"), F.col("peer").alias("b")))
+    of_class = (classes.join(links, "id", "left").join(reached, F.col("id") == F.col("node"), "left")
+                .select("packed", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                        F.coalesce("component", "id").alias("component_id")))
+    return rows.join(of_class, "packed").select("vec_id", "n_links", "component_id")
+
+
 def near_duplicates(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """One row per vector: vec_id, n_links, component_id and kept, from vec_id and embedding.
 
     n_links counts the other vectors within the threshold, component_id is the least
     vec_id reachable over such links, and kept marks the vector that stands for its
     component. Equal vectors are compared once and counted as often as they occur.
-    Null, zero and non-finite vectors, and those of another length than most, link
-    with nothing, nor do rows without vec_id. A repeated row counts as one more copy.
-    Other columns are ignored, and an empty table gives an empty result.
+    Vectors are compared with those of their own length, one length after the other.
+    Null, zero and non-finite vectors link with nothing, nor do rows without vec_id. A
+    repeated row counts as one more copy. Other columns are ignored, and an empty table
+    gives an empty result.
     """
     value = F.col("embedding")
     sound = F.coalesce((F.size(value) > 0) & F.forall(
         value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < math.inf)) & F.exists(value, lambda x: x != 0)
         & F.col("vec_id").isNotNull(), F.lit(False))
-    usual = vectors.filter(sound).groupBy(F.size(value).alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if usual is None:
-        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                              F.lit(True).alias("kept"))
 
     @F.pandas_udf("binary")
     def packed(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for part in parts:
             yield pd.Series([(np.asarray(x, np.float64) + 0.0).tobytes() for x in part])
 
-    rows = stored(vectors.filter(sound & (F.size(value) == usual["n"])).select("vec_id", packed(value).alias("packed")),
-                  "embeddings")
-    classes = stored(rows.groupBy("packed").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "embedding-classes")
-    axes = principal_axes(classes)
-    found = stored(compared(tiled(classes, axes, threshold), axes, threshold), "embedding-links")
-    links = found.groupBy("id").agg(F.sum("links").alias("links"))
-    reached = components(found.select(F.col("id").alias("a"), F.col("peer").alias("b")))
-    of_class = (classes.join(links, "id", "left").join(reached, F.col("id") == F.col("node"), "left")
-                .select("packed", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                        F.coalesce("component", "id").alias("component_id")))
-    linked = rows.join(of_class, "packed").drop("packed").dropDuplicates(["vec_id"])
-    return (vectors.select("vec_id").join(linked, "vec_id", "left")
+    rows = stored(vectors.filter(sound).select("vec_id", F.size(value).alias("length"), packed(value).alias("packed")), "embeddings")
+    lengths = [row["length"] for row in rows.groupBy("length").count().filter("count > 1").orderBy("length").collect()]
+    linked = vectors.sparkSession.createDataFrame([], "vec_id long, n_links long, component_id long")
+    for length in lengths:
+        linked = linked.union(linked_vectors(rows.filter(F.col("length") == length).drop("length"), threshold))
+    return (vectors.select("vec_id").join(linked.dropDuplicates(["vec_id"]), "vec_id", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("component_id", "vec_id").alias("component_id"))
             .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))

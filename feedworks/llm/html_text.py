@@ -34,8 +34,11 @@ FURNITURE = set("ad ads advert advertisement adverts alert banner breadcrumb bre
                 "consent contentinfo cookie cookies dialog disqus footer header login masthead menu modal nav navbar "
                 "navigation newsletter notice notices popup promo promoted recommended related replies reply search "
                 "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
-#: Words beside which those above describe a layout, not its furniture.
-LAYOUT = set("container content has main no page with without wrap wrapper".split())
+#: Words beside which those above describe a layout or a topic, not furniture.
+LAYOUT = set("category container content format free has label main no page post status tag topic type with without wrap "
+             "wrapper".split())
+#: Of these, readers may write more than the page's author.
+REMARKS = set("comment comments disqus replies reply".split())
 #: End tags of these are often left out; a new block ends an open one.
 SELF_ENDING = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
                "th": {"td", "th", "tr"}}
@@ -44,27 +47,41 @@ SCOPES = {"ul", "ol", "dl", "table"}
 #: A form with fewer characters than FORM_TEXT in lines of at least FORM_LINE only asks for input.
 FORM_TEXT, FORM_LINE = 300, 40
 SPREAD = 1.0
+#: A line with at least MENU_LINKS links that make up most of its text is a menu, as is a list item that is one link.
+MENU_LINKS = 2
+RIGHTS = re.compile(r"(©|\(c\)|copyright\b|all rights reserved)", re.I)
 SPACE = re.compile(r"\s+")
 MARKED_SECTION = re.compile(r"<!\[(?!CDATA\[)[^>]*>")
 
 
-def _is_furniture(tag: str, attrs: list) -> bool:
+def _is_hidden(tag: str, attrs: list) -> bool:
+    """True for elements that never show article text."""
     if tag in SKIPPED:
         return True
-    if tag in ("html", "body", "main"):
-        return False
-    named = {k: (v or "").lower() for k, v in attrs if k in ("class", "id", "role", "style", "hidden", "aria-hidden")}
-    if "hidden" in named or named.get("aria-hidden") == "true" or "display:none" in named.get("style", "").replace(" ", ""):
-        return True
-    for name in " ".join(named.get(k, "") for k in ("class", "id", "role")).split():
-        words = set(re.split(r"[^a-z]+", name))
-        if words & FURNITURE and not words & LAYOUT:
-            return True
-    return False
+    named = {k: (v or "").lower() for k, v in attrs if k in ("style", "hidden", "aria-hidden")}
+    return tag not in ("html", "body", "main") and (
+        "hidden" in named or named.get("aria-hidden") == "true" or "display:none" in named.get("style", "").replace(" ", ""))
+
+
+def _furniture_share(tag: str, attrs: list) -> float:
+    """How much of a page's text an element may hold and still be furniture by its names; 0 if they do not say so.
+
+    A name that is a furniture word says more than one that contains it. Reader comments may hold all text.
+    """
+    share = 0.0
+    if tag not in ("html", "body", "main"):
+        for name in " ".join((v or "").lower() for k, v in attrs if k in ("class", "id", "role")).split():
+            words = set(re.split(r"[^a-z]+", name))
+            if words & FURNITURE and not words & LAYOUT and (tag != "article" or len(words) == 1):
+                share = max(share, 1.0 if words & REMARKS else 0.999 if len(words) == 1 else 0.5)
+    return share
 
 
 class PageLines(HTMLParser):
-    """Collects (text, tags, path) per line, where path numbers the open elements from the root."""
+    """Collects (text, tags, path) per line, where path numbers the open elements from the root.
+
+    ``kinds`` has each line's block element and whether it is mostly links.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -72,14 +89,23 @@ class PageLines(HTMLParser):
         self.open: list[tuple[str, int, bool]] = [("", 0, False)]
         self.articles: set[int] = set()
         self.forms: set[int] = set()
+        self.hinted: dict[int, float] = {}
+        self.titled: set[int] = set()
+        self.kinds: dict[int, tuple[str, bool]] = {}
+        self.links = self.linked = 0
         self.text: list[str] = []
         self.count = self.tags = 0
 
     def end_line(self):
         text = SPACE.sub(" ", "".join(self.text)).strip()
         if text:
+            block = next((name for name, _, _ in reversed(self.open) if name in BLOCKS), "")
+            needed = 0.9 if self.links < MENU_LINKS else 0.5
+            menu = bool(self.links) and self.linked > needed * len(text) and (block in ("li", "div", "td") or needed < 0.9)
+            self.kinds[len(self.lines)] = block, menu
             self.lines.append((text, self.tags, tuple(n for _, n, _ in self.open)))
             self.tags = 0
+        self.links = self.linked = 0
         self.text.clear()
 
     def handle_starttag(self, tag, attrs):
@@ -98,8 +124,15 @@ class PageLines(HTMLParser):
         if tag not in VOID:
             self.count += 1
             label = tag == "label" and any(name == "form" for name, _, _ in self.open)
-            self.open.append((tag, self.count, self.open[-1][2] or label or _is_furniture(tag, attrs)))
-            if tag in ("article", "main"):
+            self.open.append((tag, self.count, self.open[-1][2] or label or _is_hidden(tag, attrs)))
+            share = _furniture_share(tag, attrs)
+            if share:
+                self.hinted[self.count] = share
+            if tag == "h1":
+                self.titled.update(n for _, n, _ in self.open)
+            elif tag == "a":
+                self.links += 1
+            elif tag in ("article", "main"):
                 self.articles.add(self.count)
             elif tag == "form":
                 self.forms.add(self.count)
@@ -123,26 +156,60 @@ class PageLines(HTMLParser):
     def handle_data(self, data):
         if not self.open[-1][2]:
             self.text.append(data)
+            if any(name == "a" for name, _, _ in self.open[-3:]):
+                self.linked += len(data.strip())
+
+
+def _furniture(page: PageLines) -> set[int]:
+    """The elements that are furniture by name and hold neither the page's title nor too much of its text."""
+    size = dict.fromkeys(page.hinted, 0)
+    for text, _, path in page.lines:
+        for element in page.hinted.keys() & set(path):
+            size[element] += len(text)
+    total = sum(len(text) for text, _, _ in page.lines)
+    return {element for element, share in page.hinted.items() if element not in page.titled and size[element] <= share * total}
 
 
-def content_lines(page: PageLines) -> list:
-    """The page's lines without those of forms that only ask for input, whose tags count for the next line.
+def content_lines(page: PageLines) -> tuple[list, list]:
+    """The page's lines without furniture and forms that only ask for input, and their kinds.
 
-    A form that holds an article or running text stays, as some pages wrap their whole body in one.
+    The tags of dropped lines count for the next one. A form that holds an article or
+    running text stays, as some pages wrap their whole body in one.
     """
+    dropped = _furniture(page) if page.hinted else set()
     size = dict.fromkeys(page.forms, 0)
     for text, _, path in page.lines:
         for form in page.forms.intersection(path):
             in_article = any(element > form for element in page.articles.intersection(path))
             size[form] += FORM_TEXT if in_article else len(text) if len(text) >= FORM_LINE else 0
-    dropped = {form for form, length in size.items() if length < FORM_TEXT}
-    lines, tags = [], 0
-    for text, count, path in page.lines:
+    dropped |= {form for form, length in size.items() if length < FORM_TEXT}
+    lines, kinds, tags = [], [], 0
+    for number, (text, count, path) in enumerate(page.lines):
         tags += count
         if dropped.isdisjoint(path):
             lines.append((text, max(1, tags), path))
+            kinds.append(page.kinds[number])
             tags = 0
-    return lines
+    return lines, kinds
+
+
+def without_edges(lines: list, kinds: list) -> list:
+    """Lines of a region without menus, and without thin lines and notices of rights before and after its text.
+
+    Headings and paragraphs are text even if they are short.
+    """
+    kept = [(line, block) for line, (block, menu) in zip(lines, kinds) if not menu]
+    if not kept:
+        return lines
+    dense = np.mean([len(text) / tags for (text, tags, _), _ in kept]) / 2
+
+    def is_text(line: tuple, block: str) -> bool:
+        text, tags, _ = line
+        return not (RIGHTS.search(text) and len(text) < FORM_TEXT) and (
+            len(text) / tags >= dense or block in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "pre", "blockquote", "td"))
+
+    places = [i for i, (line, block) in enumerate(kept) if is_text(line, block)]
+    return [line for line, _ in kept[places[0]:places[-1] + 1]] if places else lines
 
 
 def marked_lines(lines: list) -> np.ndarray:
@@ -158,7 +225,8 @@ def main_text(html: str | None) -> str:
     """The text of a page's content region, one line for each block; empty if it has none.
 
     An ``article`` or ``main`` element that holds most of the marked text is the
-    region; otherwise it is the innermost element around all marked lines.
+    region; otherwise it is the innermost element around all marked lines, less the
+    menus in it and the thin lines at its edges.
     """
     if not html:
         return ""
@@ -166,7 +234,7 @@ def main_text(html: str | None) -> str:
     page.feed(MARKED_SECTION.sub("", html))
     page.close()
     page.end_line()
-    lines = content_lines(page)
+    lines, kinds = content_lines(page)
     if not lines:
         return ""
     marked = [line for line, dense in zip(lines, marked_lines(lines)) if dense]
@@ -179,7 +247,9 @@ def main_text(html: str | None) -> str:
     region = max(articles) if articles else max(e for e, w in weight.items() if w == total)
     if not articles and len(marked) == 1 and len(marked[0][2]) > 2:
         region = marked[0][2][-2]
-    return "\n".join(text for text, _, path in lines if region in path)
+    inside = [i for i, (_, _, path) in enumerate(lines) if region in path]
+    lines, kinds = [lines[i] for i in inside], [kinds[i] for i in inside]
+    return "\n".join(text for text, _, _ in (lines if articles else without_edges(lines, kinds)))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

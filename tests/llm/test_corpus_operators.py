@@ -70,6 +70,12 @@ def test_vector_links_match_brute_force(spark):
     assert {tuple(row) for row in got.collect()} == expected | {(i, 0, i, True) for i, _ in odd}
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(i, [1.0, 2.0, float(i % 3)]) for i in range(9)] + [(10, [3.0, 4.0]), (11, [3.0, 4.1]), (12, [5.0])]
+    got = embedding_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), 0.99)
+    assert {r["vec_id"]: r["component_id"] for r in got.collect()} == {i: i % 3 for i in range(9)} | {10: 10, 11: 10, 12: 12}
+
+
 @pytest.mark.parametrize("n", [1, 2, 3, 100, 4097])
 def test_permutation_is_one_to_one(n):
     assert sorted(sharding.permute(np.arange(n), n)) == list(range(n))
@@ -126,6 +132,21 @@ def test_edited_benchmark_items_are_found_and_others_are_not(spark):
     assert {x["doc_id"] for x in decontamination.without_leaks(frame, benchmark).collect()} >= {i for i, *_ in clean}
 
 
+@pytest.mark.parametrize("length", [8, 10, 12, 15, 20, 40])
+def test_edited_items_of_every_length_are_found(length):
+    r = random.Random(length)
+    words, weights = [f"w{i}" for i in range(3000)], [1 / (i + 3) for i in range(3000)]
+    items, texts = [], []
+    for i in range(300):
+        item = r.choices(words, weights, k=length)
+        items.append((i, " ".join(item)))
+        for place in r.sample(range(length), int(length * decontamination.EDITS_PER_WORD)):
+            item[place] = r.choice(words)
+        texts.append(decontamination.word_hashes(" ".join([*r.choices(words, weights, k=20), *item, *r.choices(words, k=20)])))
+    found = {(text, item) for text, item, _ in decontamination.LeakFinder(items).find(texts)}
+    assert sum((i, i) in found for i in range(300)) >= 0.9 * 300
+
+
 def test_edit_distance_of_the_best_passage():
     assert decontamination.edit_distance_within(list("kitten"), list("xxsittingxx")) == 2
     assert decontamination.edit_distance_within(list("abc"), []) == 3
@@ -150,6 +171,23 @@ def test_main_text_leaves_out_page_furniture():
     assert [html_text.main_text(x) for x in (None, "", "<p>", "<![if x]><p>a")] == ["", "", "", "a"]
 
 
+STORY = ["The council has approved a new plan for the river banks, which will take three years and cost nine million.",
+         "Work starts in spring, and the old bridge stays open until the new one is ready for trams and bicycles.", "So far, so good."]
+
+
+@pytest.mark.parametrize("page", [
+    "<nav>x</nav><article class='post category-social tag-cookies'>{}</article>",
+    "<div class='ad-free-reading'>{}</div>",
+    "<div><a href=1>Home</a> <a href=2>News</a></div><div>{}</div><div>Copyright 2024 Example Corp. All rights reserved.</div>",
+    "<ul><li><a href=1>Home</a></li><li><a href=2>News</a></li></ul><div>{}</div><div>© 2024 Example</div>",
+    "<div>{}</div><div class='comments'><p>Readers may write more than the author did, and often they do, at length and with "
+    "great heat, about bridges, trams, bicycles, trees and each other, until the night falls over the river banks again. "
+    "None of this belongs to the article, however long it is and however well it may be written.</p></div>",
+    "<div class='sidebar-left'><p>Most read today: ten bridges.</p></div><div>{}</div><div class='ad'>Buy a bicycle now.</div>"])
+def test_main_text_is_kept_and_the_rest_is_not(page):
+    assert html_text.main_text(page.format("".join(f"<p>{x}</p>" for x in STORY))).split("\n") == STORY
+
+
 def test_licences_need_their_sentences_in_order(spark):
     mit = ". ".join(licenses.SENTENCES[k] for k in ("mit-grant", "mit-notice", "mit-warranty", "mit-liability")) + "."
     texts = [mit, "Some words\nReleased under the MIT License.", licenses.SENTENCES["mit-notice"], None, "", "No license."]
