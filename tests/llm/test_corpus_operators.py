@@ -229,6 +229,23 @@ def test_joined_and_held_toxicity_models_agree(spark, monkeypatch):
     assert min(scores[0][:20]) > 0.5 > max(scores[0][20:180])
 
 
+@pytest.mark.parametrize("held", [toxicity.HELD_ENTRIES, -1])
+def test_toxicity_of_ordinary_words_that_stand_together(spark, monkeypatch, held):
+    """Both classes hold the made-up words "gutter" and "talk"; only toxic texts put them side by side."""
+    monkeypatch.setattr(toxicity, "HELD_ENTRIES", held)
+    r = random.Random(8)
+    words = [f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(300)]
+    texts = []
+    for i in range(400):
+        toxic, text = i % 2, sentence(r, words, 30).split()
+        text[10:10] = ["gutter", "talk"] if toxic else ["gutter", words[0], "talk"]
+        texts.append((i, " ".join(text), toxic))
+    docs = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    model = toxicity.train(docs, docs.filter("doc_id < 300").select("doc_id", docs["toxic"].alias("label")))
+    scored = toxicity.with_toxicity(docs.filter("doc_id >= 300"), model).collect()
+    assert sum((x["score"] >= 0.5) == bool(x["toxic"]) for x in scored) >= 95
+
+
 @pytest.mark.parametrize("toxic, ordinary", [(90, 90), (150, 30)])
 def test_toxicity_is_told_apart_whatever_the_balance_of_labels(spark, toxic, ordinary):
     docs = spark.createDataFrame(labelled_texts(toxic, ordinary), "doc_id long, text string, label int")
