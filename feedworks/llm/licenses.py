@@ -36,6 +36,13 @@ SENTENCES = {
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
     "bsd-endorse": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+    "unlicense-released": "This is free and unencumbered software released into the public domain",
+    "zlib-warranty": "This software is provided 'as-is', without any express or implied warranty",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions",
+    "boost-grant": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license",
+    "boost-named": "Distributed under the Boost Software License, Version 1.0",
+    "epl2-terms": "made available under the terms of the Eclipse Public License 2.0",
+    "epl2-terms-v": "made available under the terms of the Eclipse Public License v2.0",
     "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
     "cc-by-nc-named": "Licensed under CC BY-NC 4.0",
     "cc-by-named": "Licensed under CC BY 4.0",
@@ -67,6 +74,12 @@ RULES = [
     ("BSD-3-Clause", "text", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("BSD-2-Clause", "text", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("ISC", "text", ["isc-grant"]),
+    ("Unlicense", "text", ["unlicense-released"]),
+    ("Zlib", "text", ["zlib-warranty", "zlib-grant"]),
+    ("BSL-1.0", "text", ["boost-grant"]),
+    ("BSL-1.0", "name", ["boost-named"]),
+    ("EPL-2.0", "notice", ["epl2-terms"]),
+    ("EPL-2.0", "notice", ["epl2-terms-v"]),
     ("CC-BY-NC-4.0", "name", ["cc-by-nc-named"]),
     ("CC-BY-4.0", "name", ["cc-by-named"]),
     ("CC-BY-4.0", "name", ["cc-by-work"]),
@@ -81,11 +94,15 @@ RULES = [
     ("AGPL-3.0-only", "name", ["agpl3-named"]),
     ("MPL-2.0", "notice", ["mpl-terms"]),
     ("MPL-2.0", "name", ["mpl-named"]),
-    ("All-rights-reserved", "name", ["reserved"]),
 ]
+#: Copyright lines of open licences say this too, so it counts only where no licence is stated.
+RESERVED = ("All-rights-reserved", "name", ["reserved"])
+#: Where a sentence names its author, any name of up to a dozen words is read as the known wording.
+HOLDER = r"\bneither the name of (?:\w+ ){1,12}?nor the names of its contributors\b"
+ANY_HOLDER = "neither the name of the copyright holder nor the names of its contributors"
 
 #: Every sentence above holds one of these; documents without them are passed over.
-CUES = r"(?i)licen[cs]e|copyright|warranty|permission|redistribut|reserved"
+CUES = r"(?i)licen[cs]e|copyright|warranty|permission|redistribut|reserved|public domain|express or implied"
 #: The licence expression of an SPDX line, and what in it is no licence.
 SPDX = r"SPDX-License-Identifier:\s*(\(*[A-Za-z0-9][\w.+-]*\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]+\)*)*)"
 NO_LICENSE = r"\s+WITH\s+[\w.+-]+|[()]|[.-]+$"
@@ -94,7 +111,8 @@ COMMENT_WORDS = r"(?im)^[ \t]*(?:rem|dnl)\b"
 
 
 def normalised(text: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(F.regexp_replace(text, COMMENT_WORDS, " ")), "[^a-z0-9]+", " "))
+    words = F.trim(F.regexp_replace(F.lower(F.regexp_replace(text, COMMENT_WORDS, " ")), "[^a-z0-9]+", " "))
+    return F.regexp_replace(words, HOLDER, ANY_HOLDER)
 
 
 def with_sentence_ids(docs: DataFrame) -> DataFrame:
@@ -118,20 +136,36 @@ def spdx_licenses(text: Column) -> Column:
         name.alias("license"), F.lit("name").alias("extent"), F.array(F.lit("spdx")).alias("sentences")))
 
 
+def met_rules(sentences: Column) -> Column:
+    """The rules that the sentences fulfil. Longer rules come first and use up their sentences."""
+    left = F.concat(F.lit("["), F.array_join(sentences, "]["), F.lit("]"))
+    met = []
+    for name, extent, ids in sorted(RULES, key=lambda rule: -len(rule[2])):
+        needed = F.lit("".join(f"[{x}]" for x in ids))
+        rule = F.struct(F.lit(name).alias("license"), F.lit(extent).alias("extent"), F.array(*map(F.lit, ids)).alias("sentences"))
+        met.append(F.when(F.contains(left, needed), rule))
+        if len(ids) > 1:
+            left = F.replace(left, needed, F.lit("|"))
+    return F.array_compact(F.array(*met))
+
+
 def find_licenses(docs: DataFrame) -> DataFrame:
     """One row for each document and licence rule it fulfils: doc_id, license, extent and the rule's sentences.
 
     The sentences of a rule must follow each other, with any other text but no other
-    licence sentence between them. A document that states several licences has
-    several rows; one that states a licence twice has one. Null and empty texts and
-    texts without licences have none. Reserved rights count as a licence. Repeated rows are reported once each.
+    licence sentence between them. A sentence counts for one rule, the longest. A
+    document that states several licences has several rows; one that states a licence
+    twice has one. Reserved rights are reported where no licence is stated. Null and
+    empty texts and texts without licences have no row. Repeated rows are reported once
+    each.
     """
-    rules = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(extent).alias("extent"),
-                               F.array(*map(F.lit, ids)).alias("sentences")) for name, extent, ids in RULES])
-    joined = lambda ids: F.concat(F.lit(" "), F.array_join(ids, " "), F.lit(" "))
     found = with_sentence_ids(docs.select("doc_id", "text"))
-    met = F.filter(rules, lambda rule: F.contains(joined(F.col("sentences")), joined(rule["sentences"])))
-    return found.select("doc_id", F.explode(F.concat(met, spdx_licenses(F.col("text")))).alias("rule")).select("doc_id", "rule.*")
+    rules = found.select("doc_id", "sentences", F.concat(met_rules(F.col("sentences")), spdx_licenses(F.col("text"))).alias("rules"))
+    name, extent, ids = RESERVED
+    reserved = F.struct(F.lit(name).alias("license"), F.lit(extent).alias("extent"), F.array(*map(F.lit, ids)).alias("sentences"))
+    only_reserved = (F.size("rules") == 0) & F.array_contains("sentences", ids[0])
+    return rules.select("doc_id", F.explode(F.when(only_reserved, F.array(reserved)).otherwise(F.col("rules"))).alias("rule")).select(
+        "doc_id", "rule.*")
 
 
 def document_licenses(spark: SparkSession, base: str) -> DataFrame:

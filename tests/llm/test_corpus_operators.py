@@ -196,6 +196,18 @@ def test_licences_need_their_sentences_in_order(spark):
     assert got == {(0, "MIT", "text"), (1, "MIT", "name")}
 
 
+def test_a_sentence_counts_for_the_longest_licence_only(spark):
+    text = lambda *ids: ". ".join(licenses.SENTENCES[x] for x in ids)
+    two = text("bsd-grant", "bsd-source", "bsd-binary")
+    three = f"Copyright (c) 1999 A. Maker. All rights reserved. {text('bsd-grant', 'bsd-source', 'bsd-binary', 'bsd-endorse')}"
+    texts = [three, three.replace("the copyright holder nor", "the University of Nowhere nor"), two, f"{three}. {two}",
+             "All rights reserved.", text("unlicense-released"), text("zlib-warranty", "zlib-grant"), text("boost-grant"), text("epl2-terms")]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = sorted((r["doc_id"], r["license"]) for r in licenses.find_licenses(frame).collect())
+    assert got == [(0, "BSD-3-Clause"), (1, "BSD-3-Clause"), (2, "BSD-2-Clause"), (3, "BSD-2-Clause"), (3, "BSD-3-Clause"),
+                   (4, "All-rights-reserved"), (5, "Unlicense"), (6, "Zlib"), (7, "BSL-1.0"), (8, "EPL-2.0")]
+
+
 @pytest.mark.parametrize("query, column", [(quality.document_quality, "quality"), (toxicity.document_toxicity, "toxic")])
 def test_classifiers_hold_on_unseen_labels(spark, sf001, query, column):
     labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", column)
