@@ -20,7 +20,7 @@ def _job_names():
     out = {}
     for module in (jobs, stream_jobs):
         src = open(module.__file__).read()
-        for name in re.findall(r"^def ([a-z_]+)\(spark: SparkSession, data_dir: str\)", src, re.M):
+        for name in re.findall(r"^def ([a-z_]+)\(spark: SparkSession, data_dir: str[,)]", src, re.M):
             out[name] = getattr(module, name)
     return out
 
