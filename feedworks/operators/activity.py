@@ -89,3 +89,38 @@ def repository_insights(staged: DataFrame) -> DataFrame:
         *keys, "total_events", *COUNTED_TYPES, "contributors", F.coalesce("days", F.lit(0)).cast("bigint").alias("active_days"),
         "first_event", "last_event", F.col("leader.actor").alias("top_contributor"),
         (-F.col("leader.less")).alias("top_contributor_events"))
+
+
+#: Days, the day itself included, over which a developer counts as recently active.
+ACTIVE_DAYS = 30
+
+
+def activity_trends(raw_events: DataFrame) -> DataFrame:
+    """Per date of ``created_at``: events, active and new developers, and the change against the week before.
+
+    ``active_developers_30d`` counts each developer once who was active on the date or
+    in the 29 days before.  An active day covers the following days until the
+    developer's next active day, 30 at most, so these spans never overlap: the
+    count is a running total of spans that begin and end, over one row per day.
+    Events without a creation time are left out, and unknown actors count as
+    events only.
+    """
+    days = (raw_events.filter(F.col("created_at").isNotNull())
+            .groupBy(F.to_date("created_at").alias("day"), "actor").agg(F.count(F.lit(1)).alias("events")))
+    in_time = Window.partitionBy("actor").orderBy("day")
+    known = F.col("actor").isNotNull().cast("int")
+    spans = days.select("day", "events", known.alias("active"),
+                        F.when(F.lag("day").over(in_time).isNull(), known).otherwise(0).alias("new"),
+                        F.least(F.date_add("day", ACTIVE_DAYS), F.lead("day").over(in_time)).alias("end"))
+    steps = F.array(F.struct("day", "events", "active", "new", F.col("active").alias("step")),
+                    F.struct(F.col("end").alias("day"), F.lit(None).cast("bigint").alias("events"), F.lit(0).alias("active"),
+                             F.lit(0).alias("new"), (-F.col("active")).alias("step")))
+    daily = (spans.select(F.inline(steps)).groupBy(F.col("day").alias("activity_date"))
+             .agg(F.sum("events").alias("total_events"), F.sum("active").alias("active_developers"),
+                  F.sum("new").alias("new_developers"), F.sum("step").alias("step")))
+    by_day = Window.orderBy(F.unix_date("activity_date"))
+    week_before = F.first("total_events").over(by_day.rangeBetween(-7, -7))
+    return (daily.select("activity_date", "total_events", "active_developers", "new_developers",
+                         F.sum("step").over(by_day.rowsBetween(Window.unboundedPreceding, 0)).alias("active_developers_30d"),
+                         X.pct_change(F.col("total_events"), week_before).alias("events_change"))
+            .filter(F.col("total_events").isNotNull()))

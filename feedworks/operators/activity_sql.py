@@ -36,3 +36,22 @@ FROM a LEFT JOIN mw ON a.city IS NOT DISTINCT FROM mw.city
        LEFT JOIN md ON a.city IS NOT DISTINCT FROM md.city
 ORDER BY avg_temperature DESC NULLS FIRST
 """
+
+DEVELOPER_ACTIVITY_SQL = """
+SELECT CAST(created_at AS DATE) AS activity_date, actor, count(DISTINCT id) AS total_events,
+       count(DISTINCT repo) AS unique_repos,
+       count(DISTINCT id) FILTER (WHERE event_type = 'PushEvent') AS push_events,
+       count(DISTINCT id) FILTER (WHERE event_type = 'PullRequestEvent') AS pr_events,
+       count(DISTINCT id) FILTER (WHERE event_type = 'IssuesEvent') AS issue_events
+FROM dev_events GROUP BY ALL
+"""
+
+ACTIVITY_TRENDS_SQL = """
+WITH e AS (SELECT CAST(created_at AS DATE) AS day, actor FROM dev_events WHERE created_at IS NOT NULL),
+t AS (SELECT day, count(*) AS total_events, count(DISTINCT actor) AS active FROM e GROUP BY day),
+f AS (SELECT day, count(*) AS new FROM (SELECT actor, min(day) AS day FROM e WHERE actor IS NOT NULL GROUP BY actor) GROUP BY day),
+r AS (SELECT t.day, count(DISTINCT actor) AS recent FROM t JOIN e ON e.day BETWEEN t.day - 29 AND t.day GROUP BY t.day)
+SELECT t.day AS activity_date, t.total_events, t.active AS active_developers, coalesce(f.new, 0) AS new_developers,
+       r.recent AS active_developers_30d, (t.total_events - w.total_events) / w.total_events * 100 AS events_change
+FROM t JOIN r ON r.day = t.day LEFT JOIN f ON f.day = t.day LEFT JOIN t w ON w.day = t.day - 7
+"""

@@ -469,3 +469,74 @@ def volatility_report(daily: DataFrame, as_of: datetime | None = None,
                  F.count(F.lit(1)).alias("volatile_days"),
                  F.transform(ranked, lambda x: x["d"]).alias("most_volatile_days"))
             .orderBy(F.col("avg_volatility").desc_nulls_last(), F.col("coin")))
+
+
+# ---------------------------------------------------------------- studies over all history
+
+
+def backtest_signals(signals: DataFrame, horizon_hours: int = 24) -> DataFrame:
+    """Per coin and signal: how the price had moved ``horizon_hours`` later.
+
+    ``signals`` comes from :func:`tick_signals`.  A row's exit is its pair's first
+    priced row at or after its own time plus the horizon, the smallest id of equal
+    times.  Each row enters one time line twice, as a possible exit at its own time
+    and as a question at the later one.  The time line is read backwards day by day; a
+    question with no exit left on its day takes the first of the pair's next day that
+    has one, so no task holds all rows of a pair.  Rows without pair are left out;
+    those without price or time count as signals that are not measured.
+    """
+    at, price = F.col("timestamp"), F.col("price")
+    usable = price.isNotNull() & (price != 0) & at.isNotNull()
+    exit_row = F.when(price.isNotNull() & at.isNotNull(), F.struct(at.alias("time"), F.col("id").alias("id"), price.alias("price")))
+    no_exit, no_signal = F.lit(None).cast("struct<time:timestamp_ntz,id:bigint,price:decimal(20,8)>"), F.lit(None).cast("string")
+    later = at + F.make_dt_interval(hours=F.lit(horizon_hours))
+    line = signals.filter(F.col("pair").isNotNull()).select("pair", F.inline(F.array(
+        F.struct(at.alias("at"), F.col("id").alias("order"), exit_row.alias("exit"), no_signal.alias("signal"), price.alias("entry")),
+        F.struct(F.when(usable, later).alias("at"), F.lit(None).cast("bigint").alias("order"), no_exit.alias("exit"),
+                 F.col("signal").alias("signal"), F.when(usable, price).alias("entry")))))
+    timed = line.filter(F.col("at").isNotNull()).withColumn("day", F.to_date("at"))
+    backwards = (Window.partitionBy("pair", "day").orderBy(F.col("at").desc(), F.col("order").desc_nulls_last())
+                 .rowsBetween(Window.unboundedPreceding, 0))
+    same_day = timed.withColumn("found", F.last("exit", ignorenulls=True).over(backwards)).filter(F.col("signal").isNotNull())
+    following = Window.partitionBy("pair").orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    next_days = timed.groupBy("pair", "day").agg(F.min("exit").alias("first")).select(
+        "pair", "day", F.last("first", ignorenulls=True).over(following).alias("next"))
+    answered = same_day.join(next_days, ["pair", "day"]).select(
+        "pair", "signal", "entry", F.coalesce("found", "next")["price"].alias("exit"))
+    untimed = line.filter(F.col("at").isNull() & F.col("signal").isNotNull()).select(
+        "pair", "signal", "entry", F.lit(None).cast("decimal(20,8)").alias("exit"))
+    measured = F.count("exit")
+    return answered.unionByName(untimed).groupBy(F.col("pair").alias("coin"), "signal").agg(
+        F.count(F.lit(1)).alias("signals"), measured.alias("measured"),
+        F.avg(X.pct_change(F.col("exit"), F.col("entry"))).alias("avg_change_pct"),
+        F.try_divide(F.count_if(F.col("exit") > F.col("entry")), measured).alias("rise_share"))
+
+
+#: Returns that differ by less are equal; what is left is rounding of the daily means.
+SAME_RETURN = 1e-13
+
+
+def return_correlations(daily_all: DataFrame) -> DataFrame:
+    """Per two coins: days on which both have a return, and how closely these moved together.
+
+    A return compares a day's mean price with that of the calendar day before.  Every
+    two coins get a row, also without a common day, as the result lists all
+    combinations.  Its input has one row per coin and day.
+    """
+    rows = daily_all.filter(F.col("coin").isNotNull() & F.col("day").isNotNull()).select(
+        "coin", F.to_date("day").alias("day"), "avg_price")
+    day_before = Window.partitionBy("coin").orderBy(F.unix_date("day")).rangeBetween(-1, -1)
+    previous = F.first("avg_price").over(day_before)
+    returns = rows.withColumn("change", F.when(previous != 0, (F.col("avg_price") - previous) / previous))
+    a, b = (returns.filter(F.col("change").isNotNull()).select(F.col("coin").alias(f"coin_{x}"), "day", F.col("change").alias(x))
+            for x in "ab")
+    moves = [F.max(x) - F.min(x) > SAME_RETURN for x in "ab"]
+    common = (a.join(b, "day").filter("coin_a < coin_b").groupBy("coin_a", "coin_b")
+              .agg(F.count(F.lit(1)).alias("days"), F.when(moves[0] & moves[1], F.corr("a", "b")).alias("correlation")))
+    # Each coin with those before it, from one row per coin.
+    before = F.collect_list("coin").over(Window.orderBy("coin").rowsBetween(Window.unboundedPreceding, -1))
+    pairs = (rows.select("coin").distinct().withColumn("before", before)
+             .select(F.explode("before").alias("coin_a"), F.col("coin").alias("coin_b")))
+    return pairs.join(common, ["coin_a", "coin_b"], "left").select(
+        "coin_a", "coin_b", F.coalesce("days", F.lit(0)).cast("bigint").alias("days"),
+        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("correlation"))).alias("correlation"))

@@ -203,3 +203,27 @@ FROM (SELECT DISTINCT coin, lookback_days FROM daily, (VALUES (7), (14), (30)) A
 LEFT JOIN returns r ON r.coin = c.coin AND r.lookback_days = c.lookback_days
 GROUP BY c.coin, c.lookback_days
 """
+
+BACKTEST_SIGNALS_SQL = f"""
+WITH s AS (SELECT * FROM ({TICK_SIGNALS_SQL}) t WHERE pair IS NOT NULL),
+e AS (SELECT pair, timestamp, arg_min(price, id) AS exit FROM s WHERE price IS NOT NULL AND timestamp IS NOT NULL GROUP BY ALL),
+m AS (SELECT s.pair, signal, CASE WHEN price <> 0 THEN price END AS price, CASE WHEN price <> 0 THEN exit END AS exit
+      FROM s ASOF LEFT JOIN e ON s.pair = e.pair AND s.timestamp + INTERVAL 24 HOUR <= e.timestamp)
+SELECT pair AS coin, signal, count(*) AS signals, count(exit) AS measured,
+       avg(CAST(exit - price AS DOUBLE) / CAST(price AS DOUBLE) * 100) AS avg_change_pct,
+       count(*) FILTER (WHERE exit > price) / NULLIF(count(exit), 0) AS rise_share
+FROM m GROUP BY pair, signal
+"""
+
+RETURN_CORRELATIONS_SQL = """
+WITH d AS (SELECT pair AS coin, CAST(timestamp AS DATE) AS day, CAST(sum(last) AS DOUBLE) / count(last) AS price
+           FROM ticks WHERE type = 'ticker' AND pair IS NOT NULL AND timestamp IS NOT NULL GROUP BY ALL),
+r AS (SELECT d.coin, d.day, (d.price - p.price) / p.price AS change
+      FROM d JOIN d p ON p.coin = d.coin AND p.day = d.day - 1 WHERE p.price <> 0 AND d.price IS NOT NULL),
+c AS (SELECT DISTINCT coin FROM d)
+SELECT a.coin AS coin_a, b.coin AS coin_b, count(y.change) AS days,
+       CASE WHEN max(x.change) FILTER (WHERE y.change IS NOT NULL) - min(x.change) FILTER (WHERE y.change IS NOT NULL) > 1e-13
+                 AND max(y.change) - min(y.change) > 1e-13 THEN corr(x.change, y.change) END AS correlation
+FROM c a JOIN c b ON a.coin < b.coin LEFT JOIN r x ON x.coin = a.coin LEFT JOIN r y ON y.coin = b.coin AND y.day = x.day
+GROUP BY a.coin, b.coin
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedworks.functions import scalars as X
@@ -93,3 +93,42 @@ def unique_failures(df: DataFrame, key: str = "id") -> DataFrame:
     """Each non-NULL key seen in more than one row, with its row count."""
     return (df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
             .filter(F.col("n") > 1))
+
+
+#: How long after its poll time a row may be stored before it counts as late.
+LATE_AFTER = "6 hours"
+
+
+def daily_quality(raw: DataFrame, inserted: str, identity: Sequence[str]) -> DataFrame:
+    """Per day of the insert time ``inserted``: rows stored, incomplete, re-sent, late and stamped ahead.
+
+    A row is re-sent if one stored before it agrees with it in ``identity``, on any
+    day; rows without a timestamp are never re-sent.  Equal rows of a day are counted
+    first, so each set of copies reaches its window as one row per day.
+    """
+    missing = F.lit(False)
+    for name in raw.columns:
+        missing = missing | F.col(name).isNull()
+    stamp, stored_at = F.col("timestamp"), F.col(inserted)
+    copies = raw.groupBy(*identity, F.to_date(inserted).alias("day")).agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(missing).alias("incomplete"),
+        F.count_if(stored_at > stamp + F.expr(f"INTERVAL {LATE_AFTER}")).alias("late"),
+        F.count_if(stamp > stored_at).alias("ahead"))
+    # Only stamped rows have an earlier copy to look for; the others would all meet under one key.
+    earlier = F.lag("day").over(Window.partitionBy(*identity).orderBy("day")).isNotNull()
+    stamped = copies.filter(stamp.isNotNull()).withColumn("resent", F.col("records") - F.when(earlier, 0).otherwise(1))
+    unstamped = copies.filter(stamp.isNull()).withColumn("resent", F.lit(0).cast("bigint"))
+    counts = ("records", "incomplete", "resent", "late", "ahead")
+    return stamped.unionByName(unstamped).groupBy("day").agg(*[F.sum(name).alias(name) for name in counts])
+
+
+def quality_history(raw_ticks: DataFrame, raw_events: DataFrame, raw_obs: DataFrame) -> DataFrame:
+    """The daily quality of the three raw feeds; activity is re-sent only under the same event id."""
+    out = None
+    for table, raw, inserted, own in (("raw_crypto_prices", raw_ticks, "created_at", {"id", "created_at"}),
+                                      ("raw_github_events", raw_events, "ingested_at", {"ingested_at"}),
+                                      ("raw_weather_data", raw_obs, "created_at", {"id", "created_at"})):
+        daily = daily_quality(raw, inserted, [name for name in raw.columns if name not in own])
+        named = daily.select(F.lit(table).alias("table_name"), "*")
+        out = named if out is None else out.unionByName(named)
+    return out

@@ -113,3 +113,24 @@ NOT_NULL_FAILURES_SQL = """
 SELECT 'pair' AS column_name, id FROM ticks WHERE type = 'ticker' AND pair IS NULL
 UNION ALL SELECT 'price', id FROM ticks WHERE type = 'ticker' AND last IS NULL
 """
+
+
+def _daily_quality_sql(table: str, name: str, inserted: str, identity: str, columns: str) -> str:
+    missing = " OR ".join(f"{column} IS NULL" for column in columns.split(", "))
+    return f"""
+SELECT '{name}' AS table_name, CAST({inserted} AS DATE) AS day, count(*) AS records,
+       count(*) FILTER (WHERE {missing}) AS incomplete,
+       count(*) FILTER (WHERE timestamp IS NOT NULL AND earlier > 0) AS resent,
+       count(*) FILTER (WHERE {inserted} > timestamp + INTERVAL 6 HOUR) AS late,
+       count(*) FILTER (WHERE timestamp > {inserted}) AS ahead
+FROM (SELECT *, row_number() OVER (PARTITION BY {identity} ORDER BY {inserted}, id) - 1 AS earlier FROM {table}) rows
+GROUP BY day"""
+
+
+TICK_CONTENT = "type, pair, last, bid, ask, high, low, volume, timestamp, source"
+EVENT_CONTENT = "id, event_type, actor, repo, created_at, timestamp"
+WEATHER_CONTENT = "city, temperature, humidity, pressure, weather, description, wind_speed, timestamp"
+QUALITY_HISTORY_SQL = " UNION ALL ".join([
+    _daily_quality_sql("ticks", "raw_crypto_prices", "created_at", TICK_CONTENT, f"id, created_at, {TICK_CONTENT}"),
+    _daily_quality_sql("dev_events", "raw_github_events", "ingested_at", EVENT_CONTENT, f"ingested_at, {EVENT_CONTENT}"),
+    _daily_quality_sql("weather_obs", "raw_weather_data", "created_at", WEATHER_CONTENT, f"id, created_at, {WEATHER_CONTENT}")])

@@ -157,6 +157,16 @@ def volatility_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.volatility_report(_daily(spark, data_dir, 30), _as_of(spark))
 
 
+def backtest_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How prices had moved a day after each trading signal, over all history."""
+    return M.backtest_signals(M.tick_signals(T.ticks(spark, data_dir)), 24)
+
+
+def return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely the daily returns of every two coins moved together, over all history."""
+    return M.return_correlations(M.daily_price_summary(T.ticks(spark, data_dir), None, None, with_ma=False))
+
+
 # ------------------------------------------------------------ activity and weather
 
 
@@ -188,6 +198,11 @@ def repository_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.repository_insights(A.stage_activity(T.dev_events(spark, data_dir)))
 
 
+def activity_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily events, active and new developers, with the change against the week before."""
+    return A.activity_trends(T.dev_events(spark, data_dir))
+
+
 def weather_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily weather per city with the change against the week before."""
     return W.weather_trends(T.weather_obs(spark, data_dir))
@@ -286,6 +301,12 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
+def quality_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows stored, incomplete, re-sent, late and stamped ahead, per raw feed and day."""
+    raw = _raw(spark, data_dir)
+    return Q.quality_history(raw["ticks"], raw["dev_events"], raw["weather_obs"])
+
+
 def validate_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule suite over the 24-hour price summary."""
     summary = M.price_summary(T.ticks(spark, data_dir), _as_of(spark))
@@ -430,6 +451,14 @@ def migrate_tick_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.write_migrated(spark, T.old_ticks(spark, data_dir), T.ticks(spark, data_dir), path)
 
 
+def repair_tick_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tick history of both layouts at a new location, stamped in UTC, each re-sent tick kept once."""
+    path = f"{S.run_folder(spark, 'repair_tick_history')}/ticks"
+    history = L.migrate_tick_layout(T.old_ticks(spark, data_dir), T.ticks(spark, data_dir))
+    L.repair_tick_history(history).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 # ------------------------------------------------------------ serving
 
 

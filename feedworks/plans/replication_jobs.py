@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,22 +52,66 @@ def copy_new_rows(raw: DataFrame, inserted: str, staging, folder: str, run_at: d
         versions.write_version(rows.withColumn("run_at", X.ts_literal(run_at)), f"{folder}/rows")
 
 
-def copied_rows(spark: SparkSession, folder: str) -> DataFrame | None:
-    """All rows of the finished batches, or None before the first."""
-    batches = versions.parents(spark, f"{folder}/rows/{versions.PREFIX}*/_SUCCESS")
+def staged_rows(spark: SparkSession, folder: str, part: str = "rows") -> DataFrame | None:
+    """All rows of the finished batches, or of the finished repairs (``repaired``); None before the first."""
+    batches = versions.parents(spark, f"{folder}/{part}/{versions.PREFIX}*/_SUCCESS")
     return spark.read.parquet(*batches) if batches else None
 
 
-def replicate_from_saved_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New rows of all feeds copied to lake staging in three daily runs, each from the last one's cursors."""
-    root = S.run_folder(spark, "replicate_from_saved_cursors")
-    out = spark.createDataFrame([], "feed string, id string, timestamp timestamp_ntz, run_at timestamp_ntz, new_cursor timestamp_ntz")
+def add_missed_rows(raw: DataFrame, inserted: str, staging, folder: str, runs: Sequence[datetime]) -> None:
+    """Append to the feed's staging table every row that the replication runs at ``runs`` saw but never copied.
+
+    These are rows without a timestamp and rows stamped at or before the cursor when
+    they came in. ``missed_at`` is the first run that saw the row. Cursors stay as they
+    are, and a repeated repair finds nothing to add.
+    """
+    spark = raw.sparkSession
+    missing = raw
+    for part in ("rows", "repaired"):
+        known = staged_rows(spark, folder, part)
+        if known is not None:
+            missing = missing.join(known.select("id"), "id", "left_anti")
+    added, before = None, F.lit(True)
+    for run in map(X.ts_literal, sorted(runs)):
+        rows = staging(missing.filter(before & (F.col(inserted) <= run))).withColumn("missed_at", run)
+        added, before = rows if added is None else added.union(rows), F.col(inserted) > run
+    if not added.isEmpty():
+        versions.write_version(added, f"{folder}/repaired")
+
+
+#: Start cursor and times of the daily runs.
+START = datetime(2026, 8, 2, 23, 55)
+RUNS = (datetime(2026, 10, 30), datetime(2026, 10, 31), datetime(2026, 11, 1))
+
+
+def _replicate(spark: SparkSession, data_dir: str, name: str) -> dict[str, str]:
+    """Copy the new rows of all feeds in the daily runs; the folder of each feed."""
+    root = S.run_folder(spark, name)
     for feed, (table, inserted, staging) in FEEDS.items():
-        folder = f"{root}/{feed}"
-        save_start(spark, folder, datetime(2026, 8, 2, 23, 55))
-        for run_at in (datetime(2026, 10, 30), datetime(2026, 10, 31), datetime(2026, 11, 1)):
-            copy_new_rows(T.read_table(spark, data_dir, table), inserted, staging, folder, run_at)
-        rows = copied_rows(spark, folder)
+        save_start(spark, f"{root}/{feed}", START)
+        for run_at in RUNS:
+            copy_new_rows(T.read_table(spark, data_dir, table), inserted, staging, f"{root}/{feed}", run_at)
+    return {feed: f"{root}/{feed}" for feed in FEEDS}
+
+
+def _of_feeds(spark: SparkSession, folders: dict[str, str], part: str, *times: str) -> DataFrame:
+    """Feed, id, timestamp and the given time columns of the staged rows of all feeds."""
+    out = spark.createDataFrame([], ", ".join(["feed string, id string", *[f"{name} timestamp_ntz" for name in ("timestamp", *times)]]))
+    for feed, folder in folders.items():
+        rows = staged_rows(spark, folder, part)
         if rows is not None:
-            out = out.union(rows.select(F.lit(feed), F.col("id").cast("string"), "timestamp", "run_at", "new_cursor"))
+            out = out.union(rows.select(F.lit(feed), F.col("id").cast("string"), "timestamp", *times))
     return out
+
+
+def replicate_from_saved_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New rows of all feeds copied to lake staging in three daily runs, each from the last one's cursors."""
+    return _of_feeds(spark, _replicate(spark, data_dir, "replicate_from_saved_cursors"), "rows", "run_at", "new_cursor")
+
+
+def repair_lake_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that the three daily runs never copied to lake staging, late ones above all, added to it."""
+    folders = _replicate(spark, data_dir, "repair_lake_staging")
+    for feed, (table, inserted, staging) in FEEDS.items():
+        add_missed_rows(T.read_table(spark, data_dir, table), inserted, staging, folders[feed], RUNS)
+    return _of_feeds(spark, folders, "repaired", "missed_at")

@@ -145,9 +145,9 @@ def stream_weather_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     return _to_lake(spark, data_dir, "weather_obs", "weather")
 
 
-def _kept_current(spark, data_dir, update, name):
+def _kept_current(spark, data_dir, update, name, table="ticks"):
     run = S.job_folder(spark, name, data_dir)
-    run_available(SM.start_updates(_stream(spark, data_dir, "ticks"), update, f"{run}/tables", f"{run}/checkpoint",
+    run_available(SM.start_updates(_stream(spark, data_dir, table), update, f"{run}/tables", f"{run}/checkpoint",
                                    available_now=True))
     return f"{run}/tables"
 
@@ -160,3 +160,9 @@ def stream_hourly_market_analytics(spark: SparkSession, data_dir: str) -> DataFr
 def stream_stage_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged ticker model kept current while ticks stream in, late ones included."""
     return SM.staged_ticks(spark, _kept_current(spark, data_dir, SM.update_staged_ticks, "stream_stage_ticks"))
+
+
+def stream_developer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Developer activity mart kept current while events stream in, late ones included."""
+    return SM.developer_mart(spark, _kept_current(spark, data_dir, SM.update_developer_activity, "stream_developer_activity",
+                                                  "dev_events"))

@@ -126,6 +126,28 @@ def write_migrated(spark: SparkSession, old_ticks: DataFrame, ticks: DataFrame,
     return spark.read.parquet(path)
 
 
+#: Sources that stamp local time, and how many hours it is ahead of UTC.
+LOCAL_TIME_SOURCES = {"kestrel-ex": 9}
+
+
+def repair_tick_history(history: DataFrame, hours_ahead: dict[str, int] | None = None) -> DataFrame:
+    """Ticks with every stamp in UTC and each re-sent tick kept once, with its number of ``copies``.
+
+    Copies agree in all columns but id and insert time once their stamps are in UTC; the
+    first one stored stays.  Ticks without a timestamp cannot be told to be copies and
+    all stay; they skip the grouping, where they would meet under few keys.
+    """
+    stamp = F.col("timestamp")
+    for source, hours in (LOCAL_TIME_SOURCES if hours_ahead is None else hours_ahead).items():
+        stamp = F.when(F.col("source").eqNullSafe(source), F.col("timestamp") - F.make_dt_interval(hours=F.lit(hours))).otherwise(stamp)
+    rows = history.withColumn("timestamp", stamp)
+    content = [name for name in rows.columns if name not in ("id", "created_at")]
+    once = (rows.filter(F.col("timestamp").isNotNull()).groupBy(*content)
+            .agg(F.min(F.struct("created_at", "id")).alias("first"), F.count(F.lit(1)).alias("copies"))
+            .select("first.id", *content, "first.created_at", "copies"))
+    return once.unionByName(rows.filter(F.col("timestamp").isNull()).withColumn("copies", F.lit(1).cast("bigint")))
+
+
 INSERT_TIME = {"ticks": "created_at", "weather": "created_at", "activity": "ingested_at"}
 
 

@@ -59,3 +59,13 @@ SELECT t.id, t.timestamp, t.created_at,
             THEN TIMESTAMP '2026-08-03 00:00:00' + to_seconds(t.k * 10) END AS copied_at
 FROM t JOIN c ON t.k = c.k
 """
+
+REPAIR_TICK_HISTORY_SQL = f"""
+WITH u AS (SELECT * REPLACE (CASE WHEN source = 'kestrel-ex' THEN timestamp - INTERVAL 9 HOUR ELSE timestamp END AS timestamp)
+           FROM ({MIGRATE_TICK_LAYOUT_SQL}) m),
+n AS (SELECT *, row_number() OVER w AS place, count(*) OVER (PARTITION BY type, pair, last, bid, ask, high, low, volume, timestamp, source) AS copies
+      FROM u WINDOW w AS (PARTITION BY type, pair, last, bid, ask, high, low, volume, timestamp, source ORDER BY created_at, id))
+SELECT id, type, pair, last, bid, ask, high, low, volume, timestamp, source, created_at,
+       CASE WHEN timestamp IS NULL THEN 1 ELSE copies END AS copies
+FROM n WHERE timestamp IS NULL OR place = 1
+"""

@@ -1,6 +1,6 @@
-"""The hourly market mart and the staged ticks, kept current while ticks stream in, late ones included.
+"""The two marts and the staged ticks, kept current while rows stream in, late ones included.
 
-Both equal their batch jobs over all ticks so far, whatever the order of arrival,
+Each equals its batch job over all rows so far, whatever the order of arrival,
 the batches and the restarts.
 """
 
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedworks.functions import scalars as X
+from feedworks.operators import activity as A
 from feedworks.operators import market as M
 from feedworks.streaming.units import UNIT, UnitStore, day_unit
 
@@ -26,6 +27,9 @@ STAGED = ("id long, type string, pair string, price decimal(20,8), bid decimal(2
           "high decimal(20,8), low decimal(20,8), volume decimal(20,8), timestamp timestamp_ntz, source string, "
           "year int, month int, day int, spread decimal(21,8), spread_percentage double, ma_20 double, ma_50 double, "
           "daily_range decimal(21,8), vwap double")
+DAY_EVENTS = "id string, event_type string, actor string, repo string, created_at date"
+DEVELOPERS = ("activity_date date, actor string, total_events long, unique_repos long, push_events long, "
+              "pr_events long, issue_events long")
 #: Rows before a tick that its moving averages reach.
 REACH = max(M.PERIODS) - 1
 #: A day of staged ticks is split into this many units by pair, and a late tick rewrites one of them. Feeds with
@@ -159,12 +163,43 @@ def staged_ticks(spark: SparkSession, path: str) -> DataFrame:
     return UnitStore(spark, path).read("staged", STAGED).select(_columns(STAGED))
 
 
-def start_updates(ticks_stream: DataFrame, update, path: str, checkpoint: str, available_now: bool = False,
+# ---------------------------------------------------------------- developer activity
+
+
+def update_developer_activity(spark: SparkSession, batch: DataFrame, batch_id: int, path: str) -> None:
+    """Add a batch of events to the developer activity mart under ``path``.
+
+    Distinct ids and repositories cannot be added up, so each day's different events are
+    kept in the few columns that the mart counts. Only days with new events are rebuilt.
+    """
+    store = UnitStore(spark, path)
+    if batch_id <= store.batch:
+        return
+    added = batch.select("id", "event_type", "actor", "repo", F.to_date("created_at").alias("created_at"))
+    added = added.withColumn(UNIT, day_unit(F.col("created_at"))).distinct().persist()
+    try:
+        days = _units(added)
+        if not days:
+            return
+        events = store.read("events", DAY_EVENTS, days).unionByName(added).distinct().persist()
+        mart = A.developer_activity(events).withColumn(UNIT, day_unit(F.col("activity_date")))
+        store.publish(batch_id, {"events": (events, days), "mart": (mart, days)})
+        events.unpersist()
+    finally:
+        added.unpersist()
+
+
+def developer_mart(spark: SparkSession, path: str) -> DataFrame:
+    """The mart as of the last finished batch."""
+    return UnitStore(spark, path).read("mart", DEVELOPERS).select(_columns(DEVELOPERS))
+
+
+def start_updates(rows_stream: DataFrame, update, path: str, checkpoint: str, available_now: bool = False,
                   every: str = "1 minute"):
-    """Build the stream that passes each batch of ticks to one of the update functions above."""
+    """Build the stream that passes each batch of rows to one of the update functions above."""
     def each(batch: DataFrame, batch_id: int) -> None:
         update(batch.sparkSession, batch, batch_id, path)
 
-    writer = (ticks_stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    writer = (rows_stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
               .queryName(update.__name__))
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)

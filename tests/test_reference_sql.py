@@ -37,6 +37,7 @@ STREAM_REFERENCE = {
     "ingest_weather_stream": ingest_sql.INGEST_WEATHER_STREAM_SQL,
     "stream_hourly_market_analytics": market_sql.HOURLY_MARKET_ANALYTICS_SQL,
     "stream_stage_ticks": market_sql.STAGE_TICKS_SQL,
+    "stream_developer_activity": activity_sql.DEVELOPER_ACTIVITY_SQL,
 }
 
 

@@ -6,26 +6,28 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedworks import schemas
+from feedworks.operators import activity as A
 from feedworks.operators import market as M
 from feedworks.streaming import marts as SM
 from feedworks.streaming.common import run_available, table_stream
 from tests.frames import assert_same_rows
 
-CASES = {"hourly": (SM.update_hourly_mart, SM.hourly_mart, lambda t: M.hourly_market_analytics(M.hourly_prices(t))),
-         "staged": (SM.update_staged_ticks, SM.staged_ticks, M.stage_ticks)}
+CASES = {"hourly": ("ticks", SM.update_hourly_mart, SM.hourly_mart, lambda t: M.hourly_market_analytics(M.hourly_prices(t))),
+         "staged": ("ticks", SM.update_staged_ticks, SM.staged_ticks, M.stage_ticks),
+         "developers": ("dev_events", SM.update_developer_activity, SM.developer_mart, A.developer_activity)}
 
 
 @pytest.mark.parametrize("case", CASES)
 def test_result_does_not_depend_on_order_batches_or_restarts(spark, data_root, scratch, case):
-    update, read, batch_job = CASES[case]
-    ticks = spark.read.schema(schemas.TICKS).parquet(os.path.join(data_root, "sf0.001", "ticks.parquet"))
-    parts = ticks.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(3))).persist()
+    table, update, read, batch_job = CASES[case]
+    rows = spark.read.schema(schemas.TABLES[table]).parquet(os.path.join(data_root, "sf0.001", f"{table}.parquet"))
+    parts = rows.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(3))).persist()
 
     def arrive(part):
-        parts.filter(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(f"{scratch}/ticks")
+        parts.filter(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(f"{scratch}/{table}")
 
     def run():
-        stream = table_stream(spark, f"{scratch}/ticks", schemas.TICKS, max_files_per_trigger=1)
+        stream = table_stream(spark, f"{scratch}/{table}", schemas.TABLES[table], max_files_per_trigger=1)
         run_available(SM.start_updates(stream, update, f"{scratch}/out", f"{scratch}/checkpoint", available_now=True))
 
     arrive(0)
@@ -33,9 +35,9 @@ def test_result_does_not_depend_on_order_batches_or_restarts(spark, data_root, s
     run()
     arrive(2)
     run()
-    assert_same_rows(read(spark, f"{scratch}/out").collect(), batch_job(ticks).select(read(spark, f"{scratch}/out").columns).collect())
-    update(spark, ticks, 1, f"{scratch}/out")  # a batch that was stored before changes nothing
-    assert read(spark, f"{scratch}/out").count() == batch_job(ticks).count()
+    assert_same_rows(read(spark, f"{scratch}/out").collect(), batch_job(rows).select(read(spark, f"{scratch}/out").columns).collect())
+    update(spark, rows, 1, f"{scratch}/out")  # a batch that was stored before changes nothing
+    assert read(spark, f"{scratch}/out").count() == batch_job(rows).count()
 
 
 def test_late_tick_rewrites_only_the_days_it_changes(spark, scratch):
