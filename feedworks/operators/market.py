@@ -531,8 +531,9 @@ def return_correlations(daily_all: DataFrame) -> DataFrame:
     a, b = (returns.filter(F.col("change").isNotNull()).select(F.col("coin").alias(f"coin_{x}"), "day", F.col("change").alias(x))
             for x in "ab")
     moves = [F.max(x) - F.min(x) > SAME_RETURN for x in "ab"]
+    correlation = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
     common = (a.join(b, "day").filter("coin_a < coin_b").groupBy("coin_a", "coin_b")
-              .agg(F.count(F.lit(1)).alias("days"), F.when(moves[0] & moves[1], F.corr("a", "b")).alias("correlation")))
+              .agg(F.count(F.lit(1)).alias("days"), F.when(moves[0] & moves[1], correlation).alias("correlation")))
     # Each coin with those before it, from one row per coin.
     before = F.collect_list("coin").over(Window.orderBy("coin").rowsBetween(Window.unboundedPreceding, -1))
     pairs = (rows.select("coin").distinct().withColumn("before", before)
