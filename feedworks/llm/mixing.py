@@ -3,7 +3,9 @@
 Every source queues its shuffled documents. A document's virtual finish time is
 the number of words its source has sent by then, divided by the source's target,
 so all sources reach their target at time 1. The mix is the global order by
-finish time, cut off at the total budget. A source whose target exceeds its size
+finish time, cut off at the total budget. The document that a cut-off goes through is
+taken if its middle lies before it, so a source ends within half a document of its
+share. A source whose target exceeds its size
 queues its documents again, three times at most.
 """
 
@@ -76,13 +78,19 @@ def finish_times():
                      for turn in range(MAX_REPEATS)])
 
 
+def middle(finish):
+    """The virtual time at which half of a document has been sent."""
+    return finish - F.try_divide(F.col("size") / 2, F.col("target"))
+
+
 def cut_off(queue: DataFrame, n: int) -> float:
-    """The finish time at which the mix has used its budget, the total of all targets.
+    """The virtual time at which the mix has used its budget, the total of all targets.
 
-    Totals per narrow band of finish times show the band where the budget ends;
+    Totals per narrow band of the documents' middle times show the band where the budget ends;
     only that band's rows, about sqrt(n), are then added up one by one.
     """
-    turns = queue.filter("size > 0").select("size", F.explode(finish_times()).alias("finish")).filter("finish IS NOT NULL")
+    turns = queue.filter("size > 0").select("size", "target", F.explode(finish_times()).alias("finish"))
+    turns = turns.select("size", middle(F.col("finish")).alias("finish")).filter("finish IS NOT NULL")
     turns = turns.withColumn("band", F.floor(F.col("finish") * (math.isqrt(n) + 1)))
     budget = queue.agg(F.sum("size")).first()[0] or 0
     bands = turns.groupBy("band").agg(F.sum("size").alias("size"), F.max("finish").alias("last"))
@@ -93,7 +101,7 @@ def cut_off(queue: DataFrame, n: int) -> float:
     if following is None:
         return last
     within = turns.filter(F.col("band") == following).withColumn("used", F.sum("size").over(Window.orderBy("finish")))
-    return within.filter(F.col("used") <= budget - used).agg(F.max("finish")).first()[0] or last
+    return within.filter(F.col("used") - F.col("size") / 2 <= budget - used).agg(F.max("finish")).first()[0] or last
 
 
 def mix_sources(docs: DataFrame) -> DataFrame:
@@ -108,8 +116,8 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     sizes = stored(rows.drop("_row"), "mixing")
     n = sizes.count()
     end = cut_off(queued(sizes, sizes, n), n)
-    turns = queued(rows, sizes, n).filter("size > 0").select("_row", F.explode(finish_times()).alias("_finish"))
-    return turns.filter(F.col("_finish") <= end).orderBy("_finish").select("_row.*")
+    turns = queued(rows, sizes, n).filter("size > 0").select("_row", "size", "target", F.explode(finish_times()).alias("_finish"))
+    return turns.filter(middle(F.col("_finish")) <= end).orderBy("_finish").select("_row.*")
 
 
 def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
@@ -119,6 +127,6 @@ def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
     n = sizes.count()
     queue = queued(sizes, sizes, n)
     end = cut_off(queue, n)
-    taken = F.size(F.filter(finish_times(), lambda finish: finish <= end)) * F.col("size")
+    taken = F.size(F.filter(finish_times(), lambda finish: middle(finish) <= end)) * F.col("size")
     return queue.select("doc_id", "size", "source_size", "target",
                         F.when(F.col("size") > 0, taken).otherwise(0).cast("long").alias("taken"))

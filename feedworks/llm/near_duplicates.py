@@ -3,7 +3,8 @@
 A document's set holds its distinct five-word shingles as 64-bit hashes. Sets that
 can link meet under a root, a rare shingle that both hold; sets without such a
 shingle drop out early. Below a root, sets form a tree: a node has the OR of its
-sets' token bitmaps and the range of their sizes. Two nodes are compared only if
+sets' token bitmaps and the range of their sizes. Bitmaps grow with the sets, and sets
+of one bitmap width have a subtree of their own. Two nodes are compared only if
 their bitmaps and sizes allow enough common shingles, down to pairs of sets, which
 are compared exactly. Nodes whose sets are all connected already are passed over,
 so a large group of near copies costs about one comparison for each member.
@@ -34,8 +35,10 @@ FILTER_BLOCKS = 131_072
 SLICE = 400_000
 #: Sets whose bitmaps one task compares at once, about.
 ROWS = 3_000
-#: Sets in a leaf of the tree, and bits in a bitmap.
-LEAF, BITS = 64, 2048
+#: Sets under an upper and under a lowest node of the tree.
+UPPER, LOWEST = 64, 2
+#: Bits in a bitmap for each shingle, at least. Unrelated pairs of lowest nodes then share about half the bits that a link needs.
+SHINGLE_BITS = 8
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -72,34 +75,63 @@ def needed(n):
 
 
 def bitmap(tokens: np.ndarray) -> np.ndarray:
-    """One bit for each value of the tokens modulo BITS."""
-    marks = np.zeros(BITS, bool)
-    marks[(tokens & np.uint64(BITS - 1)).astype(np.int64)] = True
+    """One bit for each value of the tokens modulo the width, a power of two that grows with the set."""
+    width = max(64, 1 << (SHINGLE_BITS * len(tokens) - 1).bit_length())
+    marks = np.zeros(width, bool)
+    marks[(tokens & np.uint64(width - 1)).astype(np.int64)] = True
     return np.packbits(marks).view(np.uint64)
 
 
-class Tree:
-    """Sets in order of size with their bitmaps, grouped into leaves with combined bitmaps and size ranges."""
+class Nodes:
+    """Nodes of one level: combined bitmaps, size ranges, and the most shingles of a set that share a bit with others."""
 
-    def __init__(self, maps: pd.Series, sizes: np.ndarray):
-        self.maps, self.sizes = np.frombuffer(b"".join(maps), np.uint64).reshape(len(maps), -1), sizes
-        self.extra = sizes - np.bitwise_count(self.maps).sum(axis=1, dtype=np.int64)
-        starts = np.arange(0, len(sizes), LEAF)
-        self.low, self.high = (f.reduceat(sizes, starts) for f in (np.minimum, np.maximum))
-        self.most_extra = np.maximum.reduceat(self.extra, starts)
-        self.any = np.bitwise_or.reduceat(self.maps, starts, axis=0)
+    def __init__(self, maps: np.ndarray, extra: np.ndarray, low: np.ndarray, high: np.ndarray):
+        self.maps, self.extra, self.low, self.high = maps, extra, low, high
 
+    def __getitem__(self, part: slice) -> Nodes:
+        return Nodes(self.maps[part], self.extra[part], self.low[part], self.high[part])
 
-def may_link(maps_a, extra_a, low_a, high_a, maps_b, extra_b, low_b, high_b) -> np.ndarray:
-    """Which pairs of nodes (or sets) can hold a linked pair, by size and by the most shingles in common.
+    def above(self, span: int) -> Nodes:
+        """The next level, whose nodes cover ``span`` neighbours each."""
+        starts = np.arange(0, len(self.low), span)
+        return Nodes(np.bitwise_or.reduceat(self.maps, starts, axis=0), np.maximum.reduceat(self.extra, starts),
+                     np.minimum.reduceat(self.low, starts), np.maximum.reduceat(self.high, starts))
+
+
+class Subtree:
+    """Sets of one bitmap width in order of size, numbered from ``start``, below two levels of nodes."""
+
+    def __init__(self, start: int, maps: np.ndarray, sizes: np.ndarray):
+        self.start, self.width = start, maps.shape[1]
+        self.sets = Nodes(maps, sizes - np.bitwise_count(maps).sum(axis=1, dtype=np.int64), sizes, sizes)
+        self.lowest = self.sets.above(LOWEST)
+        self.upper = self.lowest.above(UPPER // LOWEST)
+
+    def halved(self) -> Subtree:
+        """The same sets with bitmaps of half the width."""
+        half = self.width // 2
+        return Subtree(self.start, self.sets.maps[:, :half] | self.sets.maps[:, half:], self.sets.low)
+
+
+def tree(maps: list[bytes], sizes: np.ndarray) -> list[Subtree]:
+    """The subtrees of sets that are sorted by size, narrowest bitmaps first."""
+    starts = np.unique([len(m) for m in maps], return_index=True)[1].tolist()
+    return [Subtree(a, np.frombuffer(b"".join(maps[a:b]), np.uint64).reshape(b - a, -1), sizes[a:b])
+            for a, b in zip(starts, [*starts[1:], len(maps)])]
+
+
+def may_link(a: Nodes, b: Nodes, wanted: np.ndarray | bool = True) -> np.ndarray:
+    """Which of the wanted pairs of nodes (or sets) can hold a linked pair, by size and by the most shingles in common.
 
     Common shingles set common bits; shingles that share a bit within a set count as extra.
     """
-    common = np.bitwise_count(maps_a[:, None] & maps_b[None]).sum(axis=2, dtype=np.int64)
-    common += np.minimum(extra_a[:, None], extra_b[None])
-    least = low_a[:, None] + low_b[None]
-    return ((common * (100 + PERCENT) >= PERCENT * least) & (high_a[:, None] * 100 >= PERCENT * low_b[None])
-            & (high_b[None] * 100 >= PERCENT * low_a[:, None]))
+    least = PERCENT * (a.low[:, None] + b.low[None])
+    keep = (a.high[:, None] * 100 >= PERCENT * b.low[None]) & (b.high[None] * 100 >= PERCENT * a.low[:, None]) & wanted
+    for i in np.flatnonzero(keep.any(axis=1)):
+        j = np.flatnonzero(keep[i])
+        common = np.bitwise_count(a.maps[i] & b.maps[j]).sum(axis=1, dtype=np.int64) + np.minimum(a.extra[i], b.extra[j])
+        keep[i, j] = common * (100 + PERCENT) >= least[i, j]
+    return keep
 
 
 def linked(a: np.ndarray, b: np.ndarray) -> bool:
@@ -107,26 +139,40 @@ def linked(a: np.ndarray, b: np.ndarray) -> bool:
     return 100 * common >= PERCENT * (len(a) + len(b) - common)
 
 
-def tree_pairs(a: Tree, b: Tree, label: list[int], offset: int) -> Iterator[tuple[int, int]]:
+def tree_pairs(a: list[Subtree], b: list[Subtree], label: list[int], offset: int) -> Iterator[tuple[int, int]]:
     """Pairs of sets from two trees (or one with itself) that may link and are not connected yet.
 
     Sets of ``b`` are numbered from ``offset``. ``label`` leads each set to the first of
     those it is connected with; a caller that confirms a pair may join their labels
-    between two steps, and pairs within a component are then passed over.
+    between two steps, and pairs within a component are then passed over. Sets whose
+    bitmap widths differ by more than a factor of two are too unlike in size to link.
     """
-    nodes = np.argwhere(may_link(a.any, a.most_extra, a.low, a.high, b.any, b.most_extra, b.low, b.high))
-    if a is b:
-        nodes = nodes[nodes[:, 0] <= nodes[:, 1]]
-    for x, y in nodes[np.argsort(nodes[:, 1] - nodes[:, 0], kind="stable")] * LEAF:
-        p, q = slice(x, min(x + LEAF, len(a.sizes))), slice(y, min(y + LEAF, len(b.sizes)))
-        apart = (np.array([first_of(label, i) for i in range(p.start, p.stop)])[:, None]
-                 != np.array([first_of(label, offset + j) for j in range(q.start, q.stop)])[None])
+    for x in a:
+        for y in b:
+            if (a is b and y.start < x.start) or not x.width <= 2 * y.width <= 4 * x.width:
+                continue
+            yield from subtree_pairs(x.halved() if x.width > y.width else x, y.halved() if y.width > x.width else y,
+                                     a is b and x is y, label, offset)
+
+
+def subtree_pairs(x: Subtree, y: Subtree, same: bool, label: list[int], offset: int) -> Iterator[tuple[int, int]]:
+    """The pairs of :func:`tree_pairs` from two subtrees of one width, or from one with itself."""
+    upper = np.argwhere(may_link(x.upper, y.upper))
+    if same:
+        upper = upper[upper[:, 0] <= upper[:, 1]]
+    for p, q in upper[np.argsort(np.abs(upper[:, 1] - upper[:, 0]), kind="stable")]:
+        left, right = x.sets[p * UPPER:(p + 1) * UPPER], y.sets[q * UPPER:(q + 1) * UPPER]
+        first, second = x.start + p * UPPER, offset + y.start + q * UPPER
+        apart = (np.array([first_of(label, first + i) for i in range(len(left.low))])[:, None]
+                 != np.array([first_of(label, second + j) for j in range(len(right.low))])[None])
         if not apart.any():
             continue
-        near = apart & may_link(a.maps[p], a.extra[p], a.sizes[p], a.sizes[p], b.maps[q], b.extra[q], b.sizes[q], b.sizes[q])
-        for i, j in np.argwhere(near) + (x, y):
-            if (a is not b or i < j) and first_of(label, i) != first_of(label, offset + j):
-                yield i, offset + j
+        span = UPPER // LOWEST
+        lowest = may_link(x.lowest[p * span:(p + 1) * span], y.lowest[q * span:(q + 1) * span])
+        under = lowest.repeat(LOWEST, axis=0).repeat(LOWEST, axis=1)[:apart.shape[0], :apart.shape[1]]
+        for i, j in np.argwhere(may_link(left, right, under & apart)) + (first, second):
+            if (not same or i + offset < j) and first_of(label, i) != first_of(label, j):
+                yield i, j
 
 
 def first_of(label: list[int], i: int) -> int:
@@ -143,8 +189,8 @@ def linked_sets(rows: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("n", kind="stable")
         ids, sets = group["set_id"].to_numpy(), [np.frombuffer(t, np.uint64) for t in group["tokens"]]
         label = list(range(len(ids)))
-        tree = Tree(group["map"], group["n"].to_numpy()) if len(ids) > 3 else None
-        for i, j in tree_pairs(tree, tree, label, 0) if tree else combinations(range(len(ids)), 2):
+        root = tree([bitmap(tokens).tobytes() for tokens in sets], group["n"].to_numpy()) if len(ids) > 3 else None
+        for i, j in tree_pairs(root, root, label, 0) if root else combinations(range(len(ids)), 2):
             if linked(sets[i], sets[j]):
                 r, s = first_of(label, i), first_of(label, j)
                 label[max(r, s)] = min(r, s)
@@ -160,14 +206,15 @@ def possible_links(rows: pd.DataFrame) -> pd.DataFrame:
     """
     rows = rows.sort_values(["side", "n"], kind="stable")
     ids, known, side, sizes = (rows[c].to_numpy() for c in ("set_id", "known", "side", "n"))
+    maps = rows["map"].tolist()
     _, first, place = np.unique(known, return_index=True, return_inverse=True)
     cut = int((side == 0).sum())
     found = []
     if 0 < cut < len(ids):
-        found = list(tree_pairs(Tree(rows["map"][:cut], sizes[:cut]), Tree(rows["map"][cut:], sizes[cut:]), first[place].tolist(), cut))
+        found = list(tree_pairs(tree(maps[:cut], sizes[:cut]), tree(maps[cut:], sizes[cut:]), first[place].tolist(), cut))
     elif not cut and (side == 2).all():
-        tree = Tree(rows["map"], sizes)
-        found = list(tree_pairs(tree, tree, first[place].tolist(), 0))
+        root = tree(maps, sizes)
+        found = list(tree_pairs(root, root, first[place].tolist(), 0))
     return pd.DataFrame({"a": ids[[i for i, _ in found]], "b": ids[[j for _, j in found]]}, dtype="int64")
 
 
@@ -238,7 +285,7 @@ def links_between(sets: DataFrame, roots: DataFrame) -> DataFrame:
     chosen = chosen.groupBy("set_id").agg(F.collect_set(F.struct("root", "slice")).alias("at"))
     buckets = max(200, sizes.agg(F.sum("n")).first()[0] // (2 * SLICE) if sizes.head(1) else 1)
     placed = (sets.join(chosen, "set_id").withColumn("at", F.explode("at"))
-              .select("set_id", "n", "map", "tokens", "at.root", "at.slice")
+              .select("set_id", "n", "tokens", "at.root", "at.slice")
               .withColumn("bucket", F.pmod(F.xxhash64("root", "slice"), F.lit(buckets))))
     links = stored(placed.groupBy("bucket").applyInPandas(linked_sets, LINKS), "near-links")
     reached = components(links).select(F.col("node").alias("set_id"), "component")
