@@ -540,4 +540,4 @@ def return_correlations(daily_all: DataFrame) -> DataFrame:
              .select(F.explode("before").alias("coin_a"), F.col("coin").alias("coin_b")))
     return pairs.join(common, ["coin_a", "coin_b"], "left").select(
         "coin_a", "coin_b", F.coalesce("days", F.lit(0)).cast("bigint").alias("days"),
-        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("correlation"))).alias("correlation"))
+        F.when(F.abs("correlation") > 1, F.signum("correlation")).otherwise(F.col("correlation")).alias("correlation"))
