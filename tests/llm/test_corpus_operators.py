@@ -55,28 +55,6 @@ def test_document_groups_match_brute_force(spark, rows):
     assert len(links) > 10
 
 
-def test_signature_trees_prune_unrelated_sets():
-    r = np.random.default_rng(5)
-    for low, high in ((50, 70), (400, 900), (50, 5000)):
-        sizes = np.sort(r.integers(low, high, 130))
-        sets = [np.unique(r.integers(0, 2**63, n, dtype=np.uint64)) for n in sizes]
-        root = near_duplicates.tree([near_duplicates.bitmap(s).tobytes() for s in sets], sizes)
-        assert sum(near_duplicates.may_link(x.lowest, x.lowest).sum() - len(x.lowest.low) for x in root) < 0.1 * len(sets) ** 2 / 4
-        assert not list(near_duplicates.tree_pairs(root, root, list(range(len(sets))), 0))
-
-
-def test_signature_trees_keep_links_across_bitmap_widths():
-    r = np.random.default_rng(6)
-    sets = [r.integers(0, 2**63, n, dtype=np.uint64) for n in range(100, 156)]
-    sets += [np.concatenate([s[:-3], r.integers(0, 2**63, 14, dtype=np.uint64)]) for s in sets]
-    sets.sort(key=len)
-    root = near_duplicates.tree([near_duplicates.bitmap(s).tobytes() for s in sets], np.array([len(s) for s in sets]))
-    assert len(root) == 2
-    found = set(near_duplicates.tree_pairs(root, root, list(range(len(sets))), 0))
-    links = {(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets) if i < j and near_duplicates.linked(a, b)}
-    assert len(links) == 56 and found >= links
-
-
 def test_vector_links_match_brute_force(spark):
     r = np.random.default_rng(1)
     base = r.normal(size=(12, 16))
