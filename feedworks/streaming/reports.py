@@ -87,10 +87,11 @@ def start_freshness(streams: dict[str, DataFrame], as_of: datetime, export_path:
 
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        every_feed = spark.createDataFrame([(s,) for s, _ in P.FEED_SOURCES], "source string")
-        full = every_feed.join(batch, "source", "left").select(
-            "source", F.coalesce("records_last_hour", F.lit(0)).cast("bigint")
-            .alias("records_last_hour"), "latest_record")
+        silent = spark.createDataFrame([(s, 0, None) for s, _ in P.FEED_SOURCES], batch.schema)
+        # A join may leave parts of the batch unread, and their state is then never saved.
+        full = (batch.unionByName(silent).groupBy("source")
+                .agg(F.sum("records_last_hour").alias("records_last_hour"),
+                     F.max("latest_record").alias("latest_record")))
         _overwrite(full, export_path)
 
     return _writer(agg, each, checkpoint, "freshness", available_now, every, "complete")

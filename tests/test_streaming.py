@@ -5,6 +5,7 @@ from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from feedworks import schemas
 from feedworks.operators import ingest as I
@@ -121,6 +122,24 @@ def test_stream_jobs_equal_batch_jobs(spark, odd, name):
                      getattr(jobs, batch_name)(spark, odd).collect())
 
 
+def test_freshness_does_not_depend_on_how_tables_are_joined(spark, scratch):
+    """Only one feed has rows, and no table counts as small enough to broadcast."""
+    from feedworks.plans import stream_jobs
+    for name in ("ticks", "dev_events", "weather_obs"):
+        rows = spark.createDataFrame([], schemas.TABLES[name])
+        if name == "weather_obs":
+            late = {"id": F.lit(1), "timestamp": F.lit("2026-10-31 23:30:00")}
+            rows = spark.range(1).select(*[late.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in rows.schema])
+        rows.write.parquet(f"{scratch}/{name}.parquet")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = [tuple(r) for r in stream_jobs.stream_freshness(spark, scratch).collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert got == [("crypto", 0, None), ("github", 0, None), ("weather", 1, datetime(2026, 10, 31, 23, 30))]
+
+
 def test_dedup_within_horizon_keeps_first_per_id(spark, scratch):
     from feedworks.streaming.dedup import dedup_within_horizon
     folder = f"{scratch}/events"
