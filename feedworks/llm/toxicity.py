@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -21,10 +22,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
-from xxhash import xxh3_64_intdigest
 
-from feedworks.llm import bloom
 from feedworks.llm.labels import held_out, likely_labelled, training_labels
 from feedworks.llm.tables import corpus_table, stored
 
@@ -32,8 +30,8 @@ STEM = 5
 #: Counts taken off each entry, as counts of the class that has fewer. The number is the same for a
 #: corpus of any size, so a larger one tells more expressions apart.
 DISCOUNT = 4
-#: Size of the filter that picks pairs to count: 64 bytes a block. Beyond about 5 million pairs it lets more through.
-PAIR_BLOCKS = 131_072
+#: Texts whose words and pairs are summed up at a time.
+COUNTED_TEXTS = 2_000
 #: Stands between the words of a pair, and in no word.
 AND = "_"
 #: Pairs, words and stems that are sent to the executors at most; a larger model is joined with the texts' words.
@@ -79,60 +77,53 @@ class Ratios(dict):
         return (sum(map(self.__getitem__, words)) + added) / max(1, len(words))
 
 
-def toxic_pairs(docs: DataFrame, labels: DataFrame) -> np.ndarray:
-    """A filter of the pairs that more toxic documents hold than the discount takes off.
-
-    Only these can speak for toxicity; ordinary texts are judged by their words.
-    """
-    def counted(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            seen = Counter(pair for text in part["text"] for pair in set(pairs_of(words_of(text))))
-            yield pd.DataFrame({"hash": [pair_hash(pair) for pair in seen], "n": list(seen.values())}, columns=["hash", "n"])
-
-    toxic = labels.filter("label = 1").select("doc_id")
-    pairs = (likely_labelled(docs, toxic).join(toxic.hint("merge"), "doc_id").select("text").mapInPandas(counted, "hash long, n long")
-             .groupBy("hash").agg(F.sum("n").alias("n")).filter(F.col("n") > DISCOUNT))
-    return bloom.build(pairs, PAIR_BLOCKS)
-
-
-def pair_hash(pair: str) -> int:
-    """A signed 64-bit hash."""
-    value = xxh3_64_intdigest(pair)
-    return value - (value >> 63 << 64)
+def pair_keys(ids: np.ndarray) -> np.ndarray:
+    """A pair's words as one number: the second one's id above that of the first."""
+    return (ids[1:] << np.uint64(32) | ids[:-1]).view(np.int64)
+
+
+def counted(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Texts of each class that hold a word or a pair of words, summed up for some texts at a time."""
+    for part in parts:
+        for start in range(0, len(part), COUNTED_TEXTS):
+            some = part.iloc[start:start + COUNTED_TEXTS]
+            texts = [words_of(text) for text in some["text"]]
+            names = sorted(set().union(*texts))
+            place = {word: k for k, word in enumerate(names)}
+            ids = np.array([zlib.crc32(word.encode()) for word in names], np.uint64)
+            words, pairs = ([], []), ([], [])
+            for text, label in zip(texts, some["label"]):
+                at = np.fromiter(map(place.__getitem__, text), np.int64, len(text))
+                words[label].append(np.unique(at))
+                pairs[label].append(np.unique(pair_keys(ids[at])))
+            seen = [np.bincount(np.concatenate(w), minlength=len(names)) if w else np.zeros(len(names), np.int64) for w in words]
+            yield pd.DataFrame({"word": names, "pair": 0, "ordinary": seen[0], "toxic": seen[1]})
+            for label, keys in enumerate(pairs):
+                if keys:
+                    keys, n = np.unique(np.concatenate(keys), return_counts=True)
+                    yield pd.DataFrame({"word": None, "pair": keys, "ordinary": n * (1 - label), "toxic": n * label})
 
 
 def word_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Labelled documents of each class (``ordinary``, ``toxic``) that hold a ``word`` or a pair of them.
 
-    Only a text's different words and pairs go to the join with its label, not the text.
+    All pairs of both classes are counted, as numbers made of their words' checksums. Those
+    that the discount leaves nothing of are dropped, and the others get their words back.
     """
-    wanted = docs.sparkSession.sparkContext.broadcast(toxic_pairs(docs, labels))
-
-    @F.pandas_udf(StringType())
-    def vocabulary(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for part in parts:
-            done = []
-            for text in part:
-                words = words_of(text)
-                pairs = sorted(set(pairs_of(words)))
-                if pairs:
-                    known = bloom.may_contain(wanted.value, np.fromiter(map(pair_hash, pairs), np.int64, len(pairs)))
-                    pairs = [pairs[i] for i in np.flatnonzero(known)]
-                done.append(" ".join([*sorted(set(words)), *pairs]))
-            yield pd.Series(done, dtype=object)
-
-    def counted(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            seen = (Counter(), Counter())
-            for words, label in zip(part["words"], part["label"]):
-                seen[label].update(words.split())
-            words = list(seen[0].keys() | seen[1].keys())
-            yield pd.DataFrame({"word": words, "ordinary": [seen[0][w] for w in words], "toxic": [seen[1][w] for w in words]})
-
-    words = likely_labelled(docs, labels).select("doc_id", vocabulary("text").alias("words"))
     # One kind of join for every size, so that what is shuffled grows with the input and not in a jump.
-    return (words.join(labels.hint("merge"), "doc_id").select("words", "label").mapInPandas(counted, "word string, ordinary long, toxic long")
-            .groupBy("word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
+    counts = (likely_labelled(docs, labels).join(labels.hint("merge"), "doc_id").select("text", "label")
+              .mapInPandas(counted, "word string, pair long, ordinary long, toxic long")
+              .groupBy("word", "pair").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+              .filter(F.col("word").isNotNull() | (F.greatest("ordinary", "toxic") > DISCOUNT)))
+    counts = stored(counts, "toxicity-hashed-counts")
+    words = counts.filter("word IS NOT NULL").drop("pair")
+    pairs = counts.filter("word IS NULL").drop("word")
+    # Of words with one checksum, the most frequent stands for all.
+    names = words.groupBy(F.crc32(F.encode("word", "UTF-8")).alias("id")).agg(F.max_by("word", F.struct(F.col("ordinary") + F.col("toxic"), "word")).alias("name"))
+    first, second = F.col("pair").bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned("pair", 32)
+    pairs = (pairs.withColumn("id", first).join(names.withColumnRenamed("name", "first"), "id")
+             .withColumn("id", second).join(names.withColumnRenamed("name", "second"), "id"))
+    return words.unionByName(pairs.select(F.concat_ws(AND, "first", "second").alias("word"), "ordinary", "toxic"))
 
 
 def class_totals(counts: DataFrame) -> list[float]:

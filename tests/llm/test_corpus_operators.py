@@ -273,6 +273,21 @@ def test_toxicity_of_ordinary_words_that_stand_together(spark, monkeypatch, held
     assert sum((x["score"] >= 0.5) == bool(x["toxic"]) for x in scored) >= 95
 
 
+def test_words_that_stand_together_in_ordinary_texts_speak_for_them(spark):
+    """Both classes hold the made-up words "gutter" and "talk"; only ordinary texts put them side by side."""
+    r = random.Random(8)
+    words = [f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(300)]
+    texts = []
+    for i in range(400):
+        text = sentence(r, words, 30).split()
+        text[10:10] = ["gutter", r.choice(words), "talk"] if i % 2 else ["gutter", "talk"]
+        texts.append((i, " ".join(text), i % 2))
+    docs = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    model = toxicity.train(docs, docs.filter("doc_id < 300").select("doc_id", docs["toxic"].alias("label")))
+    scored = toxicity.with_toxicity(docs.filter("doc_id >= 300"), model).collect()
+    assert sum((x["score"] >= 0.5) == bool(x["toxic"]) for x in scored) >= 95
+
+
 @pytest.mark.parametrize("toxic, ordinary", [(90, 90), (150, 30)])
 def test_toxicity_is_told_apart_whatever_the_balance_of_labels(spark, toxic, ordinary):
     docs = spark.createDataFrame(labelled_texts(toxic, ordinary), "doc_id long, text string, label int")
