@@ -36,11 +36,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedworks.operators.joins import BROADCAST_ROW_LIMIT, join_null_safe
+from feedworks.operators.parallel import TASK_ROWS
 
 # Rows per block on a cluster: large enough that block overheads vanish,
-# small enough that one block sorts comfortably inside one task.  A session
+# small enough that a few blocks sort comfortably inside one task.  A session
 # may set ``feedworks.blockRows`` instead.
-DEFAULT_BLOCK_ROWS = 2_000_000
+DEFAULT_BLOCK_ROWS = 2 * TASK_ROWS
 BLOCK_ROWS_CONF = "feedworks.blockRows"
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from feedworks.functions import scalars as X
 from feedworks.operators import blocks as B
 from feedworks.operators.joins import BROADCAST_ROW_LIMIT, join_null_safe
+from feedworks.operators.parallel import deal
 
 PAIR = ["pair"]
 PERIODS = (20, 50)
@@ -101,15 +102,14 @@ def _vwap_terms() -> dict[str, Column]:
             "rest": F.col("price") * (F.col("volume") - whole).cast("decimal(9,8)"), "volume": F.col("volume")}
 
 
-def _vwap_offsets(rows: DataFrame, part: list[str], broadcast: bool) -> DataFrame:
-    """Sums of the price's parts over earlier blocks of a (pair, date)."""
-    per_block = (rows.groupBy(*part)
+def _vwap_offsets(placed: DataFrame, part: list[str]) -> DataFrame:
+    """Sums of the price's parts over earlier blocks of a (pair, date), per block and date."""
+    per_block = (placed.filter(~F.col(B.CONTEXT)).withColumn("_date", F.to_date("timestamp")).groupBy(*part)
                  .agg(*[F.sum(value).alias(f"_b{name}") for name, value in _vwap_terms().items()]))
     day_keys = PAIR + ["_date"]
     earlier = (Window.partitionBy(*day_keys).orderBy(B.BLOCK_SEG, B.BLOCK)
                .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = per_block.select(*part, *[F.sum(f"_b{name}").over(earlier).alias(f"_o{name}") for name in VWAP_TERMS])
-    return join_null_safe(rows, offsets, part, broadcast_right=broadcast)
+    return per_block.select(*part, *[F.sum(f"_b{name}").over(earlier).alias(f"_o{name}") for name in VWAP_TERMS])
 
 
 def windowed_ticks(staged: DataFrame, periods: Sequence[int] = PERIODS, vwap: bool = False,
@@ -129,19 +129,20 @@ def windowed_ticks(staged: DataFrame, periods: Sequence[int] = PERIODS, vwap: bo
     sizes = staged.groupBy(*PAIR).count().agg(F.max("count"), F.sum("count"), F.count(F.lit(1)))
     largest, total, keys = sizes.first()
     if (largest or 0) <= target_rows:
-        return _windows(staged, PAIR, periods, vwap)
+        return _windows(deal(staged, total or 0, *PAIR), PAIR, periods, vwap)
     lookback = max(periods) - 1 if periods else 0
     # Each pair and segment (timed, untimed) yields at most rows / target_rows + 1 blocks.
     bound = total // target_rows + 2 * keys
     placed, small = B.assign_blocks(staged, PAIR, "timestamp", "id", lookback, target_rows,
                                     broadcast_limit, max_blocks=bound)
     part = B.block_partition(PAIR)
-    out = _windows(placed, part, periods, vwap, context=True, broadcast=small)
+    offsets = _vwap_offsets(placed, part + ["_date"]) if vwap else None
+    out = _windows(deal(placed, total, *part), part, periods, vwap, context=True, broadcast=small, offsets=offsets)
     return out.drop(B.BLOCK_SEG, B.BLOCK)
 
 
 def _windows(rows: DataFrame, part: list[str], periods: Sequence[int], vwap: bool,
-             context: bool = False, broadcast: bool = True) -> DataFrame:
+             context: bool = False, broadcast: bool = True, offsets: DataFrame | None = None) -> DataFrame:
     order = B.order_columns("timestamp", "id")
     out = rows
     if periods:
@@ -156,7 +157,7 @@ def _windows(rows: DataFrame, part: list[str], periods: Sequence[int], vwap: boo
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
         out = out.select("*", *[F.sum(value).over(wv).alias(f"_r{name}") for name, value in _vwap_terms().items()])
         if context:
-            out = _vwap_offsets(out, vpart, broadcast)
+            out = join_null_safe(out, offsets, vpart, broadcast_right=broadcast)
         else:
             out = out.select("*", *[F.lit(None).alias(f"_o{name}") for name in VWAP_TERMS])
         whole, rest, volume = (_add_nullable(F.col(f"_o{name}"), F.col(f"_r{name}"), dtype)

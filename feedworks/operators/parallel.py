@@ -1,9 +1,24 @@
-"""Parallelism guard for CPU-heavy per-row stages."""
+"""How rows are dealt to tasks: enough tasks for costly rows, and none with too many rows."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
+#: Rows that one task sorts at a time, about. A staged tick takes up to 1 KB while it is sorted and windowed.
+TASK_ROWS = 250_000
+
+
+def deal(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """Shuffle ``df``, of about ``rows`` rows, by ``keys`` into tasks of at most a few times TASK_ROWS rows.
+
+    The number of tasks then grows with the rows, where the session's number of shuffle
+    partitions would let each task grow. Twice as many as needed leave room for keys that
+    meet in one. Few rows stay as they are.
+    """
+    return df if rows <= TASK_ROWS else df.repartition(2 * math.ceil(rows / TASK_ROWS), *keys)
+
 
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the cluster's cores when it arrives in fewer partitions.

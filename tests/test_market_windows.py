@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedworks import schemas
 from feedworks.operators import market as M
+from feedworks.operators import parallel
 from feedworks.sources import tables as T
 from tests.frames import assert_same_rows
 
@@ -33,6 +34,17 @@ def test_blocked_windows_equal_plain_windows(spark, odd, target_rows):
     assert_same_rows(got.collect(), _plain(ticks).collect(), rel=1e-12)
 
 
+@pytest.mark.parametrize("target_rows", [500, None])
+def test_tasks_do_not_grow_with_the_rows(spark, sf001, monkeypatch, target_rows):
+    """With blocks and with whole pairs, of which the largest has 1,277 of the 13,000 rows."""
+    ticks = T.ticks(spark, sf001)
+    expected = M.stage_ticks(ticks).collect()
+    monkeypatch.setattr(parallel, "TASK_ROWS", 500)
+    got = M.stage_ticks(ticks, target_rows=target_rows)
+    assert_same_rows(got.collect(), expected, rel=1e-12)
+    assert got.groupBy(F.spark_partition_id().alias("task")).count().agg(F.max("count")).first()[0] < 3000
+
+
 def test_result_does_not_depend_on_partitioning(spark, sf001):
     ticks = T.ticks(spark, sf001)
     a = M.tick_signals(ticks, target_rows=50).collect()
