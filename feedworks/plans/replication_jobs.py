@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedworks import session as S
 from feedworks.functions import scalars as X
+from feedworks.operators.parallel import deal
 from feedworks.operators.replication import incremental_extract
 from feedworks.sources import lake as L
 from feedworks.sources import tables as T
@@ -66,11 +67,13 @@ def add_missed_rows(raw: DataFrame, inserted: str, staging, folder: str, runs: S
     are, and a repeated repair finds nothing to add.
     """
     spark = raw.sparkSession
-    missing = raw
+    total = raw.count()
+    missing = deal(raw, total, "id")
     for part in ("rows", "repaired"):
         known = staged_rows(spark, folder, part)
         if known is not None:
-            missing = missing.join(known.select("id"), "id", "left_anti")
+            # Sorted parts of both sides, since a table of all known ids would have to fit in every task.
+            missing = missing.join(deal(known.select("id"), total, "id").hint("merge"), "id", "left_anti")
     added, before = None, F.lit(True)
     for run in map(X.ts_literal, sorted(runs)):
         rows = staging(missing.filter(before & (F.col(inserted) <= run))).withColumn("missed_at", run)

@@ -2,6 +2,9 @@
 
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
+from feedworks.operators import parallel
 from feedworks.plans import replication_jobs as J
 from feedworks.sources.lake import lake_staging_weather
 
@@ -26,6 +29,19 @@ def test_runs_continue_from_the_saved_cursor(spark, scratch):
     assert J.staged_rows(spark, folder).count() == 2
 
 
+def test_repair_deals_rows_to_more_tasks_as_they_grow(spark, scratch, monkeypatch):
+    monkeypatch.setattr(parallel, "TASK_ROWS", 100)
+    at = datetime(2026, 10, 31)
+    # Made-up observations: every second one has no time, so replication never copies it.
+    raw = spark.range(2000).selectExpr("id", "IF(id % 2 = 0, TIMESTAMP_NTZ '2026-10-31', NULL) AS timestamp", "TIMESTAMP_NTZ '2026-10-31' AS created_at",
+                                       "'x' AS city", "1 AS temperature", "2 AS humidity", "'' AS description")
+    J.copy_new_rows(raw, "created_at", lake_staging_weather, scratch, at)
+    J.add_missed_rows(raw, "created_at", lake_staging_weather, scratch, (at,))
+    files = J.staged_rows(spark, scratch, "repaired").groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in files) == 1000
+    assert max(r["count"] for r in files) < 100
+
+
 def test_all_feeds_are_copied_once(spark, sf001):
     rows = J.replicate_from_saved_cursors(spark, sf001)
     assert {r["feed"] for r in rows.select("feed").distinct().collect()} == {"crypto", "github", "weather"}
