@@ -53,7 +53,9 @@ class UnitStore:
         """
         for table, (rows, units) in changed.items():
             write = f"write={uuid.uuid4().hex[:12]}"
-            rows.repartition(UNIT).write.partitionBy(UNIT).parquet(f"{self.path}/{table}/{write}")
+            units = list(units)
+            # As many tasks as units, so that a task does not grow with their number.
+            rows.repartition(max(1, len(units)), UNIT).write.partitionBy(UNIT).parquet(f"{self.path}/{table}/{write}")
             self.folders.update({(table, unit): f"{write}/{UNIT}={unit}" for unit in units})
         self.batch = batch
         rows = [(table, unit, folder, batch) for (table, unit), folder in self.folders.items()]

@@ -10,6 +10,7 @@ from feedworks.operators import activity as A
 from feedworks.operators import market as M
 from feedworks.streaming import marts as SM
 from feedworks.streaming.common import run_available, table_stream
+from feedworks.streaming.units import UnitStore
 from tests.frames import assert_same_rows
 
 CASES = {"hourly": ("ticks", SM.update_hourly_mart, SM.hourly_mart, lambda t: M.hourly_market_analytics(M.hourly_prices(t))),
@@ -55,3 +56,13 @@ def test_late_tick_rewrites_only_the_days_it_changes(spark, scratch):
     assert {key for key in after if after[key] != before[key]} == {("hours", days[3]), ("mart", days[3]), ("mart", days[4])}
     changed = {str(r["hour"])[:10]: r for r in SM.hourly_mart(spark, scratch).collect()}
     assert changed[days[3]]["avg_price"] == changed[days[4]]["prev_hour_price"] == 7
+
+
+def test_units_are_written_by_more_tasks_as_they_grow(spark, scratch):
+    units = [f"u{i}" for i in range(40)]
+    rows = spark.createDataFrame([(i, unit) for i, unit in enumerate(units)], "id long, unit string")
+    store = UnitStore(spark, scratch)
+    store.publish(0, {"some": (rows, units)})
+    files = store.read("some", "id long").select("id", F.regexp_extract(F.input_file_name(), "part-([0-9]+)", 1).alias("task")).collect()
+    assert sorted(r["id"] for r in files) == list(range(40))
+    assert len({r["task"] for r in files}) > 15
