@@ -220,14 +220,37 @@ def in_slices(rows: DataFrame, by: list[str], seed: int, least: int = 1, slices:
 LINKS = "a long, b long"
 
 
-def links_between(sets: DataFrame, roots: DataFrame) -> DataFrame:
+def placed_sets(chosen: DataFrame, rows: DataFrame, holders: DataFrame) -> DataFrame:
+    """The sets at each root and slice chosen for them.
+
+    The few ids get their holder first, so that the tokens are dealt out only once.
+    """
+    return (rows.join(chosen.join(holders, "set_id"), ["set_id", "holder"]).withColumn("at", F.explode("at"))
+            .select("set_id", "n", "map", "tokens", "at.root", "at.slice"))
+
+
+def confirmed_links(pairs: DataFrame, rows: DataFrame, holders: DataFrame) -> DataFrame:
+    """The pairs ``a`` and ``b`` whose sets link, with the holders of both looked up before any tokens move."""
+    @F.pandas_udf("boolean")
+    def confirmed(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([linked(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) for x, y in zip(a, b)], dtype=bool)
+
+    held = pairs.join(holders.toDF("a", "holder_a"), "a").join(holders.toDF("b", "holder_b"), "b")
+    tokens = rows.select("set_id", "holder", "tokens")
+    return (held.join(tokens.toDF("a", "holder_a", "tokens_a"), ["a", "holder_a"])
+            .join(tokens.toDF("b", "holder_b", "tokens_b"), ["b", "holder_b"])
+            .filter(confirmed("tokens_a", "tokens_b")).select("a", "b"))
+
+
+def links_between(rows: DataFrame, holders: DataFrame, roots: DataFrame) -> DataFrame:
     """Links that connect all sets that any chain of linked pairs connects.
 
-    ``sets`` has one row per set, with its tokens in one of its documents' rows. A
-    first pass compares each set under two of its roots, in slices, and connects most
-    groups. What it leaves are roots with sets of two or more components. There, the
-    largest component is compared with all other sets found beside it under any root,
-    and those others with each other under their root, again in slices. This second
+    ``rows`` has the set of each document, and ``holders`` names the document
+    (``holder``) in whose row each different set is read. A first pass compares each
+    set under two of its roots, in slices, and connects most groups. What it leaves
+    are roots with sets of two or more components. There, the largest component is
+    compared with all other sets found beside it under any root, and those others
+    with each other under their root, again in slices. This second
     pass moves bitmaps only; pairs that they let through are confirmed on the sets.
     """
     sizes = roots.select("set_id", "n").distinct()
@@ -237,9 +260,7 @@ def links_between(sets: DataFrame, roots: DataFrame) -> DataFrame:
         "set_id", "root", F.pmod(F.xxhash64("set_id", "k"), F.col("slices")).alias("slice"))
     chosen = chosen.groupBy("set_id").agg(F.collect_set(F.struct("root", "slice")).alias("at"))
     buckets = max(200, sizes.agg(F.sum("n")).first()[0] // (2 * SLICE) if sizes.head(1) else 1)
-    placed = (sets.join(chosen, "set_id").withColumn("at", F.explode("at"))
-              .select("set_id", "n", "map", "tokens", "at.root", "at.slice")
-              .withColumn("bucket", F.pmod(F.xxhash64("root", "slice"), F.lit(buckets))))
+    placed = placed_sets(chosen, rows, holders).withColumn("bucket", F.pmod(F.xxhash64("root", "slice"), F.lit(buckets)))
     links = stored(placed.groupBy("bucket").applyInPandas(linked_sets, LINKS), "near-links")
     reached = components(links).select(F.col("node").alias("set_id"), "component")
     known = stored(sizes.join(reached, "set_id", "left").select(
@@ -269,21 +290,13 @@ def links_between(sets: DataFrame, roots: DataFrame) -> DataFrame:
     second = rest.select("hash", F.least("slice", "other").alias("slice"), F.greatest("slice", "other").alias("part"), "set_id",
                          "known", F.when(F.col("slice") == F.col("other"), 2).when(F.col("slice") < F.col("other"), 0)
                          .otherwise(1).alias("side"))
-    maps = sets.select("set_id", "n", "map")
+    maps = rows.join(holders, ["set_id", "holder"]).select("set_id", "n", "map")
     # Bitmaps are few bytes but much work: a stated number of tasks keeps Spark from merging them by size.
-    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = [g.join(maps, "set_id").repartition(tasks, g.columns[0], "slice", "part")
              .groupBy(g.columns[0], "slice", "part").applyInPandas(possible_links, LINKS) for g in (first, second)]
     pairs = stored(pairs[0].union(pairs[1]).distinct(), "near-pairs")
-
-    @F.pandas_udf("boolean")
-    def confirmed(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([linked(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) for x, y in zip(a, b)], dtype=bool)
-
-    tokens = sets.select("set_id", "tokens")
-    both = (pairs.join(tokens.toDF("a", "tokens_a"), "a").join(tokens.toDF("b", "tokens_b"), "b")
-            .filter(confirmed("tokens_a", "tokens_b")))
-    return links.union(both.select("a", "b"))
+    return links.union(confirmed_links(pairs, rows, holders))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -299,15 +312,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rows = stored(shingled(docs, bloom.build(shared, FILTER_BLOCKS)), "near-sets")
     likely = rows.filter("tokens IS NOT NULL").withColumn("holder", F.coalesce("doc_id", F.lit(-1)))
     holders = likely.groupBy("set_id").agg(F.min("holder").alias("holder"))
-    heads = likely.join(holders, ["set_id", "holder"]).select("set_id", "n", F.explode("head").alias("hash")).distinct().join(shared, "hash")
+    # Copies of a set have the same head and go before it is spread over rows.
+    heads = likely.select("set_id", "n", "head").distinct().select("set_id", "n", F.explode("head").alias("hash")).join(shared, "hash")
     least = F.floor(F.ceil(F.col("n") * PERCENT / 100) / 12) + 1
     roots = (heads.groupBy("set_id", "n").agg(F.sort_array(F.collect_list(F.struct("heads", "hash"))).alias("all"))
              .withColumn("take", F.size("all") - least + 1).filter("take > 0")
              .select("set_id", "n", F.explode(F.slice("all", F.lit(1), F.col("take").cast("int"))).alias("root"))
              .select("set_id", "n", "root.hash"))
     roots = stored(roots, "near-roots")
-    sets = likely.join(holders, ["set_id", "holder"]).select("set_id", "n", "map", "tokens")
-    reached = components(links_between(sets, roots))
+    reached = components(links_between(likely, holders, roots))
     least_doc = rows.filter("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"))
     by_set = least_doc.join(reached, F.col("set_id") == F.col("node"), "left").select(
         "set_id", "first", F.coalesce("component", "set_id").alias("component"))

@@ -1,6 +1,7 @@
 """Corpus operators against brute force, exact round trips and held-out labels, on rows built here."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -55,6 +56,32 @@ def test_document_groups_match_brute_force(spark, rows):
     assert len(links) > 10
 
 
+def test_copied_and_repeated_documents_are_one_set(spark, rows):
+    # Each document comes twice, once more under another id, and once without any.
+    docs = [(i, text) for i, text, *_ in rows if i is not None][:-1]
+    more = docs + docs + [(i + 10_000, text) for i, text in docs] + [(None, text) for _, text in docs]
+    once = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    found = near_duplicates.near_duplicates(spark.createDataFrame(more, "doc_id long, text string")).collect()
+    assert len(found) == len(more)
+    assert all(r["component_id"] == once[r["doc_id"] % 10_000] for r in found if r["doc_id"] is not None and r["n_shingles"])
+
+
+def test_tokens_of_sets_are_dealt_out_once_for_each_join(spark):
+    held = spark.createDataFrame([(1, 7, 1, b"", b"")], "set_id long, holder long, n long, map binary, tokens binary")
+    holders = held.groupBy("set_id").agg({"holder": "min"}).toDF("set_id", "holder")
+    chosen = spark.createDataFrame([(1, [(5, 0)])], "set_id long, at array<struct<root: long, slice: int>>")
+    pairs = spark.createDataFrame([(1, 1)], "a long, b long")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for df, times in ((near_duplicates.placed_sets(chosen, held, holders), 1),
+                          (near_duplicates.confirmed_links(pairs, held, holders), 3)):
+            plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+            assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[.*tokens", plan)) == times
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_vector_links_match_brute_force(spark):
     r = np.random.default_rng(1)
     base = r.normal(size=(12, 16))
