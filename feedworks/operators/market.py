stream_stage_ticks: sort ticks once and window narrower rows

Symptom: Staging ticks spilled to disk once a task held a few hundred thousand ticks.
Evidence: Each task sorted its ticks by time for the moving averages and again by day for the running price. Spread, range and calendar columns went through both sorts and all window buffers, though they depend on their own row only.
Fix: The number of the day now leads the sort order, so one sort serves both kinds of windows. The columns that need no other row are added after the windows. stage_ticks and running_vwap share this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1371 -> 1118 s, shuffle 2.79 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 12.37 -> 12.37 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 1057 -> 621 MB; at 6 GB of input CPU 5826 -> 5265 s, shuffle 17.00 -> 14.86 GB, spill 15.48 -> 3.05 GB, read 73.55 -> 73.55 GB, longest task 33 -> 31 s, peak JVM execution memory of a task 1141 -> 722 MB; with hot keys, at 1 GB of input CPU 1276 -> 1383 s, shuffle 2.79 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 12.37 -> 12.37 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 1057 -> 621 MB.

@@ -38,8 +38,8 @@ def ticker_rows(raw_ticks: DataFrame) -> DataFrame:
     return raw_ticks.filter(F.col("type") == "ticker")
 
 
-def quote_metrics(ticks: DataFrame) -> DataFrame:
-    """Price, calendar parts, spread, spread percentage and daily range per tick."""
+def quote_metrics(ticks: DataFrame, *more: str | Column) -> DataFrame:
+    """Price, calendar parts, spread, spread percentage and daily range per tick, and any ``more`` columns."""
     spread = F.col("ask") - F.col("bid")
     return ticks.select(
         "id", "type", "pair", F.col("last").alias("price"), "bid", "ask", "high", "low", "volume",
@@ -49,7 +49,7 @@ def quote_metrics(ticks: DataFrame) -> DataFrame:
         spread.alias("spread"),
         F.when(F.col("bid") > 0, spread.cast("double") / F.col("bid").cast("double") * 100.0)
         .otherwise(F.lit(0.0)).alias("spread_percentage"),
-        (F.col("high") - F.col("low")).alias("daily_range"),
+        (F.col("high") - F.col("low")).alias("daily_range"), *more,
     )
 
 
@@ -102,11 +102,16 @@ def _vwap_terms() -> dict[str, Column]:
             "rest": F.col("price") * (F.col("volume") - whole).cast("decimal(9,8)"), "volume": F.col("volume")}
 
 
+def _day_number() -> Column:
+    """Days since 1970, which follow the order of time; ticks without a time make up the last day."""
+    return F.coalesce(F.datediff("timestamp", F.lit("1970-01-01").cast("date")), F.lit(2**31 - 1)).alias("_day")
+
+
 def _vwap_offsets(placed: DataFrame, part: list[str]) -> DataFrame:
-    """Sums of the price's parts over earlier blocks of a (pair, date), per block and date."""
-    per_block = (placed.filter(~F.col(B.CONTEXT)).withColumn("_date", F.to_date("timestamp")).groupBy(*part)
+    """Sums of the price's parts over earlier blocks of a (pair, day), per block and day."""
+    per_block = (placed.filter(~F.col(B.CONTEXT)).withColumn("_day", _day_number()).groupBy(*part)
                  .agg(*[F.sum(value).alias(f"_b{name}") for name, value in _vwap_terms().items()]))
-    day_keys = PAIR + ["_date"]
+    day_keys = PAIR + ["_day"]
     earlier = (Window.partitionBy(*day_keys).orderBy(B.BLOCK_SEG, B.BLOCK)
                .rowsBetween(Window.unboundedPreceding, -1))
     return per_block.select(*part, *[F.sum(f"_b{name}").over(earlier).alias(f"_o{name}") for name in VWAP_TERMS])
@@ -122,7 +127,7 @@ def windowed_ticks(staged: DataFrame, periods: Sequence[int] = PERIODS, vwap: bo
     pair.  If every pair fits in one block of ``target_rows`` the windows run
     per pair directly.  Otherwise one shuffle on ``(pair, block)`` carries
     the rows: the moving averages run per block with context copies, the
-    VWAP per ``(pair, block, date)`` plus the totals of the same day's
+    VWAP per ``(pair, block, day)`` plus the totals of the same day's
     earlier blocks.
     """
     target_rows = B.block_rows(staged.sparkSession, target_rows)
@@ -136,7 +141,7 @@ def windowed_ticks(staged: DataFrame, periods: Sequence[int] = PERIODS, vwap: bo
     placed, small = B.assign_blocks(staged, PAIR, "timestamp", "id", lookback, target_rows,
                                     broadcast_limit, max_blocks=bound)
     part = B.block_partition(PAIR)
-    offsets = _vwap_offsets(placed, part + ["_date"]) if vwap else None
+    offsets = _vwap_offsets(placed, part + ["_day"]) if vwap else None
     out = _windows(deal(placed, total, *part), part, periods, vwap, context=True, broadcast=small, offsets=offsets)
     return out.drop(B.BLOCK_SEG, B.BLOCK)
 
@@ -145,14 +150,16 @@ def _windows(rows: DataFrame, part: list[str], periods: Sequence[int], vwap: boo
              context: bool = False, broadcast: bool = True, offsets: DataFrame | None = None) -> DataFrame:
     order = B.order_columns("timestamp", "id")
     out = rows
+    if vwap:
+        out = out.withColumn("_day", _day_number())
     if periods:
-        w = Window.partitionBy(*part).orderBy(*order)
+        # With the day in front, which changes no order, the rows are sorted once for both kinds of windows.
+        w = Window.partitionBy(*part).orderBy(*([F.col("_day").asc()] if vwap else []), *order)
         out = _with_moving_sums(out, periods, w)
     if context:
         out = out.filter(~F.col(B.CONTEXT)).drop(B.CONTEXT)
     if vwap:
-        out = out.withColumn("_date", F.to_date("timestamp"))
-        vpart = part + ["_date"]
+        vpart = part + ["_day"]
         wv = (Window.partitionBy(*vpart).orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
         out = out.select("*", *[F.sum(value).over(wv).alias(f"_r{name}") for name, value in _vwap_terms().items()])
@@ -163,7 +170,7 @@ def _windows(rows: DataFrame, part: list[str], periods: Sequence[int], vwap: boo
         whole, rest, volume = (_add_nullable(F.col(f"_o{name}"), F.col(f"_r{name}"), dtype)
                                for name, dtype in VWAP_TERMS.items())
         out = out.withColumn("vwap", F.try_divide(whole.cast("double") + rest.cast("double"), volume.cast("double")))
-        out = out.drop("_date", *[f"_{side}{name}" for side in "ro" for name in VWAP_TERMS])
+        out = out.drop("_day", *[f"_{side}{name}" for side in "ro" for name in VWAP_TERMS])
     return out
 
 
@@ -186,10 +193,10 @@ STAGED_COLUMNS = ["id", "type", "pair", "price", "bid", "ask", "high", "low", "v
 
 def stage_ticks(raw_ticks: DataFrame, target_rows: int | None = None) -> DataFrame:
     """The staged ticker model: quote metrics, 20/50-tick moving averages, daily VWAP."""
-    staged = quote_metrics(ticker_rows(raw_ticks))
-    out = windowed_ticks(staged, PERIODS, vwap=True, target_rows=target_rows)
-    return out.select(*[c for c in STAGED_COLUMNS if c not in ("ma_20", "ma_50")],
-                      *_ma_values(PERIODS)).select(*STAGED_COLUMNS)
+    ticks = ticker_rows(raw_ticks).withColumnRenamed("last", "price")
+    out = windowed_ticks(ticks, PERIODS, vwap=True, target_rows=target_rows)
+    # The quote metrics need no other row, so the sorted and windowed rows go without them.
+    return quote_metrics(out.withColumnRenamed("price", "last"), "vwap", *_ma_values(PERIODS)).select(*STAGED_COLUMNS)
 
 
 def moving_averages(raw_ticks: DataFrame, periods: Sequence[int] = PERIODS,

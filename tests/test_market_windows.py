@@ -1,6 +1,7 @@
 """Moving averages, VWAP and signals: blocked windows equal plain windows; worked examples."""
 
-from datetime import datetime
+import re
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -145,3 +146,29 @@ def test_block_size_from_session_setting(spark, sf001):
         assert_same_rows(blocked.collect(), plain, rel=1e-12)
     finally:
         spark.conf.unset("feedworks.blockRows")
+
+
+@pytest.mark.parametrize("block_rows", [None, 25])
+def test_staged_ticks_are_sorted_once_and_without_quote_metrics(spark, sf001, block_rows):
+    staged = M.stage_ticks(T.ticks(spark, sf001), target_rows=block_rows)
+    plan = spark._jvm.PythonSQLUtils.explainString(staged._jdf.queryExecution(), "formatted")
+    sorts = re.findall(r"\) Sort\nInput \[\d+\]: \[(.*?)\]\n", plan)
+    wide = [columns for columns in sorts if "high#" in columns]
+    assert len(wide) == 1 and "spread" not in wide[0]
+
+
+def test_ticks_without_time_follow_the_last_day_and_share_one_price(spark):
+    """Nulls in every column that may have them, and equal times."""
+    day, one = datetime(2026, 10, 1, 12), Decimal(1)
+    rows = [(i, "ticker", pair, price, one, one, one, one, volume, time, "made up")
+            for i, (pair, price, volume, time) in enumerate([
+                ("a", Decimal(2), one, None), ("a", Decimal(4), Decimal(3), None), ("a", None, one, day),
+                ("a", Decimal(8), one, day), ("a", Decimal(6), None, day + timedelta(days=1)), (None, one, one, None)])]
+    ticks = spark.createDataFrame(rows, "id long, type string, pair string, last decimal(20,8), bid decimal(20,8), "
+                                  "ask decimal(20,8), high decimal(20,8), low decimal(20,8), volume decimal(20,8), "
+                                  "timestamp timestamp_ntz, source string")
+    expected = {0: (5.333333, 2.0), 1: (5.0, 3.5), 2: (None, None), 3: (8.0, 4.0), 4: (7.0, None), 5: (1.0, 1.0)}
+    for block_rows in (None, 1, 2):
+        got = {r["id"]: (r["ma_20"] and round(r["ma_20"], 6), r["vwap"])
+               for r in M.stage_ticks(ticks, target_rows=block_rows).collect()}
+        assert got == expected
