@@ -20,16 +20,17 @@ def deal(df: DataFrame, rows: int, *keys: str) -> DataFrame:
     return df if rows <= TASK_ROWS else df.repartition(2 * math.ceil(rows / TASK_ROWS), *keys)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when it arrives in fewer partitions.
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal ``df`` over the cluster's cores, by ``keys`` if given, when it arrives in fewer partitions.
 
     JSON validation costs far more per row than the scan, so a table stored
     in one or two files would otherwise be validated by one or two tasks.
-    On a large table with many files this is a no-op.
+    On a large table with many files this is a no-op.  Counting the partitions
+    behind a shuffle would run that shuffle, so spread before it, not after.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *keys)
     return df
 
 

@@ -38,9 +38,10 @@ def decode_topic(messages: DataFrame, topic: str | None = None) -> DataFrame:
     if dict(messages.dtypes).get("value") == "binary":
         value = value.cast("string")
     if not messages.isStreaming:
-        if {"partition", "offset"} <= set(messages.columns):
-            messages = messages.dropDuplicates(["partition", "offset"])
-        messages = spread(messages)
+        keys = ["partition", "offset"] if {"partition", "offset"} <= set(messages.columns) else []
+        messages = spread(messages, *keys)
+        if keys:
+            messages = messages.dropDuplicates(keys)
     return with_json(messages.withColumn("value", value), "value")
 
 

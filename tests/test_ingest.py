@@ -177,3 +177,17 @@ def test_only_whole_documents_and_full_date_times_pass(spark):
     assert found == {0: ("malformed", None), 1: (None, "b"), 2: ("malformed", None), 3: ("bad_value", None),
                      4: ("bad_value", None), 5: (None, None), 6: ("not_object", None), 7: ("malformed", None),
                      8: ("malformed", None)}
+
+
+def test_decoding_messages_runs_nothing_and_keeps_one_copy_of_each(spark):
+    """Made-up messages: copies, the same offset in two partitions, and unknown places."""
+    rows = [(0, 1, "{}"), (0, 1, "{}"), (1, 1, "{}"), (None, 1, None), (None, 1, None), (0, None, "x")]
+    landed = spark.createDataFrame(rows, "partition int, offset long, value string").coalesce(2)
+    spark.sparkContext.setJobGroup("decoding", "")
+    try:
+        decoded = M.decode_topic(landed)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("decoding")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    found = [tuple(r) for r in decoded.select("partition", "offset", "value").collect()]
+    assert len(found) == 4 and set(found) == set(rows)

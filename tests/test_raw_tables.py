@@ -33,7 +33,10 @@ def test_ingest_to_marts(spark, data):
     assert spark.table("raw.ticks").count() == size
 
 
-def test_staging_views_show_new_rows_at_once(spark, data):
+def test_staging_views_show_new_rows_at_once(spark, data, scratch):
+    # Rows are added under another path, so that other tests do not see them.
+    os.symlink(data, f"{scratch}/tables")
+    data = f"{scratch}/tables"
     added = raw_tables.open_raw_tables(spark, data)
     assert_same_rows(spark.table("public.stg_crypto_prices").collect(), M.stage_ticks(spark.table("raw.ticks")).collect())
     before = spark.table("public.stg_crypto_prices").count()
